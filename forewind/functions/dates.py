@@ -33,11 +33,14 @@ def pad_key(c, width: int = 5) -> Column:
 
 def parse_date_text(c) -> Column:
     """Parse date text written yyyy-M-d, yyyy/M/d or yyyyMMdd; anything else,
-    including impossible dates such as 2018-10-32, becomes NULL."""
+    including impossible dates such as 2018-10-32, becomes NULL.
+
+    Once the shape is checked, Spark's own date cast does the parsing and
+    rejects impossible dates; it is much cheaper than a pattern formatter."""
     s = col(c).cast("string")
-    return (F.when(s.rlike(DELIMITED_DATE),
-                   F.try_to_date(F.regexp_replace(s, "/", "-"), "yyyy-M-d"))
-            .when(s.rlike(COMPACT_DATE), F.try_to_date(s, "yyyyMMdd")))
+    compact = F.concat_ws("-", F.substring(s, 1, 4), F.substring(s, 5, 2), F.substring(s, 7, 2))
+    return (F.when(s.rlike(DELIMITED_DATE), F.translate(s, "/", "-").try_cast("date"))
+            .when(s.rlike(COMPACT_DATE), compact.try_cast("date")))
 
 
 def first_of_month(c) -> Column:
@@ -66,9 +69,14 @@ def is_leap_year(year_col) -> Column:
     return ((y % 4 == 0) & (y % 100 != 0)) | (y % 400 == 0)
 
 
+# English weekday names in the order of Spark's dayofweek (1 = Sunday).
+WEEKDAY_NAMES = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
+
+
 def jan1_weekday(c) -> Column:
-    """English weekday name of 1 January of the date's year."""
-    return F.date_format(F.trunc(col(c), "year"), "EEEE")
+    """English weekday name of 1 January of the date's year, whatever the locale."""
+    names = F.array(*[F.lit(n) for n in WEEKDAY_NAMES])
+    return F.element_at(names, F.dayofweek(F.trunc(col(c), "year")))
 
 
 def calendar_key(c, prefix: str = "") -> list[Column]:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from forewind.config import DEFAULT, ForecastConfig
 from forewind.functions.dates import calendar_key, is_reported
-from forewind.operators.dates import add_month_info, add_year_info, relabel_leap_donors
+from forewind.operators.dates import (add_month_info, add_year_info, leap_donor, leap_relabelled,
+                                      relabel_leap_donors)
 
 KEY = ["jan1_day", "month_num", "leap_year"]
 CALENDAR_COLUMNS = KEY + ["year_ref", "days_max"]
@@ -61,20 +62,40 @@ def median_analog_days(rows: DataFrame) -> DataFrame:
 
 def patch_leap_calendar(calendar: DataFrame) -> DataFrame:
     """Add rows for a leap year starting on Wednesday, copied from donor
-    layouts, where the calendar lacks them. Donor rows stay."""
-    leap, jan1, mon = F.col("leap_year"), F.col("jan1_day"), F.col("month_num")
-    donors = calendar.filter(~leap & (((mon <= 2) & (jan1 == "Wednesday")) |
-                                      ((mon > 2) & (jan1 == "Thursday"))))
-    copies = relabel_leap_donors(donors, "days_max")
-    missing = copies.join(calendar.select(*KEY), KEY, "left_anti")
-    return calendar.unionByName(missing.select(*CALENDAR_COLUMNS))
+    layouts, where the calendar lacks them. Donor rows stay.
+
+    Each row is emitted as itself and, for donors, as its relabelled copy;
+    per layout an original row wins over a copy. One pass over the calendar."""
+    relabelled = leap_relabelled("days_max")
+    original = F.struct(*[F.col(c) for c in CALENDAR_COLUMNS], F.lit(0).alias("copy"))
+    copy = F.struct(*[relabelled.get(c, F.col(c)).alias(c) for c in CALENDAR_COLUMNS],
+                    F.lit(1).alias("copy"))
+    both = calendar.select(F.explode(F.array(original, F.when(leap_donor(), copy))).alias("r")) \
+        .filter(F.col("r").isNotNull()).select("r.*")
+    best = both.groupBy(*KEY).agg(F.min_by(F.struct("year_ref", "days_max"), "copy").alias("v"))
+    return best.select(*KEY, "v.year_ref", "v.days_max")
+
+
+def day_histogram(history: DataFrame) -> DataFrame:
+    """Rows per (month, days): a few dozen per month whatever the number of
+    locations, built by a partial aggregate before any shuffle."""
+    return history.groupBy("month", "days").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def build_day_calendar(history: DataFrame, cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """Typical selling days per layout from the latest reported month with that
-    layout, patched for Wednesday leap years. At most 168 rows."""
-    reported = filter_reported_months(history, cfg)
-    return patch_leap_calendar(median_analog_days(latest_analog_rows(reported)))
+    layout, patched for Wednesday leap years. At most 168 rows.
+
+    History is reduced to a day-count histogram per month first; the latest
+    month per layout and the exact median (``percentile`` weighted by row
+    counts, NULL days ignored) are then computed on that small table."""
+    hist = day_histogram(filter_reported_months(history, cfg))
+    refs = latest_analog_months(hist)
+    rows = hist.join(F.broadcast(refs), hist["month"] == refs["year_ref"], "inner")
+    medians = (rows.groupBy(*KEY, "year_ref")
+               .agg(F.percentile("days", 0.5, F.col("n_rows")).cast("int").alias("days_max"))
+               .select(*CALENDAR_COLUMNS))
+    return patch_leap_calendar(medians)
 
 
 def join_day_calendar(df: DataFrame, calendar: DataFrame, month_col: str = "month") -> DataFrame:

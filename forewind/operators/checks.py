@@ -98,23 +98,27 @@ def findings_by_location(check_name: str, offending: DataFrame) -> DataFrame:
 
 
 def forecast_row_findings(rows: DataFrame, cfg: ForecastConfig = DEFAULT) -> DataFrame:
-    """The three checks on forecast rows in one pass: rows failing any of them
-    are filtered first, then counted per location and check."""
-    days_null = F.col("days").isNull()
-    infl_null = inflation_missing()
-    infl_high = inflation_too_high(cfg)
-    bad = rows.filter(days_null | infl_null | infl_high).select(
-        "loc_num",
-        F.when(days_null, 1).otherwise(0).alias("check_days_present"),
-        F.when(infl_null, 1).otherwise(0).alias("check_inflation_present"),
-        F.when(infl_high, 1).otherwise(0).alias("check_inflation_ceiling"))
+    """The four checks on forecast rows in one pass: rows failing any of them
+    are filtered first, then counted per location and check. A location with
+    a missing code counts once, as ``check_location_codes`` returns it once."""
+    codes_null = F.col("location_type_code").isNull() | F.col("concept_code").isNull()
+    flags = {
+        "check_location_codes": codes_null,
+        "check_inflation_present": inflation_missing(),
+        "check_inflation_ceiling": inflation_too_high(cfg),
+        "check_days_present": F.col("days").isNull(),
+    }
+    any_bad = None
+    for cond in flags.values():
+        any_bad = cond if any_bad is None else any_bad | cond
+    bad = rows.filter(any_bad).select(
+        "loc_num", *[F.when(c, 1).otherwise(0).alias(n) for n, c in flags.items()])
     per_loc = bad.groupBy("loc_num").agg(
-        *[F.sum(c).alias(c) for c in ("check_days_present", "check_inflation_present",
-                                       "check_inflation_ceiling")])
+        *[(F.max(n) if n == "check_location_codes" else F.sum(n)).cast("bigint").alias(n)
+          for n in flags])
+    pairs = ", ".join(f"'{n}', {n}" for n in flags)
     long = per_loc.select("loc_num", F.expr(
-        "stack(3, 'check_days_present', check_days_present, "
-        "'check_inflation_present', check_inflation_present, "
-        "'check_inflation_ceiling', check_inflation_ceiling) AS (check_name, n_rows)"))
+        f"stack({len(flags)}, {pairs}) AS (check_name, n_rows)"))
     return (long.filter(F.col("n_rows") > 0)
             .select("check_name", "loc_num", F.col("n_rows").cast("bigint").alias("n_rows")))
 

@@ -37,23 +37,29 @@ def add_month_info(df: DataFrame, date_col: str = "month") -> DataFrame:
                            "days_in_month": F.dayofmonth(F.last_day(d))})
 
 
-def relabel_leap_donors(df: DataFrame, days_col: str) -> DataFrame:
-    """Rewrite donor rows as a leap year starting on Wednesday.
-
-    A leap year starting on Wednesday has the weekday layout of a common year
-    starting on Wednesday in January and February (with one more day in
-    February) and of a common year starting on Thursday from March on. Donor
-    rows get ``leap_year`` true, ``jan1_day`` 'Wednesday' and, in February, one
-    more day in ``days_col``. Every condition reads the original values."""
+def leap_donor() -> F.Column:
+    """Rows whose layout can stand in for a leap year starting on Wednesday:
+    January and February of a common year starting on Wednesday, and March
+    to December of a common year starting on Thursday."""
     leap, jan1, mon = F.col("leap_year"), F.col("jan1_day"), F.col("month_num")
-    early = ~leap & (mon <= 2) & (jan1 == "Wednesday")
-    late = ~leap & (mon > 2) & (jan1 == "Thursday")
-    donor = early | late
-    return df.withColumns({
-        "leap_year": F.when(donor, F.lit(True)).otherwise(leap),
-        "jan1_day": F.when(donor, F.lit("Wednesday")).otherwise(jan1),
-        days_col: F.when(donor & (mon == 2), F.col(days_col) + 1).otherwise(F.col(days_col)),
-    })
+    return ~leap & (((mon <= 2) & (jan1 == "Wednesday")) | ((mon > 2) & (jan1 == "Thursday")))
+
+
+def leap_relabelled(days_col: str) -> dict:
+    """A donor row's values once relabelled: leap year, 1 January a
+    Wednesday, and one more day in February."""
+    days = F.col(days_col)
+    return {"leap_year": F.lit(True),
+            "jan1_day": F.lit("Wednesday"),
+            days_col: F.when(F.col("month_num") == 2, days + 1).otherwise(days)}
+
+
+def relabel_leap_donors(df: DataFrame, days_col: str) -> DataFrame:
+    """Rewrite donor rows (see ``leap_donor``) as a leap year starting on
+    Wednesday. Every condition reads the original values."""
+    donor = leap_donor()
+    return df.withColumns({c: F.when(donor, v).otherwise(F.col(c))
+                           for c, v in leap_relabelled(days_col).items()})
 
 
 def add_sales_days(df: DataFrame, start: str, end: str, out: str = "sales_days") -> DataFrame:

@@ -120,10 +120,13 @@ class ForecastPlan:
                  calendar: DataFrame | None = None, bounds: SizeBounds | None = None):
         self.inputs = inputs
         self.cfg = cfg
+        # The calendar has at most 168 rows and feeds several branches of every
+        # plan; computing it once saves as many passes over history.
         self.calendar = calendar if calendar is not None else \
-            build_day_calendar(inputs.sales_monthly, cfg)
+            materialize(build_day_calendar(inputs.sales_monthly, cfg))
         self.bounds = bounds if bounds is not None else size_bounds(inputs.locations, cfg)
         self._lv = None
+        self._spans = None
 
     # -- location-vintage grain -------------------------------------------------
 
@@ -189,22 +192,19 @@ class ForecastPlan:
         # Size partitions for the exploded table, about 121 rows per row here.
         n = partitions_for(self.bounds.location_rows * (self.cfg.months_predict + 1),
                            ROWS_PER_TASK, lv.sparkSession.sparkContext.defaultParallelism)
-        self._lv = lv.repartition(n, "loc_num")
+        # Every later step starts from this table: checkpoint it once.
+        self._lv = materialize(lv.repartition(n, "loc_num"))
         return self._lv
 
-    def materialize(self) -> "ForecastPlan":
-        """Checkpoint the location-vintage table and the calendar so validation
-        and the final write both start from them."""
-        self.calendar = materialize(self.calendar)
-        self._lv = materialize(self.lv())
-        return self
-
     # -- per-vintage tables ------------------------------------------------------
 
     def spans(self) -> DataFrame:
         """Location-vintage rows pre-aggregated by (vintage, first month, last
         month, concept) and exploded into months with a calendar layout. Far
-        fewer rows than the forecast, same months and same weights."""
+        fewer rows than the forecast, same months and same weights. All
+        per-vintage tables derive from it, so it is checkpointed once."""
+        if self._spans is not None:
+            return self._spans
         grouped = self.lv().groupBy("date_forecast", "reported_month", "concept_code",
                                     "first_month", "last_month").agg(
             F.sum("base_inflation").alias("base_sum"),
@@ -212,7 +212,8 @@ class ForecastPlan:
         months = F.when(F.col("last_month") >= F.col("first_month"),
                         F.sequence("first_month", "last_month", F.expr("INTERVAL 1 MONTH")))
         rows = grouped.select("*", F.explode(months).alias("month"))
-        return join_day_calendar(rows, self.calendar)
+        self._spans = materialize(join_day_calendar(rows, self.calendar))
+        return self._spans
 
     def vintage_months(self) -> DataFrame:
         """Distinct (month, vintage) pairs that survive into the forecast."""
@@ -258,7 +259,7 @@ class ForecastPlan:
         seen = F.collect_list(F.struct("month", "incremental_time_inflation")).over(w)
         lagged = curve.join(F.broadcast(shifts), "date_forecast").withColumn(
             "_lag", F.try_element_at(seen, -(F.col("shift") + 1)))
-        days = join_day_calendar(self.vintage_months(), self.calendar)
+        days = self.spans().select("date_forecast", "month", "days_max").distinct()
         return (lagged.select("date_forecast", "month", "incremental_time_inflation",
                               F.col("_lag.month").alias("lag_month"),
                               F.col("_lag.incremental_time_inflation").alias("lag_inflation"))
@@ -282,20 +283,22 @@ class ForecastPlan:
                 F.col("factor_by_month")[F.col("factor_freeze_month")], F.lit(0.0))),
         })
 
-        def month_values(m):
-            return F.struct(m.alias("month"),
-                            F.col("lost_by_month")[m].alias("days_lost"),
-                            F.col("hist_days_by_month")[F.month(m)].alias("hist_days"),
-                            F.col("gocf_by_month")[m].alias("gocf_raw"),
-                            F.col("factor_by_month")[m].alias("factor_raw"))
-
         months = F.when(F.col("last_month") >= F.col("first_month"),
                         F.sequence("first_month", "last_month", F.expr("INTERVAL 1 MONTH")))
         keep = ["loc_num", "date_forecast", "reported_month", "concept_code", "location_type_code",
                 "price_group", "open_date", "close_date", "month_open", "month_close",
                 "first_month", "days_before_open", "days_after_close", "base_inflation",
                 "inflation_base", "price_inc", "gocf_frozen", "factor_frozen"]
-        exploded = lv.select(*keep, F.inline(F.transform(months, month_values)))
+        maps = ["lost_by_month", "hist_days_by_month", "gocf_by_month", "factor_by_month"]
+        # Explode, then look each month up in the location's maps: both steps
+        # stay in generated code, and the maps are dropped before any copy.
+        m = F.col("month")
+        exploded = lv.select(*keep, *maps, F.explode(months).alias("month")).select(
+            *keep, "month",
+            F.col("lost_by_month")[m].alias("days_lost"),
+            F.col("hist_days_by_month")[F.month(m)].alias("hist_days"),
+            F.col("gocf_by_month")[m].alias("gocf_raw"),
+            F.col("factor_by_month")[m].alias("factor_raw"))
         table = broadcast_if_bounded(self.month_table(), b.vintage_month_rows)
         rows = exploded.join(table, ["date_forecast", "month"], "inner")
         m, d = F.col("month"), F.col("date_forecast")
