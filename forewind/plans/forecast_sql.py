@@ -237,3 +237,259 @@ DAY_CALENDAR_SQL = forecast_sql("SELECT * FROM cal")
 PROJECT_DAYS_LOST_SQL = forecast_sql("SELECT * FROM lost")
 INFLATION_CURVE_SQL = forecast_sql("SELECT * FROM curve")
 PRICE_SHIFT_SQL = forecast_sql("SELECT * FROM shifts")
+
+
+def _restatement_ctes() -> str:
+    return f"""
+c_restated AS (
+  SELECT DISTINCT * FROM (
+    SELECT {_pad('loc_num')} AS loc_num, {_date('month')} AS month, days, inflation_factor_ending,
+           restated_at FROM sales_restatements) WHERE month IS NOT NULL),
+restated_winner AS (
+  SELECT loc_num, month, days, inflation_factor_ending, restated_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY loc_num, month
+                                 ORDER BY restated_at DESC, days DESC NULLS LAST,
+                                          inflation_factor_ending DESC NULLS LAST) AS r
+    FROM c_restated) WHERE r = 1),
+merged_history AS (
+  SELECT h.* FROM c_sales h WHERE NOT EXISTS (
+    SELECT 1 FROM restated_winner w WHERE w.loc_num = h.loc_num AND w.month = h.month)
+  UNION ALL
+  SELECT w.loc_num, w.month,
+         (SELECT CASE WHEN count(*) = count(h.open_date) AND min(h.open_date) = max(h.open_date)
+                      THEN min(h.open_date) END
+          FROM c_sales h WHERE h.loc_num = w.loc_num AND h.month = w.month) AS open_date,
+         w.days, w.inflation_factor_ending
+  FROM restated_winner w)"""
+
+
+def _key(c: str = "month") -> str:
+    return (f"dayname(make_date(year({c}), 1, 1)) AS jan1_day, month({c}) AS month_num, "
+            f"{_leap(f'year({c})')} AS leap_year")
+
+
+KEY_COLS = "loc_num, date_forecast, month"
+_BACKTEST = "backtest"
+_LOC_COLS = "loc_num, date_forecast, months_predict, open_date, close_date, location_type_code, price_group"
+
+# Each statement below selects one step of the computation, over the raw tables.
+FILTER_REPORTED_MONTHS_SQL = forecast_sql(
+    "SELECT loc_num, month, open_date, days, inflation_factor_ending FROM reported")
+LATEST_ANALOG_ROWS_SQL = forecast_sql("SELECT * FROM analog_rows")
+MEDIAN_ANALOG_DAYS_SQL = forecast_sql("SELECT * FROM cal0")
+RELABEL_LEAP_DONORS_SQL = forecast_sql("""
+SELECT CASE WHEN d THEN 'Wednesday' ELSE jan1_day END AS jan1_day, month_num,
+       CASE WHEN d THEN true ELSE leap_year END AS leap_year, year_ref,
+       CASE WHEN d AND month_num = 2 THEN days_max + 1 ELSE days_max END AS days_max
+FROM (SELECT *, NOT leap_year AND ((month_num <= 2 AND jan1_day = 'Wednesday')
+                                   OR (month_num > 2 AND jan1_day = 'Thursday')) AS d FROM cal0)""")
+ADD_YEAR_INFO_SQL = forecast_sql(
+    f"SELECT loc_num, month, year(month)::INT AS year_num, {_leap('year(month)')} AS leap_year, "
+    f"dayname(make_date(year(month), 1, 1)) AS jan1_day FROM c_sales")
+ADD_MONTH_INFO_SQL = forecast_sql(
+    "SELECT loc_num, month, month(month)::INT AS month_num, day(last_day(month))::INT AS days_in_month "
+    "FROM c_sales")
+ENRICH_MONTHLY_SALES_SQL = forecast_sql(f"""
+SELECT loc_num, month, open_date, days, inflation_factor_ending, month_num,
+       CASE WHEN d AND month_num = 2 THEN days_in_month + 1 ELSE days_in_month END AS days_in_month,
+       year_num, CASE WHEN d THEN true ELSE leap_year END AS leap_year,
+       CASE WHEN d THEN 'Wednesday' ELSE jan1_day END AS jan1_day
+FROM (SELECT *, NOT leap_year AND ((month_num <= 2 AND jan1_day = 'Wednesday')
+                                   OR (month_num > 2 AND jan1_day = 'Thursday')) AS d
+      FROM (SELECT *, month(month)::INT AS month_num, day(last_day(month))::INT AS days_in_month,
+                   year(month)::INT AS year_num, {_leap('year(month)')} AS leap_year,
+                   dayname(make_date(year(month), 1, 1)) AS jan1_day FROM c_sales))""")
+ADD_REPORTING_CUTOFF_SQL = forecast_sql(
+    "SELECT loc_num, date_forecast, month_start, reported_month FROM lv")
+ADD_OPERATING_WINDOW_SQL = forecast_sql(
+    "SELECT loc_num, date_forecast, month_open, month_close FROM lv")
+ADD_OPEN_CLOSE_SALES_DAYS_SQL = forecast_sql(
+    "SELECT loc_num, date_forecast, days_before_open::INT AS days_before_open, "
+    "days_after_close::INT AS days_after_close FROM lv")
+ADD_OPEN_CLOSE_CALENDAR_DAYS_SQL = forecast_sql(
+    "SELECT loc_num, date_forecast, (open_date - month_open)::INT AS days_before_open, "
+    "(last_day(month_close) - close_date)::INT AS days_after_close FROM lv")
+FLAG_PRICE_CHANGE_WINDOW_SQL = forecast_sql(
+    "SELECT loc_num, date_forecast, date_forecast >= DATE '2024-04-02' "
+    "AND date_forecast < DATE '2024-08-16' AS in_price_window FROM c_locations")
+ENRICH_LOCATIONS_SQL = forecast_sql(
+    f"SELECT {_LOC_COLS}, month_start, reported_month, month_open, month_close, "
+    "(months_predict - month_start)::INT AS horizon_months, "
+    "(open_date - month_open)::INT AS days_before_open, "
+    "(last_day(month_close) - close_date)::INT AS days_after_close FROM lv")
+EXPAND_HORIZON_SQL = forecast_sql(
+    "SELECT loc_num, date_forecast, month, location_type_code AS concept_code, location_type_code, "
+    "price_group FROM horizon")
+FILTER_OPERATING_MONTHS_SQL = forecast_sql(
+    "SELECT loc_num, date_forecast, month, month_open, month_close FROM operating")
+MISSING_CALENDAR_KEYS_SQL = forecast_sql(f"""
+SELECT month, jan1_day, month_num, leap_year, count(*) AS n_rows FROM (
+  SELECT o.month, {_key('o.month')} FROM operating o
+  WHERE NOT EXISTS (SELECT 1 FROM cal c WHERE {_key_match('c', 'o.month')}))
+GROUP BY ALL""")
+EXPLODE_SEQUENCE_SQL = forecast_sql(
+    "SELECT loc_num, date_forecast, months_predict, unnest(range(0, months_predict + 1))::INT AS seq_row "
+    "FROM locations WHERE months_predict >= 0")
+ADD_SALES_DAYS_SQL = forecast_sql(
+    f"SELECT loc_num, shutdown, reopen, CASE WHEN reopen >= shutdown THEN "
+    f"{_non_sundays('shutdown', 'reopen')} END::INT AS sales_days FROM c_projects")
+ADD_MONTH_DISTANCE_SQL = forecast_sql(
+    f"SELECT loc_num, shutdown, reopen, {_mb('shutdown', 'reopen')}::INT AS month_distance FROM c_projects")
+EXPAND_PROJECT_MONTHS_SQL = forecast_sql("SELECT loc_num, shutdown, reopen, month FROM project_months")
+ADD_PROJECT_DAYS_LOST_SQL = forecast_sql("SELECT * FROM project_losses")
+TRAILING_HISTORY_SQL = forecast_sql("SELECT loc_num, month_num::INT AS month_num, days FROM trailing_days")
+JOIN_DAY_CALENDAR_SQL = forecast_sql(f"SELECT {KEY_COLS}, days_max_cal AS days_max FROM with_cal")
+CAP_DAYS_BY_HISTORY_SQL = forecast_sql(f"SELECT {KEY_COLS}, days_max FROM capped")
+FIRST_ROW_PER_LOCATION_SQL = forecast_sql(
+    "SELECT loc_num, date_forecast, min(month) AS first_month FROM capped GROUP BY ALL")
+APPLY_DAYS_LOST_SQL = forecast_sql(f"SELECT {KEY_COLS}, days::INT AS days FROM selling")
+ADD_AGE_BANDS_SQL = forecast_sql(f"SELECT {KEY_COLS}, age, age_years, age_group FROM forecast")
+DISTINCT_VINTAGE_MONTHS_SQL = forecast_sql("SELECT * FROM vintage_months")
+ADD_INFLATION_RATES_SQL = forecast_sql(
+    "SELECT month, date_forecast, months_out::INT AS months_out, annual_rate, monthly_rate FROM monthly")
+PRICE_SHIFT_MONTHS_SQL = forecast_sql("SELECT date_forecast, first_month, shift::INT AS shift FROM shifts")
+JOIN_BASE_INFLATION_SQL = forecast_sql(
+    f"SELECT {KEY_COLS}, reported_month, base_inflation AS inflation_factor FROM with_base")
+IMPUTE_GROUP_MEAN_SQL = forecast_sql(
+    f"SELECT {KEY_COLS}, reported_month, location_type_code AS concept_code, "
+    "inflation_imputed AS inflation_factor FROM imputed")
+JOIN_INFLATION_CURVE_SQL = forecast_sql(
+    f"SELECT {KEY_COLS}, inflation_imputed AS inflation_factor, incremental_time_inflation FROM numbered")
+APPLY_LAGGED_INFLATION_SQL = forecast_sql(
+    f"SELECT {KEY_COLS}, inflation_lagged AS inflation_factor FROM lagged")
+PRORATE_PRICE_CHANGE_SQL = forecast_sql(f"SELECT {KEY_COLS}, inc_applied FROM priced")
+APPLY_PRICE_CHANGE_SQL = forecast_sql(f"SELECT {KEY_COLS}, inflation_factor FROM inflated")
+MASK_BEYOND_VISION_SQL = forecast_sql(
+    f"SELECT {KEY_COLS}, CASE WHEN month < date_forecast + INTERVAL 12 MONTH THEN gocf0 END AS gocf "
+    "FROM factored", scope=_BACKTEST)
+FILL_FORWARD_SQL = forecast_sql(f"SELECT {KEY_COLS}, gocf FROM frozen", scope=_BACKTEST)
+ATTACH_CANNIBALIZATION_SQL = FILL_FORWARD_SQL
+ATTACH_REINVESTMENT_FACTOR_SQL = forecast_sql(
+    f"SELECT {KEY_COLS}, reinvestment_factor FROM frozen", scope=_BACKTEST)
+CHECK_OPEN_DATES_SQL = forecast_sql("SELECT loc_num, date_forecast FROM c_locations WHERE open_date IS NULL")
+CHECK_LOCATION_CODES_SQL = forecast_sql(
+    "SELECT DISTINCT loc_num FROM with_cal WHERE location_type_code IS NULL")
+CHECK_INTERVAL_ORDER_SQL = forecast_sql(
+    "SELECT loc_num, shutdown, reopen FROM c_projects WHERE shutdown > reopen")
+CHECK_INFLATION_PRESENT_SQL = forecast_sql(
+    f"SELECT {KEY_COLS} FROM inflated WHERE inflation_factor IS NULL OR isnan(inflation_factor)")
+CHECK_INFLATION_CEILING_SQL = forecast_sql(
+    f"SELECT {KEY_COLS}, inflation_factor FROM inflated WHERE inflation_factor > 10 "
+    "AND NOT isnan(inflation_factor)")
+CHECK_DAYS_PRESENT_SQL = forecast_sql(f"SELECT {KEY_COLS} FROM selling WHERE days IS NULL")
+_UNIQUE_KEYS = """
+unique_key_findings AS (
+  SELECT 'locations' AS table_name, loc_num, date_forecast AS key_date, count(*) AS n_rows
+  FROM c_locations GROUP BY 1, 2, 3 HAVING count(*) > 1
+  UNION ALL
+  SELECT 'sales_monthly', loc_num, month, count(*) FROM c_sales
+  WHERE loc_num IN (SELECT loc_num FROM c_locations) GROUP BY 1, 2, 3 HAVING count(*) > 1
+  UNION ALL
+  SELECT 'cannibalization', loc_num, month, count(*) FROM c_canni GROUP BY 1, 2, 3 HAVING count(*) > 1
+  UNION ALL
+  SELECT 'reinvestment_factors', loc_num, month, count(*) FROM c_reinv
+  GROUP BY 1, 2, 3 HAVING count(*) > 1)"""
+CHECK_UNIQUE_KEYS_SQL = forecast_sql("SELECT * FROM unique_key_findings", extra_ctes="," + _UNIQUE_KEYS)
+VALIDATE_INPUTS_SQL = forecast_sql("""
+SELECT check_name, loc_num, count(*) AS n_rows FROM (
+  SELECT 'check_open_dates' AS check_name, loc_num FROM c_locations WHERE open_date IS NULL
+  UNION ALL SELECT DISTINCT 'check_location_codes', loc_num FROM with_cal WHERE location_type_code IS NULL
+  UNION ALL SELECT 'check_interval_order', loc_num FROM c_projects WHERE shutdown > reopen
+  UNION ALL SELECT 'check_inflation_present', loc_num FROM inflated
+            WHERE inflation_factor IS NULL OR isnan(inflation_factor)
+  UNION ALL SELECT 'check_inflation_ceiling', loc_num FROM inflated
+            WHERE inflation_factor > 10 AND NOT isnan(inflation_factor)
+  UNION ALL SELECT 'check_days_present', loc_num FROM selling WHERE days IS NULL
+  UNION ALL SELECT 'check_unique_keys', loc_num FROM unique_key_findings)
+GROUP BY ALL""", extra_ctes="," + _UNIQUE_KEYS)
+CONFORM_INPUTS_SQL = forecast_sql("""
+SELECT * FROM (VALUES
+  ('locations', (SELECT count(*) FROM locations), (SELECT count(*) FROM c_locations)),
+  ('sales_monthly', (SELECT count(*) FROM sales_monthly), (SELECT count(*) FROM c_sales)),
+  ('projects', (SELECT count(*) FROM projects), (SELECT count(*) FROM c_projects)),
+  ('cannibalization', (SELECT count(*) FROM cannibalization), (SELECT count(*) FROM c_canni)),
+  ('reinvestment_factors', (SELECT count(*) FROM reinvestment_factors), (SELECT count(*) FROM c_reinv)),
+  ('sales_restatements', (SELECT count(*) FROM sales_restatements), (SELECT count(*) FROM c_restated))
+) t(table_name, rows_in, rows_out)""", extra_ctes="," + _restatement_ctes())
+NORMALIZE_LOCATION_KEY_SQL = forecast_sql(
+    f"SELECT {_pad('loc_num')} AS loc_num, date_forecast, months_predict, open_date, close_date, "
+    "location_type_code, price_group FROM locations")
+PARSE_DATE_COLUMNS_SQL = forecast_sql(
+    f"SELECT loc_num, {_date('date_forecast')} AS date_forecast, months_predict, "
+    f"{_date('open_date')} AS open_date, coalesce({_date('close_date')}, DATE '2200-01-01') AS close_date, "
+    "location_type_code, price_group FROM locations")
+SCAN_SALES_MONTHLY_SQL = "SELECT * FROM sales_monthly"
+UPSERT_HISTORY_RESTATEMENTS_SQL = forecast_sql("SELECT * FROM merged_history",
+                                               extra_ctes="," + _restatement_ctes())
+LATEST_RESTATEMENTS_SQL = forecast_sql("SELECT * FROM restated_winner", extra_ctes="," + _restatement_ctes())
+REFRESHED_FORECAST_SQL = forecast_sql("SELECT * FROM forecast", history="merged_history",
+                                      extra_ctes="," + _restatement_ctes())
+
+# Query name -> the statement of its result.
+QUERY_SQL = {
+    "add_age_bands": ADD_AGE_BANDS_SQL,
+    "add_inflation_rates": ADD_INFLATION_RATES_SQL,
+    "add_month_distance": ADD_MONTH_DISTANCE_SQL,
+    "add_month_info": ADD_MONTH_INFO_SQL,
+    "add_open_close_calendar_days": ADD_OPEN_CLOSE_CALENDAR_DAYS_SQL,
+    "add_open_close_sales_days": ADD_OPEN_CLOSE_SALES_DAYS_SQL,
+    "add_operating_window": ADD_OPERATING_WINDOW_SQL,
+    "add_project_days_lost": ADD_PROJECT_DAYS_LOST_SQL,
+    "add_reporting_cutoff": ADD_REPORTING_CUTOFF_SQL,
+    "add_sales_days": ADD_SALES_DAYS_SQL,
+    "add_year_info": ADD_YEAR_INFO_SQL,
+    "apply_days_lost": APPLY_DAYS_LOST_SQL,
+    "apply_lagged_inflation": APPLY_LAGGED_INFLATION_SQL,
+    "apply_price_change": APPLY_PRICE_CHANGE_SQL,
+    "attach_cannibalization": ATTACH_CANNIBALIZATION_SQL,
+    "attach_reinvestment_factor": ATTACH_REINVESTMENT_FACTOR_SQL,
+    "build_day_calendar": DAY_CALENDAR_SQL,
+    "cap_days_by_history": CAP_DAYS_BY_HISTORY_SQL,
+    "check_days_present": CHECK_DAYS_PRESENT_SQL,
+    "check_inflation_ceiling": CHECK_INFLATION_CEILING_SQL,
+    "check_inflation_present": CHECK_INFLATION_PRESENT_SQL,
+    "check_interval_order": CHECK_INTERVAL_ORDER_SQL,
+    "check_location_codes": CHECK_LOCATION_CODES_SQL,
+    "check_open_dates": CHECK_OPEN_DATES_SQL,
+    "check_unique_keys": CHECK_UNIQUE_KEYS_SQL,
+    "conform_inputs": CONFORM_INPUTS_SQL,
+    "consolidate_days_lost": PROJECT_DAYS_LOST_SQL,
+    "cumulative_inflation": INFLATION_CURVE_SQL,
+    "distinct_vintage_months": DISTINCT_VINTAGE_MONTHS_SQL,
+    "enrich_locations": ENRICH_LOCATIONS_SQL,
+    "enrich_monthly_sales": ENRICH_MONTHLY_SALES_SQL,
+    "expand_horizon": EXPAND_HORIZON_SQL,
+    "expand_project_months": EXPAND_PROJECT_MONTHS_SQL,
+    "explode_sequence": EXPLODE_SEQUENCE_SQL,
+    "fill_forward": FILL_FORWARD_SQL,
+    "filter_operating_months": FILTER_OPERATING_MONTHS_SQL,
+    "filter_reported_months": FILTER_REPORTED_MONTHS_SQL,
+    "first_row_per_location": FIRST_ROW_PER_LOCATION_SQL,
+    "flag_price_change_window": FLAG_PRICE_CHANGE_WINDOW_SQL,
+    "forecast_backtest": FORECAST_BACKTEST_SQL,
+    "forecast_live": FORECAST_LIVE_SQL,
+    "forecast_selling_days": FORECAST_SELLING_DAYS_SQL,
+    "impute_group_mean": IMPUTE_GROUP_MEAN_SQL,
+    "inflation_curve": INFLATION_CURVE_SQL,
+    "join_base_inflation": JOIN_BASE_INFLATION_SQL,
+    "join_day_calendar": JOIN_DAY_CALENDAR_SQL,
+    "join_inflation_curve": JOIN_INFLATION_CURVE_SQL,
+    "latest_analog_rows": LATEST_ANALOG_ROWS_SQL,
+    "mask_beyond_vision": MASK_BEYOND_VISION_SQL,
+    "median_analog_days": MEDIAN_ANALOG_DAYS_SQL,
+    "missing_calendar_keys": MISSING_CALENDAR_KEYS_SQL,
+    "normalize_location_key": NORMALIZE_LOCATION_KEY_SQL,
+    "parse_date_columns": PARSE_DATE_COLUMNS_SQL,
+    "patch_leap_calendar": DAY_CALENDAR_SQL,
+    "price_shift_months": PRICE_SHIFT_MONTHS_SQL,
+    "project_days_lost": PROJECT_DAYS_LOST_SQL,
+    "prorate_price_change": PRORATE_PRICE_CHANGE_SQL,
+    "refresh_forecast_after_restatements": REFRESHED_FORECAST_SQL,
+    "relabel_leap_donors": RELABEL_LEAP_DONORS_SQL,
+    "scan_parquet": SCAN_SALES_MONTHLY_SQL,
+    "stage_forecast_inputs": ENRICH_LOCATIONS_SQL,
+    "stream_latest_restatements": LATEST_RESTATEMENTS_SQL,
+    "trailing_history": TRAILING_HISTORY_SQL,
+    "upsert_history_restatements": UPSERT_HISTORY_RESTATEMENTS_SQL,
+    "validate_inputs": VALIDATE_INPUTS_SQL,
+}

@@ -87,7 +87,7 @@ def run_forecast(spark: SparkSession, inputs: ForecastInputs, out_dir: str,
     write_table(plan.forecast(), out_dir, partition_by="date_forecast")
     written = spark.read.schema(FORECAST_OUTPUT).parquet(out_dir).select(*FORECAST_COLUMNS)
     vintages = broadcast_if_bounded(forecast_vintages(plan), plan.bounds.vintages)
-    return written.join(vintages, "date_forecast", "left_semi")
+    return written.join(vintages, "date_forecast", "left_semi").select(*FORECAST_COLUMNS)
 
 
 def forecast_job(spark: SparkSession, data_dir: str, work_dir: str, out_dir: str,
