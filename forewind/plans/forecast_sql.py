@@ -475,6 +475,7 @@ QUERY_SQL = {
     "join_day_calendar": JOIN_DAY_CALENDAR_SQL,
     "join_inflation_curve": JOIN_INFLATION_CURVE_SQL,
     "latest_analog_rows": LATEST_ANALOG_ROWS_SQL,
+    "latest_restatements": LATEST_RESTATEMENTS_SQL,
     "mask_beyond_vision": MASK_BEYOND_VISION_SQL,
     "median_analog_days": MEDIAN_ANALOG_DAYS_SQL,
     "missing_calendar_keys": MISSING_CALENDAR_KEYS_SQL,
