@@ -66,9 +66,15 @@ class ForecastInputs:
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str, cfg: ForecastConfig = DEFAULT,
-             names=INPUT_TABLES, fmt: str = "parquet") -> "ForecastInputs":
+             names=INPUT_TABLES, fmt: str = "parquet", stage_history: bool = False
+             ) -> "ForecastInputs":
+        """Read and conform the inputs lazily. ``stage_history`` checkpoints the
+        conformed history, which several steps read, so its dedupe runs once."""
         raw = read_raw_inputs(spark, folder, names, fmt)
-        return cls(**{n: conform_table(df, n, cfg) for n, df in raw.items()})
+        tables = {n: conform_table(df, n, cfg) for n, df in raw.items()}
+        if stage_history and "sales_monthly" in tables:
+            tables["sales_monthly"] = materialize(tables["sales_monthly"])
+        return cls(**tables)
 
     def replace(self, **tables) -> "ForecastInputs":
         return dataclasses.replace(self, **tables)
@@ -170,7 +176,7 @@ class ForecastPlan:
             return lv.withColumn("price_inc", F.lit(None).cast("double"))
         pc = self.inputs.price_changes.select(F.col("price_group").alias("_pg"),
                                               F.col("inc").alias("_inc"))
-        # One row per pricing group: a fixed reference list, not growing with the data.
+        # One row per pricing group: a fixed list that does not grow with the data.
         out = lv.join(F.broadcast(pc), lv["price_group"] == pc["_pg"], "left")
         return out.withColumn("price_inc", F.when(in_window, F.col("_inc"))).drop("_pg", "_inc")
 

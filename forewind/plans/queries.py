@@ -43,7 +43,7 @@ def _conformed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> ForecastInputs:
-    return ForecastInputs.read(spark, data_dir, LIVE)
+    return ForecastInputs.read(spark, data_dir, LIVE, stage_history=True)
 
 
 def _plan(spark: SparkSession, data_dir: str, cfg=LIVE) -> ForecastPlan:
