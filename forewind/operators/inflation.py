@@ -132,10 +132,10 @@ def prorate_price_change(rows: DataFrame, price_changes: DataFrame,
                          cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """``inc_applied``: the group's increase, prorated by month, for vintages in
     the price window; NULL outside it or without an increase. The price table
-    holds one row per pricing group, a fixed handful, and is broadcast."""
+    holds one row per pricing group; the planner picks the join by its size."""
     pc = price_changes.select(F.col("price_group").alias("_pg"), F.col("inc").alias("_inc"))
     flagged = flag_price_change_window(rows, cfg)
-    out = flagged.join(F.broadcast(pc), flagged["price_group"] == pc["_pg"], "left")
+    out = flagged.join(pc, flagged["price_group"] == pc["_pg"], "left")
     applied = F.when(F.col("in_price_window"), F.col("_inc") * price_change_share(cfg))
     return out.withColumn("inc_applied", applied).drop("_pg", "_inc", "in_price_window")
 

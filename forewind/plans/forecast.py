@@ -87,6 +87,7 @@ class SizeBounds:
     vintages: int
     concepts: int
     horizon_months: int
+    price_groups: int = 0
 
     @property
     def vintage_month_rows(self) -> int:
@@ -97,12 +98,15 @@ class SizeBounds:
         return self.vintages * max(1, self.concepts)
 
 
-def size_bounds(locations: DataFrame, cfg: ForecastConfig = DEFAULT) -> SizeBounds:
-    """One aggregate over the location list; only three numbers reach the driver."""
+def size_bounds(locations: DataFrame, cfg: ForecastConfig = DEFAULT,
+                price_changes: DataFrame | None = None) -> SizeBounds:
+    """One aggregate over the location list (and a count of the price list);
+    only these numbers reach the driver."""
     r = locations.agg(F.count(F.lit(1)).alias("n"),
                       F.countDistinct("date_forecast").alias("v"),
                       F.countDistinct("location_type_code").alias("c")).first()
-    return SizeBounds(r["n"], r["v"], r["c"] + 1, cfg.months_predict)
+    groups = price_changes.count() if price_changes is not None else 0
+    return SizeBounds(r["n"], r["v"], r["c"] + 1, cfg.months_predict, groups)
 
 
 def broadcast_if_bounded(df: DataFrame, max_rows: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -130,7 +134,8 @@ class ForecastPlan:
         # plan; computing it once saves as many passes over history.
         self.calendar = calendar if calendar is not None else \
             materialize(build_day_calendar(inputs.sales_monthly, cfg))
-        self.bounds = bounds if bounds is not None else size_bounds(inputs.locations, cfg)
+        self.bounds = bounds if bounds is not None else \
+            size_bounds(inputs.locations, cfg, inputs.price_changes)
         self._lv = None
         self._spans = None
 
@@ -176,8 +181,9 @@ class ForecastPlan:
             return lv.withColumn("price_inc", F.lit(None).cast("double"))
         pc = self.inputs.price_changes.select(F.col("price_group").alias("_pg"),
                                               F.col("inc").alias("_inc"))
-        # One row per pricing group: a fixed list that does not grow with the data.
-        out = lv.join(F.broadcast(pc), lv["price_group"] == pc["_pg"], "left")
+        # One row per pricing group: a short list that does not grow with the data.
+        pc = broadcast_if_bounded(pc, self.bounds.price_groups)
+        out = lv.join(pc, lv["price_group"] == pc["_pg"], "left")
         return out.withColumn("price_inc", F.when(in_window, F.col("_inc"))).drop("_pg", "_inc")
 
     def lv(self) -> DataFrame:
@@ -263,7 +269,8 @@ class ForecastPlan:
         w = (Window.partitionBy("date_forecast").orderBy("month")
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
         seen = F.collect_list(F.struct("month", "incremental_time_inflation")).over(w)
-        lagged = curve.join(F.broadcast(shifts), "date_forecast").withColumn(
+        shifts = broadcast_if_bounded(shifts, self.bounds.vintages)
+        lagged = curve.join(shifts, "date_forecast").withColumn(
             "_lag", F.try_element_at(seen, -(F.col("shift") + 1)))
         days = self.spans().select("date_forecast", "month", "days_max").distinct()
         return (lagged.select("date_forecast", "month", "incremental_time_inflation",
@@ -340,3 +347,18 @@ class ForecastPlan:
     def selling_days(self) -> DataFrame:
         return self.rows().select("loc_num", "date_forecast", "month", "days", "age",
                                   "location_type_code")
+
+
+def forecast_selling_days(inputs: ForecastInputs, cfg: ForecastConfig = DEFAULT) -> DataFrame:
+    """Selling days and age per location, vintage and month."""
+    return ForecastPlan(inputs, cfg).selling_days()
+
+
+def forecast_live(inputs: ForecastInputs, cfg: ForecastConfig = DEFAULT) -> DataFrame:
+    """The live forecast-driver table, unchecked and unwritten (see the jobs)."""
+    return ForecastPlan(inputs, cfg.live()).forecast()
+
+
+def forecast_backtest(inputs: ForecastInputs, cfg: ForecastConfig = DEFAULT) -> DataFrame:
+    """The backtest forecast-driver table, unchecked and unwritten (see the jobs)."""
+    return ForecastPlan(inputs, cfg.backtest()).forecast()

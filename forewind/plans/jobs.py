@@ -23,6 +23,7 @@ from forewind.plans.forecast import (INPUT_TABLES, ForecastInputs, ForecastPlan,
 from forewind.schemas import FORECAST_COLUMNS, FORECAST_OUTPUT
 from forewind.sources.conform import conform_report, conform_table
 from forewind.sources.readers import read_raw_inputs
+from forewind.workspace import size_shuffles
 
 CONFORM_TABLES = ("locations", "sales_monthly", "projects", "cannibalization",
                   "reinvestment_factors", "sales_restatements")
@@ -38,6 +39,10 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> Da
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def _size_for(spark: SparkSession, data_dir: str, names) -> None:
+    size_shuffles(spark, [f"{data_dir}/{n}.parquet" for n in names])
+
+
 def stage_conformed(spark: SparkSession, raw: dict, out_dir: str,
                     cfg: ForecastConfig = DEFAULT) -> dict:
     """Conform each raw table and write it to ``out_dir/<name>``; returns the
@@ -52,6 +57,7 @@ def stage_conformed(spark: SparkSession, raw: dict, out_dir: str,
 def conform_inputs_job(spark: SparkSession, data_dir: str, out_dir: str,
                        cfg: ForecastConfig = DEFAULT, names=CONFORM_TABLES) -> DataFrame:
     """Write every conformed input and report row counts before and after."""
+    _size_for(spark, data_dir, names)
     raw = read_raw_inputs(spark, data_dir, names)
     conformed = stage_conformed(spark, raw, out_dir, cfg)
     return conform_report(raw, conformed)
@@ -94,6 +100,7 @@ def forecast_job(spark: SparkSession, data_dir: str, work_dir: str, out_dir: str
                  cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """Read the six inputs under declared schemas, stage the conformed tables
     in ``work_dir``, check, and write the forecast to ``out_dir``."""
+    _size_for(spark, data_dir, INPUT_TABLES)
     raw = read_raw_inputs(spark, data_dir, INPUT_TABLES)
     staged = stage_conformed(spark, raw, f"{work_dir}/conformed", cfg)
     return run_forecast(spark, ForecastInputs(**staged), out_dir, cfg)
@@ -112,6 +119,7 @@ def upsert_history_job(spark: SparkSession, data_dir: str, out_dir: str,
 def refresh_forecast_job(spark: SparkSession, data_dir: str, work_dir: str, out_dir: str,
                          cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """Write the merged history first, then rebuild the forecast from it."""
+    _size_for(spark, data_dir, INPUT_TABLES + ("sales_restatements",))
     merged = upsert_history_job(spark, data_dir, f"{work_dir}/merged_history", cfg)
     names = tuple(n for n in INPUT_TABLES if n != "sales_monthly")
     raw = read_raw_inputs(spark, data_dir, names)

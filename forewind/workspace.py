@@ -49,3 +49,34 @@ def materialize(df: DataFrame) -> DataFrame:
 def partitions_for(rows: int, rows_per_partition: int, floor: int) -> int:
     """Number of partitions keeping each near ``rows_per_partition`` rows."""
     return max(floor, math.ceil(rows / max(1, rows_per_partition)))
+
+
+# Target bytes of input per shuffle partition before adaptive coalescing.
+BYTES_PER_SHUFFLE_PARTITION = 128 * 1024 * 1024
+
+
+def input_bytes(spark: SparkSession, paths) -> int:
+    """Total bytes stored under ``paths`` (files or folders)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            total += fs.getContentSummary(path).getLength()
+    return total
+
+
+def size_shuffles(spark: SparkSession, paths, expansion: float = 4.0) -> int:
+    """Raise the initial number of shuffle partitions so that each holds about
+    ``BYTES_PER_SHUFFLE_PARTITION`` of decoded input (Parquet expands about
+    ``expansion`` times in memory); adaptive execution then coalesces them to
+    what the data needs. Never lowers a setting; returns the number in force."""
+    key = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    current = int(spark.conf.get(key, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+    wanted = math.ceil(input_bytes(spark, paths) * expansion / BYTES_PER_SHUFFLE_PARTITION)
+    if wanted > current and spark.conf.get("spark.sql.adaptive.enabled") == "true":
+        spark.conf.set(key, str(wanted))
+        return wanted
+    return current
