@@ -8,6 +8,8 @@ job wrote: reruns never duplicate rows.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from forewind.config import DEFAULT, ForecastConfig
@@ -47,11 +49,13 @@ def stage_conformed(spark: SparkSession, raw: dict, out_dir: str,
                     cfg: ForecastConfig = DEFAULT) -> dict:
     """Conform each raw table and write it to ``out_dir/<name>``; returns the
     written tables. Repeats are dropped once here, and later steps read the
-    written copies."""
-    out = {}
-    for name, df in raw.items():
-        out[name] = write_table(conform_table(df, name, cfg), f"{out_dir}/{name}")
-    return out
+    written copies. The tables are independent, so their writes run as
+    concurrent Spark jobs and small tables fill cores the large one leaves idle."""
+    def stage(name: str) -> DataFrame:
+        return write_table(conform_table(raw[name], name, cfg), f"{out_dir}/{name}")
+    with ThreadPoolExecutor(max_workers=max(1, len(raw))) as pool:
+        written = dict(zip(raw, pool.map(stage, raw)))
+    return written
 
 
 def conform_inputs_job(spark: SparkSession, data_dir: str, out_dir: str,

@@ -17,6 +17,7 @@ from forewind.config import DEFAULT
 from forewind.operators import calendar as cal_ops
 from forewind.operators import checks as check_ops
 from forewind.operators import dates as date_ops
+from forewind.operators import evaluation as evaluation_ops
 from forewind.operators import factors as factor_ops
 from forewind.operators import horizon as horizon_ops
 from forewind.operators import inflation as inflation_ops
@@ -403,3 +404,9 @@ def stream_latest_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same rule over the whole restatements table at once."""
     return restatement_ops.latest_restatements(_conformed(spark, data_dir, "sales_restatements"))
+
+
+def backtest_day_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest selling days against the days reported since, per vintage and concept."""
+    plan = _plan(spark, data_dir, BACKTEST)
+    return evaluation_ops.selling_day_errors(plan.rows(), plan.inputs.sales_monthly, BACKTEST)
