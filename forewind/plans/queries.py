@@ -217,7 +217,8 @@ def consolidate_days_lost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def project_days_lost(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _plan(spark, data_dir).project_days_lost()
+    calendar = cal_ops.build_day_calendar(_history(spark, data_dir), LIVE)
+    return selling_ops.project_days_lost(_projects(spark, data_dir), calendar)
 
 
 def trailing_history(spark: SparkSession, data_dir: str) -> DataFrame:
