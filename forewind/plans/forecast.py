@@ -234,7 +234,7 @@ class ForecastPlan:
     def group_means(self) -> DataFrame:
         """Mean base inflation per (reported month, concept) over forecast rows."""
         g = self.spans().groupBy("reported_month", "concept_code").agg(
-            F.sum(F.col("base_sum") * F.lit(1.0)).alias("s"), F.sum("base_n").alias("n"))
+            F.sum("base_sum").alias("s"), F.sum("base_n").alias("n"))
         return g.select("reported_month", "concept_code",
                         F.when(F.col("n") > 0, F.col("s") / F.col("n")).alias("group_mean"))
 

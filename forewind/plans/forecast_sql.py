@@ -433,6 +433,10 @@ FROM forecast f JOIN (
   GROUP BY ALL) a ON a.loc_num = f.loc_num AND a.month = f.month
 WHERE f.days IS NOT NULL
 GROUP BY ALL""", scope=_BACKTEST)
+FORECAST_VINTAGE_SUMMARY_SQL = forecast_sql("""
+SELECT date_forecast, concept_code, count(DISTINCT loc_num) AS n_locations, count(*) AS n_rows,
+       sum(days) AS total_days, avg(inflation_factor) AS mean_inflation_factor
+FROM forecast GROUP BY ALL""")
 
 # Query name -> the statement of its result.
 QUERY_SQL = {
@@ -479,6 +483,7 @@ QUERY_SQL = {
     "forecast_backtest": FORECAST_BACKTEST_SQL,
     "forecast_live": FORECAST_LIVE_SQL,
     "forecast_selling_days": FORECAST_SELLING_DAYS_SQL,
+    "forecast_vintage_summary": FORECAST_VINTAGE_SUMMARY_SQL,
     "impute_group_mean": IMPUTE_GROUP_MEAN_SQL,
     "inflation_curve": INFLATION_CURVE_SQL,
     "join_base_inflation": JOIN_BASE_INFLATION_SQL,

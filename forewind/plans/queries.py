@@ -411,3 +411,8 @@ def backtest_day_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest selling days against the days reported since, per vintage and concept."""
     plan = _plan(spark, data_dir, BACKTEST)
     return evaluation_ops.selling_day_errors(plan.rows(), plan.inputs.sales_monthly, BACKTEST)
+
+
+def forecast_vintage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live forecast rows summarized per vintage and concept."""
+    return evaluation_ops.vintage_summary(_plan(spark, data_dir, LIVE).forecast())
