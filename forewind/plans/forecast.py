@@ -280,16 +280,44 @@ class ForecastPlan:
 
     # -- forecast grain ----------------------------------------------------------
 
-    def rows(self) -> DataFrame:
-        """Every forecast row with its intermediate columns."""
-        cfg, b = self.cfg, self.bounds
+    def lv_with_facts(self) -> DataFrame:
+        """Location-vintage rows with their vintage's facts and imputed base."""
+        b = self.bounds
         facts = broadcast_if_bounded(self.vintage_facts().drop("first_forecast_month"),
                                      b.vintages)
         means = broadcast_if_bounded(self.group_means(), b.group_rows)
         lv = self.lv().join(facts, "date_forecast", "left") \
             .join(means, ["reported_month", "concept_code"], "left")
+        return lv.withColumn("inflation_base", F.coalesce("base_inflation", "group_mean"))
+
+    def suspect(self, lv: DataFrame) -> DataFrame:
+        """Keep location-vintage rows that could hold a forecast row failing a check.
+
+        A row's inflation is its base times a lagged multiplier of at most the
+        vintage's largest curve value, times one plus its increase; its days are
+        NULL only in months whose calendar days are NULL. So a location-vintage
+        without a missing or outsized base, missing code, or such month cannot
+        fail, and only the rest need to be expanded and checked row by row."""
+        per_vintage = self.month_table().groupBy("date_forecast").agg(
+            F.max(F.coalesce("lag_inflation", F.lit(1.0))).alias("_max_lag"),
+            F.max(F.col("days_max").isNull().cast("int")).alias("_null_days"))
+        lv = lv.join(broadcast_if_bounded(per_vintage, self.bounds.vintages), "date_forecast", "left")
+        base = F.col("inflation_base")
+        bound = F.abs(base) * F.greatest(F.col("_max_lag"), F.lit(1.0)) * F.greatest(
+            F.abs(1 + F.coalesce(F.col("price_inc"), F.lit(0.0))), F.lit(1.0))
+        cond = (base.isNull() | F.isnan(base) | (bound > self.cfg.max_inflation_factor)
+                | F.col("location_type_code").isNull() | F.col("concept_code").isNull()
+                | (F.col("_null_days") == 1))
+        return lv.filter(cond).drop("_max_lag", "_null_days")
+
+    def rows(self, suspect_only: bool = False) -> DataFrame:
+        """Forecast rows with their intermediate columns; with ``suspect_only``,
+        only the rows of location-vintages that could fail a check."""
+        cfg, b = self.cfg, self.bounds
+        lv = self.lv_with_facts()
+        if suspect_only:
+            lv = self.suspect(lv)
         lv = lv.withColumns({
-            "inflation_base": F.coalesce("base_inflation", "group_mean"),
             "gocf_frozen": F.when(F.col("gocf_freeze_month") >= F.col("first_month"), F.coalesce(
                 F.col("gocf_by_month")[F.col("gocf_freeze_month")], F.lit(0.0))),
             "factor_frozen": F.when(F.col("factor_freeze_month") >= F.col("first_month"), F.coalesce(

@@ -69,7 +69,8 @@ def conform_inputs_job(spark: SparkSession, data_dir: str, out_dir: str,
 
 def validation_findings(plan: ForecastPlan) -> DataFrame:
     """Every input and intermediate check as (check_name, loc_num, n_rows);
-    empty when the inputs pass. Checks on forecast rows share one pass."""
+    empty when the inputs pass. Checks on forecast rows share one pass over the
+    rows of location-vintages that could fail only (``ForecastPlan.suspect``)."""
     inp, cfg = plan.inputs, plan.cfg
     by_loc = checks.findings_by_location
     unique = checks.check_unique_keys(inp.locations, inp.sales_monthly, inp.cannibalization,
@@ -79,7 +80,7 @@ def validation_findings(plan: ForecastPlan) -> DataFrame:
         "interval_order": by_loc("check_interval_order",
                                  checks.check_interval_order(inp.projects)),
         "unique_keys": by_loc("check_unique_keys", unique),
-        "forecast_rows": checks.forecast_row_findings(plan.rows(), cfg),
+        "forecast_rows": checks.forecast_row_findings(plan.rows(suspect_only=True), cfg),
     })
 
 

@@ -64,3 +64,30 @@ def test_conform_job_reports_counts(spark, small_dir, scratch):
     assert set(report) == set(jobs.CONFORM_TABLES)
     assert all(n_out <= n_in for n_in, n_out in report.values())
     assert spark.read.parquet(out + "/sales_monthly").schema["month"].dataType.simpleString() == "date"
+
+
+def test_candidate_checks_find_what_all_rows_find(spark, small_dir):
+    from forewind.operators.checks import forecast_row_findings
+    from forewind.plans.forecast import ForecastInputs, ForecastPlan
+    inp = ForecastInputs.read(spark, small_dir)
+    locs = [r[0] for r in inp.locations.select("loc_num").distinct().orderBy("loc_num").limit(3)
+            .collect()]
+    # Made-up faults: an outsized price level, a month whose days are all unknown,
+    # and a missing type code.
+    sales = inp.sales_monthly.withColumns({
+        "inflation_factor_ending": F.when(F.col("loc_num") == locs[0], F.lit(50.0))
+        .otherwise(F.col("inflation_factor_ending")),
+        "days": F.when(F.col("month") == dt.date(2026, 12, 1), F.lit(None).cast("int"))
+        .otherwise(F.col("days"))})
+    loc_rows = inp.locations.withColumn(
+        "location_type_code", F.when(F.col("loc_num") == locs[1], F.lit(None).cast("string"))
+        .otherwise(F.col("location_type_code")))
+    plan = ForecastPlan(inp.replace(sales_monthly=sales, locations=loc_rows), DEFAULT)
+    cols = ["check_name", "loc_num", "n_rows"]
+    fast = sorted(tuple(r) for r in forecast_row_findings(
+        plan.rows(suspect_only=True), DEFAULT).select(*cols).collect())
+    full = sorted(tuple(r) for r in forecast_row_findings(plan.rows(), DEFAULT).select(*cols)
+                  .collect())
+    assert fast == full
+    names = {r[0] for r in full}
+    assert {"check_inflation_ceiling", "check_days_present", "check_location_codes"} <= names
