@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forewind.llm.store import stored
+from forewind.llm.store import kept
 
 
 def _star(edges: DataFrame, both_ways: bool) -> DataFrame:
@@ -22,6 +22,13 @@ def _star(edges: DataFrame, both_ways: bool) -> DataFrame:
     return out.distinct()
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node has one edge down, to a node that has none."""
+    more = edges.groupBy("u").agg(F.count("*").alias("n")).where("n > 1").select("u")
+    deeper = edges.join(edges.select(F.col("v").alias("u")), "u", "left_semi").select("u")
+    return more.union(deeper).isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of ``edges`` (columns a, b of long ids);
     component is the smallest id reachable. Self-loops and repeats are fine;
@@ -31,15 +38,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     on its smallest reachable node. Each step is a join and an aggregate, so no
     part of the graph is gathered in one place.
     """
-    now = stored(edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
-                 .where("u > v").distinct(), "edges")
-    state = None
-    while True:
-        seen = now.agg(F.count("*").alias("n"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")).alias("h")).first()
-        if seen == state or not seen.n:
-            break
-        state = seen
-        now = stored(_star(_star(now, both_ways=True), both_ways=False), "edges")
+    now = kept(edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u > v").distinct())
+    while not _settled(now):
+        now = kept(_star(_star(now, both_ways=True), both_ways=False))
     roots = now.select("v").distinct()
     return now.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
         roots.select("v", F.col("v").alias("c")))

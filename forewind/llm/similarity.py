@@ -23,15 +23,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forewind.llm.components import connected_components
-from forewind.llm.store import stored
+from forewind.llm.store import kept, stored
 from forewind.llm.words import mix, shingle_sets
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 GROUPS, PARTS = 24, 3
 BAND_BASE = GROUPS * PARTS
-# A signature shared by more texts than this is matched by representatives.
+# A signature shared by more texts than this is matched by representatives, so many a round.
 SMALL_GROUP = 16
+REPRESENTATIVES = 4
 # Bytes of a sketch; at 75 % similarity all but one in 1e9 pairs agree in more than LEAST_EQUAL.
 SKETCH_BYTES, LEAST_EQUAL = 64, 25
 _MULTIPLIERS = np.random.default_rng(7).integers(1, 1 << 31, SKETCH_BYTES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -65,7 +66,7 @@ def _signatures(shingles: np.ndarray) -> np.ndarray:
 def _sketch(shingles: np.ndarray) -> np.ndarray:
     """Eight 64-bit words holding a byte of the least value under each of 64 hash functions."""
     short = (shingles >> np.uint64(16)).astype(np.uint32)
-    least = np.array([(short * m).min() for m in _MULTIPLIERS], np.uint32)
+    least = np.min(short[None, :] * _MULTIPLIERS[:, None], axis=1)
     return ((least * np.uint32(0x9E3779B1)) >> np.uint32(24)).astype(np.uint8).view(np.int64)
 
 
@@ -108,7 +109,7 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep))
 
 
-def _verified(pairs: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFrame:
+def _verified(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) whose whole texts reach the similarity."""
     side = sketches.select("doc_id", "n_shingles", "sketch")
     near = (pairs.distinct()
@@ -116,19 +117,8 @@ def _verified(pairs: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFra
             .where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * SIMILARITY_PERCENT)
             .where(sum(_equal_bytes(F.col("sketch_a")[k], F.col("sketch_b")[k]) for k in range(8)) >= LEAST_EQUAL)
             .select("a", "b"))
-    near = stored(near, "near")
-    texts = docs.join(near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "doc_id", "left_semi")
-    full = (near.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b"))
-    return stored(full.mapInArrow(_counted, "a long, b long"), "links")
-
-
-def _labelled(members: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Components so far, and the members of signatures that still span several."""
-    parts = stored(connected_components(links), "components")
-    named = (members.join(parts, members.doc_id == parts.node, "left")
-             .select("signature", "doc_id", "size", F.coalesce("component", "doc_id").alias("component")))
-    split = named.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    return parts, named.join(split.select("signature"), "signature", "left_semi")
+    full = near.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+    return kept(full.mapInArrow(_counted, "a long, b long"))
 
 
 def similar_text_components(documents: DataFrame) -> DataFrame:
@@ -143,6 +133,7 @@ def similar_text_components(documents: DataFrame) -> DataFrame:
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketches = stored(docs.mapInArrow(_sketches, SKETCH_SCHEMA), "sketches")
 
+    # Copies go by their first document from here on.
     prints = ["n_shingles", "print_a", "print_b"]
     first = sketches.where("n_shingles > 0").groupBy(*prints).agg(F.min("doc_id").alias("first"))
     first = stored(first, "copies")
@@ -151,36 +142,40 @@ def similar_text_components(documents: DataFrame) -> DataFrame:
     shared = (signed.groupBy("signature").agg(F.min("doc_id").alias("first"), F.count("*").alias("size"))
               .where("size > 1"))
     members = stored(signed.join(shared, "signature"), "members")
-
-    # Every signature first links its texts to the first of them.
-    links = _verified(members.where("doc_id > first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")),
-                      alone, docs)
-    parts, split = _labelled(members, links)
-
-    # Few texts under a signature: compare all that are in different components.
-    small = split.where(F.col("size") <= SMALL_GROUP)
-    other = small.select("signature", F.col("doc_id").alias("b"), F.col("component").alias("of_b"))
-    pairs = (small.join(other, "signature").where("doc_id < b and component != of_b")
-             .select(F.col("doc_id").alias("a"), "b"))
-    links = links.union(_verified(pairs, alone, docs))
-
-    # Many texts: only those that have mostly such signatures still need them.
-    # They meet ever new representatives until nothing more is joined.
-    crowded = (members.where(F.col("size") > SMALL_GROUP).groupBy("doc_id").agg(F.count("*").alias("n"))
-               .join(alone.select("doc_id", F.size("signatures").alias("of")), "doc_id").where("2 * n > of"))
-    crowd = stored(members.where(F.col("size") > SMALL_GROUP).join(crowded, "doc_id", "left_semi"), "crowd")
-    turn, found = 0, 1
+    involved = members.select("doc_id").distinct()
+    texts = stored(docs.join(involved, "doc_id", "left_semi"), "texts")
+    sides = stored(alone.join(involved, "doc_id", "left_semi").select(
+        "doc_id", "n_shingles", "sketch", F.size("signatures").alias("signatures")), "sides")
+
+    # Few texts under a signature are all compared; many are compared with the first.
+    small = members.where(F.col("size") <= SMALL_GROUP).select("signature", F.col("doc_id").alias("a"))
+    large = members.where(F.col("size") > SMALL_GROUP)
+    links = _verified(small.join(small.withColumnRenamed("a", "b"), "signature").where("a < b").select("a", "b")
+                      .union(large.where("first < doc_id").select("first", "doc_id")), sides, texts)
+    parts = kept(connected_components(links))
+
+    # Documents that have mostly signatures of many texts may have missed a
+    # partner. They meet ever new representatives until nothing more is joined.
+    crowded = (large.groupBy("doc_id").agg(F.count("*").alias("n")).join(sides, "doc_id")
+               .where(F.col("n") * 2 > F.col("signatures")).select("doc_id"))
+    crowd = kept(large.join(crowded, "doc_id", "left_semi").select("signature", "doc_id"))
+    turn, found = 0, not crowd.isEmpty()
     while found:
-        parts, split = _labelled(crowd, links)
         turn += 1
-        chosen = split.groupBy("signature").agg(
-            F.min_by(F.struct("doc_id", "component"), F.xxhash64("doc_id", "signature", F.lit(turn))).alias("to"))
-        pairs = (split.join(chosen, "signature").where("component != to.component")
+        named = (crowd.join(parts, crowd.doc_id == parts.node, "left")
+                 .select("signature", "doc_id", F.coalesce("component", "doc_id").alias("component")))
+        one = F.struct("doc_id", "component")
+        chosen = (named.groupBy("signature").agg(
+            F.array(*[F.min_by(one, F.xxhash64("doc_id", "signature", F.lit(turn * REPRESENTATIVES + k)))
+                      for k in range(REPRESENTATIVES)]).alias("to"), F.min("component").alias("x"), F.max("component").alias("y"))
+            .where("x < y").select("signature", "to"))
+        pairs = (named.join(chosen, "signature").select("doc_id", "component", F.explode("to").alias("to"))
+                 .where("component != to.component")
                  .select(F.least("doc_id", "to.doc_id").alias("a"), F.greatest("doc_id", "to.doc_id").alias("b")))
-        new = _verified(pairs, alone, docs)
-        found = new.count()
+        new = _verified(pairs, sides, texts)
+        found = not new.isEmpty()
         if found:
-            links = links.union(new)
+            parts = kept(connected_components(parts.select(F.col("node").alias("a"), F.col("component").alias("b")).union(new)))
 
     return (sketches.join(first, prints, "left")
             .join(parts, F.col("first") == F.col("node"), "left")

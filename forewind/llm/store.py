@@ -20,3 +20,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def kept(df: DataFrame) -> DataFrame:
+    """A small ``df`` checkpointed to the shared folder: as safe as ``stored``,
+    and cheaper where a loop leaves few rows in many partitions."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
