@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,7 +65,7 @@ def _runs(words: np.ndarray, hashes: np.ndarray, first: np.ndarray):
 
 def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids = batch["doc_id"].to_numpy()
+        ids = pc.fill_null(batch["doc_id"], -1).to_numpy()
         for rows, data, at in chunks(batch["text"]):
             _, words, hashes, first = _sentences(data, at)
             start, length, runs = _runs(words, hashes, first)
@@ -109,7 +110,8 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
 
     White space and the case of A-Z don't matter in comparing. Copies of a whole
     text lose all of its runs, and keep what is too short to be one. Null texts
-    stay null; texts of a single sentence stay. Other columns are ignored.
+    stay null; texts of a single sentence stay, and so do rows without a doc_id.
+    Other columns are ignored.
     """
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     spans = docs.mapInArrow(_spans, "run long, doc_id long, sentence int, length int")

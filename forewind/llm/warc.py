@@ -153,17 +153,20 @@ def write_archives(pages: DataFrame, folder: str) -> Archives:
     ``folder`` that all executors reach.
 
     Of pages with equal payloads, the one with the largest page_id is stored
-    whole and the others refer to it. Null html is an empty payload.
+    whole and the others refer to it. Null html is an empty payload; rows without
+    a page_id have no record.
     """
     fs, path = _open(folder)
     fs.create_dir(path, recursive=True)
-    pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html")
     payload = F.coalesce("html", F.lit(""))
-    prints = pages.select("page_id", F.unhex(F.sha1(payload.cast("binary"))).alias("digest"))
+    pages = pages.where("page_id is not null").select(
+        F.col("page_id").cast("long").alias("page_id"), "url", "html", F.sha1(payload.cast("binary")).alias("digest"))
+    prints = pages.select("page_id", "digest")
     last = prints.groupBy("digest").agg(F.max("page_id").alias("response"), F.count("*").alias("n")).where("n > 1")
     # Written first, so that Spark knows how few they are when it joins them to the pages.
-    revisits = stored(prints.join(last, "digest").where("page_id < response").select("page_id", "response"), "revisits")
-    captures = stored(pages.join(revisits, "page_id", "left").mapInArrow(_archive_writer(folder), CAPTURE_SCHEMA), "captures")
+    revisits = stored(prints.join(last, "digest").where("page_id < response")
+                      .select("page_id", "digest", "response").distinct(), "revisits")
+    captures = stored(pages.join(revisits, ["page_id", "digest"], "left").mapInArrow(_archive_writer(folder), CAPTURE_SCHEMA), "captures")
     directory = (captures.repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id")
                  .mapInArrow(_index_writer(folder), "first_key string, last_key string, index string, offset long, "
                                                     "length long, captures long"))
