@@ -118,6 +118,8 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     spans = stored(spans, "spans")
     first = (spans.groupBy("run").agg(F.min(F.struct("doc_id", "sentence")).alias("first"), F.count("*").alias("places"))
              .where("places > 1").select("run", "first"))
+    # A table of its own, so that the join can split a run that very many texts have.
+    first = stored(first, "firsts")
     later = (spans.join(first, "run").where(F.struct("doc_id", "sentence") != F.col("first"))
              .groupBy("doc_id").agg(F.collect_list(F.struct("sentence", "length")).alias("repeated")))
     return docs.join(later, "doc_id", "left").mapInArrow(

@@ -141,6 +141,8 @@ def similar_text_components(documents: DataFrame) -> DataFrame:
     signed = alone.select(F.explode("signatures").alias("signature"), "doc_id")
     shared = (signed.groupBy("signature").agg(F.min("doc_id").alias("first"), F.count("*").alias("size"))
               .where("size > 1"))
+    # A table of its own, so that the join can split a signature that very many texts share.
+    shared = stored(shared, "shared")
     members = stored(signed.join(shared, "signature"), "members")
     involved = members.select("doc_id").distinct()
     texts = stored(docs.join(involved, "doc_id", "left_semi"), "texts")
