@@ -30,9 +30,10 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 GROUPS, PARTS = 24, 3
 BAND_BASE = GROUPS * PARTS
-# A signature shared by more texts than this is matched by representatives, so many a round.
+# A signature shared by more texts than this is matched by representatives. Each
+# round takes another one in so many of these signatures, with so many representatives.
 SMALL_GROUP = 16
-REPRESENTATIVES = 4
+ONE_IN, REPRESENTATIVES = 4, 16
 # Bytes of a sketch; at 75 % similarity all but one in 1e9 pairs agree in more than LEAST_EQUAL.
 SKETCH_BYTES, LEAST_EQUAL = 64, 25
 _MULTIPLIERS = np.random.default_rng(7).integers(1, 1 << 31, SKETCH_BYTES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -164,7 +165,8 @@ def similar_text_components(documents: DataFrame) -> DataFrame:
     turn, found = 0, not crowd.isEmpty()
     while found:
         turn += 1
-        named = (crowd.join(parts, crowd.doc_id == parts.node, "left")
+        part = crowd.where(F.pmod(F.xxhash64("signature", F.lit(turn)), F.lit(ONE_IN)) == 0)
+        named = (part.join(parts, part.doc_id == parts.node, "left")
                  .select("signature", "doc_id", F.coalesce("component", "doc_id").alias("component")))
         one = F.struct("doc_id", "component")
         chosen = (named.groupBy("signature").agg(
