@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 # Whole text must be a four-digit year, then month and day of one or two digits
 # separated by '-' or '/', or eight digits yyyyMMdd.
-DELIMITED_DATE = r"^[0-9]{4}[-/][0-9]{1,2}[-/][0-9]{1,2}$"
-COMPACT_DATE = r"^[0-9]{8}$"
+DELIMITED_DATE = r"^[0-9]{4}[-/][0-9]{1,2}[-/][0-9]{1,2}\z"
+COMPACT_DATE = r"^[0-9]{8}\z"
 
 
 def col(c) -> Column:

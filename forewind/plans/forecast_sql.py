@@ -424,15 +424,6 @@ UPSERT_HISTORY_RESTATEMENTS_SQL = forecast_sql("SELECT * FROM merged_history",
 LATEST_RESTATEMENTS_SQL = forecast_sql("SELECT * FROM restated_winner", extra_ctes="," + _restatement_ctes())
 REFRESHED_FORECAST_SQL = forecast_sql("SELECT * FROM forecast", history="merged_history",
                                       extra_ctes="," + _restatement_ctes())
-BACKTEST_DAY_ERRORS_SQL = forecast_sql("""
-SELECT f.date_forecast, f.concept_code, count(*) AS n_rows,
-       avg(abs(f.days - a.actual_days)) AS mean_abs_error, avg(f.days - a.actual_days) AS mean_error
-FROM forecast f JOIN (
-  SELECT loc_num, month, max(days) AS actual_days FROM c_sales
-  WHERE month + INTERVAL 1 MONTH + INTERVAL 15 DAY <= DATE '2027-01-18' AND days IS NOT NULL
-  GROUP BY ALL) a ON a.loc_num = f.loc_num AND a.month = f.month
-WHERE f.days IS NOT NULL
-GROUP BY ALL""", scope=_BACKTEST)
 FORECAST_VINTAGE_SUMMARY_SQL = forecast_sql("""
 SELECT date_forecast, concept_code, count(DISTINCT loc_num) AS n_locations, count(*) AS n_rows,
        sum(days) AS total_days, avg(inflation_factor) AS mean_inflation_factor
@@ -455,7 +446,6 @@ QUERY_SQL = {
     "apply_lagged_inflation": APPLY_LAGGED_INFLATION_SQL,
     "apply_price_change": APPLY_PRICE_CHANGE_SQL,
     "attach_cannibalization": ATTACH_CANNIBALIZATION_SQL,
-    "backtest_day_errors": BACKTEST_DAY_ERRORS_SQL,
     "attach_reinvestment_factor": ATTACH_REINVESTMENT_FACTOR_SQL,
     "build_day_calendar": DAY_CALENDAR_SQL,
     "cap_days_by_history": CAP_DAYS_BY_HISTORY_SQL,

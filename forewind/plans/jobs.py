@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from forewind.config import DEFAULT, ForecastConfig
 from forewind.operators import checks
@@ -95,7 +96,16 @@ def run_forecast(spark: SparkSession, inputs: ForecastInputs, out_dir: str,
     row. Returns this run's vintages as written."""
     plan = ForecastPlan(inputs, cfg)
     checks.raise_on_findings(validation_findings(plan))
-    write_table(plan.forecast(), out_dir, partition_by="date_forecast")
+    written_rows = Observation()
+    scope = [r.date_forecast for r in forecast_vintages(plan).collect()]
+    counts = [F.count_if(F.col("date_forecast") == F.lit(v)).alias(str(v)) for v in scope]
+    rows = plan.forecast()
+    write_table(rows.observe(written_rows, *counts) if scope else rows, out_dir, partition_by="date_forecast")
+    for vintage in scope:
+        # Overwriting replaces only partitions that have rows; a vintage that lost its last one is emptied.
+        if not written_rows.get[str(vintage)]:
+            (spark.createDataFrame([], FORECAST_OUTPUT).drop("date_forecast").write.mode("overwrite")
+             .parquet(f"{out_dir}/date_forecast={vintage}"))
     written = spark.read.schema(FORECAST_OUTPUT).parquet(out_dir).select(*FORECAST_COLUMNS)
     vintages = broadcast_if_bounded(forecast_vintages(plan), plan.bounds.vintages)
     return written.join(vintages, "date_forecast", "left_semi").select(*FORECAST_COLUMNS)

@@ -395,11 +395,12 @@ def stage_forecast_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_latest_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The restatements file read as a stream into a table of the latest
-    correction per location-month."""
+    """The restatements table, a file or a folder of files, read as a stream into
+    a table of the latest correction per location-month."""
     out = table_dir(spark, "latest_restatements", data_dir)
+    source = stream_ops.stream_source(spark, f"{data_dir}/sales_restatements.parquet")
     return stream_ops.stream_latest_restatements(
-        spark, data_dir, f"{out}/table", f"{out}/progress", file_glob="sales_restatements.parquet")
+        spark, source.folder, f"{out}/table", f"{out}/progress-{source.version}", file_glob=source.file_glob)
 
 
 def latest_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -407,12 +408,6 @@ def latest_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     return restatement_ops.latest_restatements(_conformed(spark, data_dir, "sales_restatements"))
 
 
-def backtest_day_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backtest selling days against the days reported since, per vintage and concept."""
-    plan = _plan(spark, data_dir, BACKTEST)
-    return evaluation_ops.selling_day_errors(plan.rows(), plan.inputs.sales_monthly, BACKTEST)
-
-
 def forecast_vintage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live forecast rows summarized per vintage and concept."""
     return evaluation_ops.vintage_summary(_plan(spark, data_dir, LIVE).forecast())

@@ -9,6 +9,7 @@ forecast grain holds.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,14 +62,12 @@ def conform_inputs(raw: Mapping[str, DataFrame], cfg: ForecastConfig = DEFAULT)
 
 def conform_report(raw: Mapping[str, DataFrame], conformed: Mapping[str, DataFrame]) -> DataFrame:
     """Row counts per table before and after conforming."""
-    parts = []
+    counts = []
     for name, df in raw.items():
-        n_in = df.groupBy(F.lit(name).alias("table_name")).agg(F.count(F.lit(1)).alias("rows_in"))
-        n_out = conformed[name].groupBy(F.lit(name).alias("table_name")).agg(
-            F.count(F.lit(1)).alias("rows_out"))
-        parts.append(n_in.join(n_out, "table_name", "left")
-                     .select("table_name", "rows_in", F.coalesce("rows_out", F.lit(0)).alias("rows_out")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        # Ungrouped counts have a row for an empty table too.
+        n_in, n_out = (t.agg(F.count(F.lit(1)).alias("n")) for t in (df, conformed[name]))
+        table = F.lit(name).alias("table_name")
+        counts += [n_in.select(table, F.col("n").alias("rows_in"), F.lit(0).cast("long").alias("rows_out")),
+                   n_out.select(table, F.lit(0).cast("long").alias("rows_in"), F.col("n").alias("rows_out"))]
+    return (reduce(DataFrame.unionByName, counts).groupBy("table_name")
+            .agg(F.sum("rows_in").alias("rows_in"), F.sum("rows_out").alias("rows_out")))

@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
+from pyspark.errors import PySparkException
 
 FORMATS = {".csv": "csv", ".parquet": "parquet", ".json": "json", ".orc": "orc"}
 
@@ -22,6 +22,9 @@ class InputLoadError(RuntimeError):
 
 def _read(spark: SparkSession, fmt: str, path: str, schema: T.StructType | None = None,
           **options) -> DataFrame:
+    if fmt in ("csv", "json"):
+        # Unreadable lines stop the read; Spark would turn them into rows of NULL.
+        options["mode"] = "FAILFAST"
     reader = spark.read.format(fmt).options(**options)
     if schema is not None:
         reader = reader.schema(schema)
@@ -29,7 +32,7 @@ def _read(spark: SparkSession, fmt: str, path: str, schema: T.StructType | None
         df = reader.load(path)
         # Resolving the plan lists the files, so a missing or empty path fails here.
         df.schema
-    except AnalysisException as exc:
+    except PySparkException as exc:
         raise InputLoadError(f"cannot read {path!r} as {fmt}: {exc}") from exc
     return df
 

@@ -1,15 +1,17 @@
 """Keep the latest correction per location-month from a stream of restatements.
 
-Each micro-batch is reduced to its winners per key, merged with the stored
-winners of the months it touches, and those month partitions are overwritten.
-The merge picks a maximum, so arrival order, batch split and re-sent copies do
-not change the result, and rewriting a batch's partitions after a restart
-gives the same table: progress in the checkpoint plus idempotent partition
-overwrites means no row is lost or applied twice.
+Each micro-batch is reduced to its winners per key and written to a folder of
+its own; reading the table picks the winners among all batches. The rule is a
+maximum, so arrival order, batch split and re-sent copies do not change the
+result. A batch that is repeated after a crash rewrites its own folder and
+touches no other, so no correction is lost or applied twice.
 """
 
 from __future__ import annotations
 
+import hashlib
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,20 +37,31 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def merge_batch(batch: DataFrame, result_dir: str) -> None:
-    """Merge one micro-batch into the result table, partitioned by month."""
-    spark = batch.sparkSession
-    winners = latest_restatements(batch)
-    if _table_exists(spark, result_dir):
-        months = winners.select("month").distinct()
-        stored = (spark.read.schema(CONFORMED["sales_restatements"]).parquet(result_dir)
-                  .join(months, "month", "left_semi"))
-        winners = latest_restatements(stored.select(*RESULT_COLUMNS)
-                                      .unionByName(winners.select(*RESULT_COLUMNS)))
-    # Read before overwrite: continue from a checkpointed copy of the merge.
-    merged = winners.select(*RESULT_COLUMNS).checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("month").parquet(result_dir))
+class StreamSource(NamedTuple):
+    """A table to read as a stream: the folder to watch, the files in it that
+    count, and a tag that changes when a single file is rewritten in place,
+    which the stream's own progress would not notice."""
+
+    folder: str
+    file_glob: str
+    version: str
+
+
+def stream_source(spark: SparkSession, table: str) -> StreamSource:
+    """The source of a table that is one file or a folder of files; fails if it
+    does not exist."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table)
+    status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
+    if status.isDirectory():
+        return StreamSource(table, "*", "folder")
+    folder, _, name = table.rpartition("/")
+    return StreamSource(folder, name, str(status.getModificationTime()))
+
+
+def write_batch(batch: DataFrame, batch_id: int, result_dir: str, checkpoint_dir: str) -> None:
+    """Write one micro-batch's winners to its own folder of the result table."""
+    run = hashlib.sha1(checkpoint_dir.encode()).hexdigest()[:8]
+    latest_restatements(batch).write.mode("overwrite").parquet(f"{result_dir}/batch={run}-{batch_id}")
 
 
 def stream_latest_restatements(spark: SparkSession, source_dir: str, result_dir: str,
@@ -62,7 +75,7 @@ def stream_latest_restatements(spark: SparkSession, source_dir: str, result_dir:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = conform_restatement_stream(reader.parquet(source_dir))
     query = (stream.writeStream
-             .foreachBatch(lambda df, _batch_id: merge_batch(df, result_dir))
+             .foreachBatch(lambda df, batch_id: write_batch(df, batch_id, result_dir, checkpoint_dir))
              .option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True)
              .start())
@@ -73,5 +86,5 @@ def stream_latest_restatements(spark: SparkSession, source_dir: str, result_dir:
 def read_latest_restatements(spark: SparkSession, result_dir: str) -> DataFrame:
     if not _table_exists(spark, result_dir):
         return spark.createDataFrame([], CONFORMED["sales_restatements"]).select(*RESULT_COLUMNS)
-    return (spark.read.schema(CONFORMED["sales_restatements"]).parquet(result_dir)
-            .select(*RESULT_COLUMNS))
+    batches = spark.read.schema(CONFORMED["sales_restatements"]).parquet(result_dir)
+    return latest_restatements(batches).select(*RESULT_COLUMNS)

@@ -33,9 +33,11 @@ def shared_dir(spark: SparkSession) -> str:
 
 def table_dir(spark: SparkSession, job: str, source: str) -> str:
     """A stable folder for ``job``'s tables built from the inputs in ``source``:
-    reruns on the same inputs replace the same tables."""
+    reruns on the same inputs replace the same tables, also in a later session.
+    It lies beside the session's own checkpoint folder, which Spark names anew
+    each time."""
     tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/tables/{job}-{tag}"
+    return f"{shared_dir(spark).rpartition('/')[0]}/tables/{job}-{tag}"
 
 
 def materialize(df: DataFrame) -> DataFrame:

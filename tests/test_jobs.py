@@ -24,6 +24,22 @@ def test_forecast_job_writes_vintages_and_reruns_cleanly(spark, small_dir, scrat
     assert spark.read.parquet(work + "/out").count() == n
 
 
+def test_vintage_without_rows_disappears_on_rerun(spark, small_dir, scratch):
+    closed = tempfile.mkdtemp(prefix="closed-", dir=scratch)
+    for name in INPUT_TABLES:
+        df = spark.read.schema(RAW[name]).parquet(os.path.join(small_dir, f"{name}.parquet"))
+        if name == "locations":
+            old = F.regexp_replace("date_forecast", "[-/]", "").isin("20240520", "2024520")
+            df = df.withColumn("close_date", F.when(old, F.lit("2013-01-31")).otherwise(F.col("close_date")))
+        df.write.parquet(os.path.join(closed, f"{name}.parquet"))
+    out = tempfile.mkdtemp(prefix="job-", dir=scratch)
+    vintage = F.col("date_forecast") == F.lit(dt.date(2024, 5, 20))
+    assert jobs.forecast_job(spark, small_dir, out + "/work", out + "/out", DEFAULT).where(vintage).count() > 0
+    again = jobs.forecast_job(spark, closed, out + "/work", out + "/out", DEFAULT)
+    assert again.where(vintage).count() == 0 and again.count() > 0
+    assert spark.read.parquet(out + "/out").where(vintage).count() == 0
+
+
 def test_forecast_job_stops_on_findings(spark, small_dir, scratch):
     # Copy of the inputs with one location's opening date made unreadable.
     bad = tempfile.mkdtemp(prefix="bad-", dir=scratch)

@@ -2,12 +2,16 @@ import datetime as dt
 import os
 import tempfile
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from forewind.operators.restatements import latest_restatements, upsert_history_restatements
+from forewind.plans import queries
 from forewind.schemas import RAW
 from forewind.sources.conform import conform_table
-from forewind.streaming.restatements import stream_latest_restatements
+from forewind.streaming.restatements import read_latest_restatements, stream_latest_restatements, write_batch
 from tests.compare import compare_rows
 
 D, TS = dt.date, dt.datetime
@@ -71,3 +75,34 @@ def test_stream_equals_batch_rule_under_any_split(spark, small_dir, scratch):
     rerun = stream_latest_restatements(spark, source + "/in", out + "/t", out + "/p",
                                        file_glob="*.parquet")
     assert rerun.count() == batch.count()
+
+
+def test_stream_query_reads_file_and_folder_and_rewritten_file(spark, small_dir, scratch):
+    raw = spark.read.schema(RAW["sales_restatements"]).parquet(os.path.join(small_dir, "sales_restatements.parquet"))
+    cols = ["loc_num", "month", "days", "inflation_factor_ending", "restated_at"]
+    folder = tempfile.mkdtemp(prefix="folder-", dir=scratch)
+    raw.repartition(3).write.parquet(f"{folder}/sales_restatements.parquet")
+    for data_dir in (small_dir, folder):
+        streamed = queries.stream_latest_restatements(spark, data_dir).select(*cols)
+        batch = latest_restatements(conform_table(raw, "sales_restatements")).select(*cols)
+        assert streamed.count() == batch.count() and streamed.exceptAll(batch).isEmpty()
+    single = tempfile.mkdtemp(prefix="single-", dir=scratch)
+    for year in (2025, 2026):
+        rows = [{"loc_num": "7", "month": "2024-01-01", "days": year - 2000, "inflation_factor_ending": 1.0,
+                 "restated_at": TS(year, 2, 1)}]
+        kinds = pa.schema([("loc_num", pa.string()), ("month", pa.string()), ("days", pa.int32()),
+                           ("inflation_factor_ending", pa.float64()), ("restated_at", pa.timestamp("us", "UTC"))])
+        pq.write_table(pa.Table.from_pylist(rows, kinds), f"{single}/sales_restatements.parquet")
+        os.utime(f"{single}/sales_restatements.parquet", (year, year))
+        assert [r.days for r in queries.stream_latest_restatements(spark, single).collect()] == [year - 2000]
+    with pytest.raises(Exception, match="does not exist"):
+        queries.stream_latest_restatements(spark, scratch + "/nothing")
+
+
+def test_repeated_batch_changes_nothing(spark, scratch):
+    out = tempfile.mkdtemp(prefix="batches-", dir=scratch)
+    first = spark.createDataFrame([("1", D(2025, 1, 1), 20, 1.5, TS(2025, 3, 1))], REST)
+    second = spark.createDataFrame([("1", D(2025, 1, 1), 22, 1.6, TS(2025, 2, 1)), ("2", D(2025, 1, 1), 9, 1.0, TS(2025, 2, 1))], REST)
+    for batch, number in ((first, 0), (second, 1), (second, 1)):
+        write_batch(batch, number, out + "/t", out + "/p")
+    assert {(r.loc_num, r.days) for r in read_latest_restatements(spark, out + "/t").collect()} == {("1", 20), ("2", 9)}

@@ -3,10 +3,12 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from forewind.schemas import RAW
+from forewind.schemas import RAW, struct
 from forewind.sources import readers
-from forewind.sources.conform import conform_report, conform_table, normalize_location_key
+from forewind.sources.conform import (conform_inputs, conform_report, conform_table, normalize_location_key,
+                                       parse_date_columns)
 from tests.compare import compare_rows
 
 
@@ -80,3 +82,24 @@ def test_conform_pads_parses_and_dedupes(spark):
     assert report == {"locations": (4, 3)}
     keys = [r[0] for r in normalize_location_key(raw).select("loc_num").collect()]
     assert keys == ["00417", "00417", "1000417", "00012"]
+
+
+def test_unreadable_lines_fail(spark, scratch):
+    folder = tempfile.mkdtemp(prefix="bad-", dir=scratch)
+    for name, text in (("a.json", "not json\nat all\n"), ("a.csv", "loc_num,n\n1,many\n")):
+        with open(f"{folder}/{name}", "w") as f:
+            f.write(text)
+    with pytest.raises(Exception):
+        readers.load_table(spark, folder, "a.json").collect()
+    with pytest.raises(Exception):
+        readers.load_table(spark, folder, "a.csv", struct(("loc_num", T.StringType()), ("n", T.IntegerType()))).collect()
+
+
+def test_report_counts_empty_tables(spark):
+    empty = {"projects": spark.createDataFrame([], RAW["projects"])}
+    assert [tuple(r) for r in conform_report(empty, conform_inputs(empty)).collect()] == [("projects", 0, 0)]
+
+
+def test_date_before_a_newline_is_no_date(spark):
+    df = spark.createDataFrame([("2024-01-01\n",), ("20240101\n",), ("2024-01-01",)], "d string")
+    assert [r.d is None for r in parse_date_columns(df, ["d"]).collect()] == [True, True, False]
