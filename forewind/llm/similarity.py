@@ -100,6 +100,11 @@ def _equal_bytes(a: Column, b: Column) -> Column:
     return 8 - F.bit_count(x)
 
 
+def _near_sizes(a: str, b: str) -> Column:
+    """Whether two sets of these sizes can be similar enough at all."""
+    return F.least(a, b) * 100 >= F.greatest(a, b) * SIMILARITY_PERCENT
+
+
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keep = np.zeros(batch.num_rows, bool)
@@ -115,7 +120,7 @@ def _verified(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFr
     side = sketches.select("doc_id", "n_shingles", "sketch")
     near = (pairs.distinct()
             .join(side.toDF("a", "n_a", "sketch_a"), "a").join(side.toDF("b", "n_b", "sketch_b"), "b")
-            .where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * SIMILARITY_PERCENT)
+            .where(_near_sizes("n_a", "n_b"))
             .where(sum(_equal_bytes(F.col("sketch_a")[k], F.col("sketch_b")[k]) for k in range(8)) >= LEAST_EQUAL)
             .select("a", "b"))
     full = near.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
@@ -139,7 +144,7 @@ def similar_text_components(documents: DataFrame) -> DataFrame:
     first = sketches.where("n_shingles > 0").groupBy(*prints).agg(F.min("doc_id").alias("first"))
     first = stored(first, "copies")
     alone = sketches.join(first.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    signed = alone.select(F.explode("signatures").alias("signature"), "doc_id")
+    signed = alone.select(F.explode("signatures").alias("signature"), "doc_id", "n_shingles")
     shared = (signed.groupBy("signature").agg(F.min("doc_id").alias("first"), F.count("*").alias("size"))
               .where("size > 1"))
     # A table of its own, so that the join can split a signature that very many texts share.
@@ -151,9 +156,10 @@ def similar_text_components(documents: DataFrame) -> DataFrame:
         "doc_id", "n_shingles", "sketch", F.size("signatures").alias("signatures")), "sides")
 
     # Few texts under a signature are all compared; many are compared with the first.
-    small = members.where(F.col("size") <= SMALL_GROUP).select("signature", F.col("doc_id").alias("a"))
+    small = members.where(F.col("size") <= SMALL_GROUP).select("signature", F.col("doc_id").alias("a"), F.col("n_shingles").alias("n_a"))
     large = members.where(F.col("size") > SMALL_GROUP)
-    links = _verified(small.join(small.withColumnRenamed("a", "b"), "signature").where("a < b").select("a", "b")
+    links = _verified(small.join(small.toDF("signature", "b", "n_b"), "signature").where("a < b")
+                      .where(_near_sizes("n_a", "n_b")).select("a", "b")
                       .union(large.where("first < doc_id").select("first", "doc_id")), sides, texts)
     parts = kept(connected_components(links))
 
@@ -161,20 +167,20 @@ def similar_text_components(documents: DataFrame) -> DataFrame:
     # partner. They meet ever new representatives until nothing more is joined.
     crowded = (large.groupBy("doc_id").agg(F.count("*").alias("n")).join(sides, "doc_id")
                .where(F.col("n") * 2 > F.col("signatures")).select("doc_id"))
-    crowd = kept(large.join(crowded, "doc_id", "left_semi").select("signature", "doc_id"))
+    crowd = kept(large.join(crowded, "doc_id", "left_semi").select("signature", "doc_id", "n_shingles"))
     turn, found = 0, not crowd.isEmpty()
     while found:
         turn += 1
         part = crowd.where(F.pmod(F.xxhash64("signature", F.lit(turn)), F.lit(ONE_IN)) == 0)
         named = (part.join(parts, part.doc_id == parts.node, "left")
-                 .select("signature", "doc_id", F.coalesce("component", "doc_id").alias("component")))
-        one = F.struct("doc_id", "component")
+                 .select("signature", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")))
+        one = F.struct("doc_id", "n_shingles", "component")
         chosen = (named.groupBy("signature").agg(
             F.array(*[F.min_by(one, F.xxhash64("doc_id", "signature", F.lit(turn * REPRESENTATIVES + k)))
                       for k in range(REPRESENTATIVES)]).alias("to"), F.min("component").alias("x"), F.max("component").alias("y"))
             .where("x < y").select("signature", "to"))
-        pairs = (named.join(chosen, "signature").select("doc_id", "component", F.explode("to").alias("to"))
-                 .where("component != to.component")
+        pairs = (named.join(chosen, "signature").select("doc_id", "n_shingles", "component", F.explode("to").alias("to"))
+                 .where("component != to.component").where(_near_sizes("n_shingles", "to.n_shingles"))
                  .select(F.least("doc_id", "to.doc_id").alias("a"), F.greatest("doc_id", "to.doc_id").alias("b")))
         new = _verified(pairs, sides, texts)
         found = not new.isEmpty()
