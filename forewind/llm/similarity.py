@@ -100,7 +100,7 @@ def _equal_bytes(a: Column, b: Column) -> Column:
     return 8 - F.bit_count(x)
 
 
-def _near_sizes(a: str, b: str) -> Column:
+def _near_sizes(a: str | Column, b: str | Column) -> Column:
     """Whether two sets of these sizes can be similar enough at all."""
     return F.least(a, b) * 100 >= F.greatest(a, b) * SIMILARITY_PERCENT
 
@@ -179,8 +179,9 @@ def similar_text_components(documents: DataFrame) -> DataFrame:
             F.array(*[F.min_by(one, F.xxhash64("doc_id", "signature", F.lit(turn * REPRESENTATIVES + k)))
                       for k in range(REPRESENTATIVES)]).alias("to"), F.min("component").alias("x"), F.max("component").alias("y"))
             .where("x < y").select("signature", "to"))
-        pairs = (named.join(chosen, "signature").select("doc_id", "n_shingles", "component", F.explode("to").alias("to"))
-                 .where("component != to.component").where(_near_sizes("n_shingles", "to.n_shingles"))
+        # Only representatives that could join something new become rows.
+        partners = F.filter("to", lambda t: (t.component != F.col("component")) & _near_sizes(F.col("n_shingles"), t.n_shingles))
+        pairs = (named.join(chosen, "signature").select("doc_id", F.explode(partners).alias("to"))
                  .select(F.least("doc_id", "to.doc_id").alias("a"), F.greatest("doc_id", "to.doc_id").alias("b")))
         new = _verified(pairs, sides, texts)
         found = not new.isEmpty()
