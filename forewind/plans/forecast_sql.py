@@ -6,7 +6,8 @@ a sum of logarithms, the lag is a self-join on row numbers, and factors are
 looked up row by row. Tests run it over the raw tables (registered as views
 under their own names) and compare it with the Spark queries.
 
-``forecast_sql(scope, select)`` returns the CTE chain followed by ``select``;
+``forecast_sql(select, scope)`` returns the CTE chain followed by ``select``, which
+may start with a comma and more CTEs;
 the constants below select the result of each step.
 """
 
@@ -225,7 +226,7 @@ def forecast_sql(select: str, scope: str = "forecast", history: str = "c_sales",
     rate = BACKTEST_RATE if backtest else LIVE_RATE
     ctes = ",".join([conformed_ctes() + extra_ctes, calendar_ctes(history),
                      selling_day_ctes(history), inflation_ctes(rate, history), factor_ctes(backtest)])
-    return f"WITH {ctes}\n{select}"
+    return f"WITH {ctes}{select}" if select.startswith(",") else f"WITH {ctes}\n{select}"
 
 
 FORECAST_LIVE_SQL = forecast_sql("SELECT * FROM forecast")
@@ -428,6 +429,41 @@ FORECAST_VINTAGE_SUMMARY_SQL = forecast_sql("""
 SELECT date_forecast, concept_code, count(DISTINCT loc_num) AS n_locations, count(*) AS n_rows,
        sum(days) AS total_days, avg(inflation_factor) AS mean_inflation_factor
 FROM forecast GROUP BY ALL""")
+BACKTEST_INFLATION_ERRORS_SQL = forecast_sql("""
+SELECT f.date_forecast, f.concept_code,
+       date_diff('month', date_trunc('month', f.date_forecast - INTERVAL 15 DAY) - INTERVAL 1 MONTH, f.month)::INT AS months_ahead,
+       count(*) AS n_rows, avg(f.inflation_factor) AS mean_forecast, avg(h.inflation_factor_ending) AS mean_actual,
+       avg(abs(f.inflation_factor - h.inflation_factor_ending)) AS mean_abs_error
+FROM forecast f JOIN c_sales h ON h.loc_num = f.loc_num AND h.month = f.month
+WHERE h.month <= DATE '2026-12-01' AND NOT isnan(h.inflation_factor_ending)
+GROUP BY ALL""", scope=_BACKTEST)
+FORECAST_VINTAGE_CHANGES_SQL = forecast_sql(""", steps AS (
+  SELECT a.loc_num, a.date_forecast, max(b.date_forecast) AS previous_forecast
+  FROM c_locations a JOIN c_locations b ON b.loc_num = a.loc_num AND b.date_forecast < a.date_forecast
+  GROUP BY ALL),
+spans AS (
+  SELECT *, unnest(generate_series(
+    date_trunc('month', date_forecast) - CASE WHEN day(date_forecast) < 16 THEN INTERVAL 1 MONTH ELSE INTERVAL 0 MONTH END,
+    date_trunc('month', previous_forecast) + INTERVAL 119 MONTH, INTERVAL 1 MONTH))::DATE AS month
+  FROM steps)
+SELECT s.loc_num, s.date_forecast, s.month, s.previous_forecast,
+       CASE WHEN b.loc_num IS NULL THEN 'added' WHEN a.loc_num IS NULL THEN 'dropped' ELSE 'kept' END AS change,
+       b.days AS days_before, a.days AS days_after,
+       b.inflation_factor AS inflation_before, a.inflation_factor AS inflation_after
+FROM spans s
+LEFT JOIN forecast a ON a.loc_num = s.loc_num AND a.date_forecast = s.date_forecast AND a.month = s.month
+LEFT JOIN forecast b ON b.loc_num = s.loc_num AND b.date_forecast = s.previous_forecast AND b.month = s.month
+WHERE a.loc_num IS NOT NULL OR b.loc_num IS NOT NULL""")
+FIND_HISTORY_GAPS_SQL = forecast_sql(""", trading AS (
+  SELECT loc_num, greatest(date_trunc('month', min(open_date)), (SELECT min(month) FROM c_sales)) AS first,
+         least(date_trunc('month', max(close_date)), DATE '2026-12-01') AS last
+  FROM c_locations GROUP BY loc_num HAVING min(open_date) IS NOT NULL),
+expected AS (SELECT loc_num, unnest(generate_series(first, last, INTERVAL 1 MONTH))::DATE AS month FROM trading),
+missing AS (
+  SELECT loc_num, month, 12 * year(month) + month(month) - row_number() OVER (PARTITION BY loc_num ORDER BY month) AS run
+  FROM expected ANTI JOIN (SELECT loc_num, month FROM c_sales WHERE days IS NOT NULL) USING (loc_num, month))
+SELECT loc_num, min(month) AS gap_start, max(month) AS gap_end, count(*)::INT AS n_months
+FROM missing GROUP BY loc_num, run""")
 
 # Query name -> the statement of its result.
 QUERY_SQL = {
@@ -447,6 +483,9 @@ QUERY_SQL = {
     "apply_price_change": APPLY_PRICE_CHANGE_SQL,
     "attach_cannibalization": ATTACH_CANNIBALIZATION_SQL,
     "attach_reinvestment_factor": ATTACH_REINVESTMENT_FACTOR_SQL,
+    "backtest_inflation_errors": BACKTEST_INFLATION_ERRORS_SQL,
+    "find_history_gaps": FIND_HISTORY_GAPS_SQL,
+    "forecast_vintage_changes": FORECAST_VINTAGE_CHANGES_SQL,
     "build_day_calendar": DAY_CALENDAR_SQL,
     "cap_days_by_history": CAP_DAYS_BY_HISTORY_SQL,
     "check_days_present": CHECK_DAYS_PRESENT_SQL,

@@ -411,3 +411,18 @@ def latest_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_vintage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live forecast rows summarized per vintage and concept."""
     return evaluation_ops.vintage_summary(_plan(spark, data_dir, LIVE).forecast())
+
+
+def backtest_inflation_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtested inflation factors against the price levels reported since."""
+    return evaluation_ops.inflation_errors(forecast_backtest(spark, data_dir), _history(spark, data_dir), BACKTEST)
+
+
+def forecast_vintage_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each live forecast changed against the location's previous one."""
+    return evaluation_ops.vintage_changes(forecast_live(spark, data_dir), _locations(spark, data_dir), LIVE)
+
+
+def find_history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of months in which a trading location reported no selling days."""
+    return evaluation_ops.history_gaps(_locations(spark, data_dir), _history(spark, data_dir), LIVE)
