@@ -38,12 +38,14 @@ def test_upsert(spark):
         ("00000", D(2025, 1, 1), None, None, 1.0), ("00000", D(2025, 1, 1), None, 3, 1.0),
         ("1", D(2025, 1, 1), D(2010, 1, 1), 25, 1.5),
         ("1", D(2025, 2, 1), D(2010, 1, 1), 24, 1.5),
-        ("2", D(2025, 1, 1), D(2010, 1, 1), 25, 1.5), ("2", D(2025, 1, 1), D(2011, 1, 1), 26, 1.5)],
+        ("2", D(2025, 1, 1), D(2010, 1, 1), 25, 1.5), ("2", D(2025, 1, 1), D(2011, 1, 1), 26, 1.5),
+        ("4", D(2025, 1, 1), D(2010, 1, 1), 25, 1.5), ("4", D(2025, 1, 1), None, 26, 1.5)],
         HIST)
     rest = spark.createDataFrame([
         ("1", D(2025, 1, 1), None, 1.7, TS(2025, 3, 1)),
         ("2", D(2025, 1, 1), 20, 1.8, TS(2025, 3, 1)),
-        ("3", D(2020, 1, 1), 22, 1.2, TS(2025, 3, 1))], REST)
+        ("3", D(2020, 1, 1), 22, 1.2, TS(2025, 3, 1)),
+        ("4", D(2025, 1, 1), 23, 1.2, TS(2025, 3, 1))], REST)
     merged = upsert_history_restatements(hist, rest)
     got = sorted((tuple(r) for r in merged.collect()), key=str)
     assert got == sorted([
@@ -51,7 +53,8 @@ def test_upsert(spark):
         ("1", D(2025, 1, 1), D(2010, 1, 1), None, 1.7),
         ("1", D(2025, 2, 1), D(2010, 1, 1), 24, 1.5),
         ("2", D(2025, 1, 1), None, 20, 1.8),
-        ("3", D(2020, 1, 1), None, 22, 1.2)], key=str)
+        ("3", D(2020, 1, 1), None, 22, 1.2),
+        ("4", D(2025, 1, 1), None, 23, 1.2)], key=str)
     again = sorted((tuple(r) for r in upsert_history_restatements(merged, rest).collect()), key=str)
     assert again == got
 
