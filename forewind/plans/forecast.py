@@ -44,7 +44,7 @@ from forewind.operators.selling_days import (capped_days_max, project_days_lost,
 from forewind.schemas import FORECAST_COLUMNS
 from forewind.sources.conform import conform_table
 from forewind.sources.readers import read_raw_inputs
-from forewind.workspace import materialize, partitions_for
+from forewind.workspace import materialize, partitions_for, staged
 
 INPUT_TABLES = ("locations", "sales_monthly", "projects", "cannibalization",
                 "reinvestment_factors", "price_changes")
@@ -68,12 +68,12 @@ class ForecastInputs:
     def read(cls, spark: SparkSession, folder: str, cfg: ForecastConfig = DEFAULT,
              names=INPUT_TABLES, fmt: str = "parquet", stage_history: bool = False
              ) -> "ForecastInputs":
-        """Read and conform the inputs lazily. ``stage_history`` checkpoints the
+        """Read and conform the inputs lazily. ``stage_history`` writes the
         conformed history, which several steps read, so its dedupe runs once."""
         raw = read_raw_inputs(spark, folder, names, fmt)
         tables = {n: conform_table(df, n, cfg) for n, df in raw.items()}
         if stage_history and "sales_monthly" in tables:
-            tables["sales_monthly"] = materialize(tables["sales_monthly"])
+            tables["sales_monthly"] = staged(tables["sales_monthly"], "history")
         return cls(**tables)
 
     def replace(self, **tables) -> "ForecastInputs":

@@ -125,6 +125,7 @@ def upsert_history_job(spark: SparkSession, data_dir: str, out_dir: str,
                        cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """Merge restatements into monthly history and write the merged history,
     replacing the previous version."""
+    _size_for(spark, data_dir, ("sales_monthly", "sales_restatements"))
     raw = read_raw_inputs(spark, data_dir, ("sales_monthly", "sales_restatements"))
     history = conform_table(raw["sales_monthly"], "sales_monthly", cfg)
     restated = conform_table(raw["sales_restatements"], "sales_restatements", cfg)
@@ -148,6 +149,7 @@ def stage_forecast_inputs_job(spark: SparkSession, data_dir: str, out_dir: str,
     """Staging: enriched history, project months and a live inflation curve
     over ``months_predict`` months from today are written; the enriched
     locations are returned. Stops on a missing opening date."""
+    _size_for(spark, data_dir, ("sales_monthly", "locations", "projects"))
     raw = read_raw_inputs(spark, data_dir, ("sales_monthly", "locations", "projects"))
     c = {n: conform_table(df, n, cfg) for n, df in raw.items()}
     checks.raise_on_findings(checks.findings_by_location(

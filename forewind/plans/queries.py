@@ -357,9 +357,8 @@ def check_days_present(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    inp = _inputs(spark, data_dir)
-    return check_ops.check_unique_keys(inp.locations, inp.sales_monthly, inp.cannibalization,
-                                       inp.reinvestment_factors)
+    names = ("locations", "sales_monthly", "cannibalization", "reinvestment_factors")
+    return check_ops.check_unique_keys(*[_conformed(spark, data_dir, name) for name in names])
 
 
 def validate_inputs(spark: SparkSession, data_dir: str) -> DataFrame:

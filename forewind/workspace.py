@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import math
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,6 +49,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Like ``materialize``, but written as Parquet: for wide or long tables of
+    which later steps read only some columns."""
+    path = f"{shared_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def partitions_for(rows: int, rows_per_partition: int, floor: int) -> int:
     """Number of partitions keeping each near ``rows_per_partition`` rows."""
     return max(floor, math.ceil(rows / max(1, rows_per_partition)))
