@@ -9,6 +9,10 @@ slice of the shingle domain that keeps the number of signatures the same for
 texts of any length. With 24 groups, the chance that a pair at the threshold
 shares no signature is below 1e-7.
 
+A common passage can put very many texts under one signature. Such a signature
+is split by two bytes of the texts' min-hash sketches, another two for each
+signature: similar texts mostly agree in them, others seldom.
+
 Pairs that share a signature are screened by min-hash sketches and then counted
 exactly on their whole texts.
 """
@@ -30,12 +34,14 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 GROUPS, PARTS = 24, 3
 BAND_BASE = GROUPS * PARTS
-# A signature shared by more texts than this is matched by representatives. Each
-# round takes another one in so many of these signatures, with so many representatives.
+# A signature shared by more texts than this is matched by representatives, so many
+# a round. Signatures with the same texts choose the same ones, so that pairs recur.
 SMALL_GROUP = 16
-ONE_IN, REPRESENTATIVES = 4, 16
+REPRESENTATIVES = 8
 # Bytes of a sketch; at 75 % similarity all but one in 1e9 pairs agree in more than LEAST_EQUAL.
 SKETCH_BYTES, LEAST_EQUAL = 64, 25
+# Two neighbouring bytes of a sketch, chosen by the signature.
+TWO_BYTES = "shiftrightunsigned(sketch[pmod(signature, 8)], int(8 * pmod(shiftright(signature, 3), 7))) & 65535"
 _MULTIPLIERS = np.random.default_rng(7).integers(1, 1 << 31, SKETCH_BYTES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 SKETCH_SCHEMA = "doc_id long, n_shingles long, print_a long, print_b long, sketch array<long>, signatures array<long>"
@@ -92,6 +98,14 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "n_shingles", "print_a", "print_b", "sketch", "signatures"])
 
 
+def _shared(signed: DataFrame, name: str) -> DataFrame:
+    """The rows whose signature has more than one text, with its first text and their number."""
+    groups = (signed.groupBy("signature").agg(F.min("doc_id").alias("first"), F.count("*").alias("size"))
+              .where("size > 1"))
+    # A table of its own, so that the join can split a signature that very many texts share.
+    return stored(signed.join(stored(groups, f"{name}-groups"), "signature"), name)
+
+
 def _equal_bytes(a: Column, b: Column) -> Column:
     """How many of the eight bytes of two longs are equal."""
     x = a.bitwiseXOR(b)
@@ -144,39 +158,39 @@ def similar_text_components(documents: DataFrame) -> DataFrame:
     first = sketches.where("n_shingles > 0").groupBy(*prints).agg(F.min("doc_id").alias("first"))
     first = stored(first, "copies")
     alone = sketches.join(first.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    signed = alone.select(F.explode("signatures").alias("signature"), "doc_id", "n_shingles")
-    shared = (signed.groupBy("signature").agg(F.min("doc_id").alias("first"), F.count("*").alias("size"))
-              .where("size > 1"))
-    # A table of its own, so that the join can split a signature that very many texts share.
-    shared = stored(shared, "shared")
-    members = stored(signed.join(shared, "signature"), "members")
+    signed = alone.select(F.explode("signatures").alias("signature"), "doc_id", "n_shingles", "sketch").select(
+        "signature", "doc_id", "n_shingles", F.expr(TWO_BYTES).cast("int").alias("bytes"))
+    members = _shared(signed, "members")
+    few = F.col("size") <= SMALL_GROUP
+    split = _shared(members.where(~few).select(
+        F.xxhash64("signature", "bytes").alias("signature"), "doc_id", "n_shingles"), "split")
     involved = members.select("doc_id").distinct()
     texts = stored(docs.join(involved, "doc_id", "left_semi"), "texts")
     sides = stored(alone.join(involved, "doc_id", "left_semi").select(
         "doc_id", "n_shingles", "sketch", F.size("signatures").alias("signatures")), "sides")
 
     # Few texts under a signature are all compared; many are compared with the first.
-    small = members.where(F.col("size") <= SMALL_GROUP).select("signature", F.col("doc_id").alias("a"), F.col("n_shingles").alias("n_a"))
-    large = members.where(F.col("size") > SMALL_GROUP)
+    small = members.where(few).drop("bytes").unionByName(split.where(few)).select(
+        "signature", F.col("doc_id").alias("a"), F.col("n_shingles").alias("n_a"))
+    large = split.where(~few)
     links = _verified(small.join(small.toDF("signature", "b", "n_b"), "signature").where("a < b")
                       .where(_near_sizes("n_a", "n_b")).select("a", "b")
                       .union(large.where("first < doc_id").select("first", "doc_id")), sides, texts)
     parts = kept(connected_components(links))
 
-    # Documents that have mostly signatures of many texts may have missed a
-    # partner. They meet ever new representatives until nothing more is joined.
+    # Documents with over a quarter of their signatures among many texts may have
+    # missed a partner. They meet ever new representatives until nothing more is joined.
     crowded = (large.groupBy("doc_id").agg(F.count("*").alias("n")).join(sides, "doc_id")
-               .where(F.col("n") * 2 > F.col("signatures")).select("doc_id"))
+               .where(F.col("n") * 4 > F.col("signatures")).select("doc_id"))
     crowd = kept(large.join(crowded, "doc_id", "left_semi").select("signature", "doc_id", "n_shingles"))
     turn, found = 0, not crowd.isEmpty()
     while found:
         turn += 1
-        part = crowd.where(F.pmod(F.xxhash64("signature", F.lit(turn)), F.lit(ONE_IN)) == 0)
-        named = (part.join(parts, part.doc_id == parts.node, "left")
+        named = (crowd.join(parts, crowd.doc_id == parts.node, "left")
                  .select("signature", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")))
         one = F.struct("doc_id", "n_shingles", "component")
         chosen = (named.groupBy("signature").agg(
-            F.array(*[F.min_by(one, F.xxhash64("doc_id", "signature", F.lit(turn * REPRESENTATIVES + k)))
+            F.array(*[F.min_by(one, F.xxhash64("doc_id", F.lit(turn * REPRESENTATIVES + k)))
                       for k in range(REPRESENTATIVES)]).alias("to"), F.min("component").alias("x"), F.max("component").alias("y"))
             .where("x < y").select("signature", "to"))
         # Only representatives that could join something new become rows.
