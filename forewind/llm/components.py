@@ -24,9 +24,11 @@ def _star(edges: DataFrame, both_ways: bool) -> DataFrame:
 
 def _settled(edges: DataFrame) -> bool:
     """Whether every node has one edge down, to a node that has none."""
-    more = edges.groupBy("u").agg(F.count("*").alias("n")).where("n > 1").select("u")
-    deeper = edges.join(edges.select(F.col("v").alias("u")), "u", "left_semi").select("u")
-    return more.union(deeper).isEmpty()
+    ends = edges.select(F.inline(F.array(
+        F.struct(F.col("u").alias("node"), F.lit(1).alias("down"), F.lit(0).alias("up")),
+        F.struct(F.col("v").alias("node"), F.lit(0).alias("down"), F.lit(1).alias("up")))))
+    return (ends.groupBy("node").agg(F.sum("down").alias("down"), F.max("up").alias("up"))
+            .where("down > 1 or down = 1 and up = 1").isEmpty())
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
