@@ -9,11 +9,12 @@ slice of the shingle domain that keeps the number of signatures the same for
 texts of any length. With 24 groups, the chance that a pair at the threshold
 shares no signature is below 1e-7.
 
-A common passage can put very many texts under one signature. Such a signature
-is split by two bytes of the texts' min-hash sketches, another two for each
-signature: similar texts mostly agree in them, others seldom.
+A common passage or template can put very many texts under one signature. There
+texts are compared block against block: first by min-hash sketches, then those
+with a possible partner by counting shared shingles exactly. Only links that join
+texts become rows, never the pairs themselves.
 
-Pairs that share a signature are screened by min-hash sketches and then counted
+Other pairs that share a signature are screened by min-hash sketches and then counted
 exactly on their whole texts.
 """
 
@@ -34,14 +35,14 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 GROUPS, PARTS = 24, 3
 BAND_BASE = GROUPS * PARTS
-# A signature shared by more texts than this is matched by representatives, so many
-# a round. Signatures with the same texts choose the same ones, so that pairs recur.
+# A signature shared by more texts than this has its texts compared in blocks, of
+# about so many texts and shingles at most.
 SMALL_GROUP = 16
-REPRESENTATIVES = 8
+BLOCK_TEXTS, BLOCK_SHINGLES = 1024, 1 << 21
+# Shingles that more texts of a block have are counted by matrix products.
+FEW_TEXTS = 32
 # Bytes of a sketch; at 75 % similarity all but one in 1e9 pairs agree in more than LEAST_EQUAL.
 SKETCH_BYTES, LEAST_EQUAL = 64, 25
-# Two neighbouring bytes of a sketch, chosen by the signature.
-TWO_BYTES = "shiftrightunsigned(sketch[pmod(signature, 8)], int(8 * pmod(shiftright(signature, 3), 7))) & 65535"
 _MULTIPLIERS = np.random.default_rng(7).integers(1, 1 << 31, SKETCH_BYTES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 SKETCH_SCHEMA = "doc_id long, n_shingles long, print_a long, print_b long, sketch array<long>, signatures array<long>"
@@ -98,12 +99,13 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "n_shingles", "print_a", "print_b", "sketch", "signatures"])
 
 
-def _shared(signed: DataFrame, name: str) -> DataFrame:
-    """The rows whose signature has more than one text, with its first text and their number."""
-    groups = (signed.groupBy("signature").agg(F.min("doc_id").alias("first"), F.count("*").alias("size"))
-              .where("size > 1"))
+def _shared(signed: DataFrame) -> DataFrame:
+    """The rows whose signature has more than one text, with the number of texts and of blocks."""
+    groups = signed.groupBy("signature").agg(F.count("*").alias("size"), F.sum("n_shingles").alias("shingles")).where("size > 1")
+    blocks = F.ceil(F.greatest(F.col("size") / BLOCK_TEXTS, F.col("shingles") / BLOCK_SHINGLES)).cast("int")
     # A table of its own, so that the join can split a signature that very many texts share.
-    return stored(signed.join(stored(groups, f"{name}-groups"), "signature"), name)
+    groups = stored(groups.select("signature", "size", blocks.alias("blocks")), "groups")
+    return stored(signed.join(groups, "signature"), "members")
 
 
 def _equal_bytes(a: Column, b: Column) -> Column:
@@ -141,6 +143,76 @@ def _verified(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFr
     return kept(full.mapInArrow(_counted, "a long, b long"))
 
 
+def _with_partner(group: pa.Table) -> pa.Table:
+    """The texts of a group that could be similar to another one by size and sketch."""
+    sketch = group["sketch"].combine_chunks().flatten().to_numpy().view(np.uint8).reshape(-1, SKETCH_BYTES)
+    n = group["n_shingles"].to_numpy()
+    columns = np.ascontiguousarray(sketch.T)
+    keep = np.zeros(len(n), bool)
+    for at in range(0, len(n), 256):
+        rows = slice(at, at + 256)
+        equal = np.zeros((len(n[rows]), len(n)), np.uint8)
+        for column in columns:
+            equal += column[rows, None] == column
+        near = (equal >= LEAST_EQUAL) & (100 * np.minimum(n[rows, None], n) >= SIMILARITY_PERCENT * np.maximum(n[rows, None], n))
+        keep[rows] = near.sum(1) > 1
+    return group.select(["signature", "i", "j", "doc_id"]).filter(pa.array(keep))
+
+
+def _joined(group: pa.Table) -> pa.Table:
+    """Links (a, b) that join the texts of a group as all its similar pairs do."""
+    ids, lists = group["doc_id"].to_numpy(), group["shingles"].combine_chunks()
+    n = lists.value_lengths().to_numpy().astype(np.int64)
+    shingles, owner = lists.flatten().to_numpy(), np.repeat(np.arange(len(n)), n)
+    order = np.argsort(shingles, kind="stable")
+    owner = owner[order]
+    _, which, texts = np.unique(shingles[order], return_inverse=True, return_counts=True)
+    both = np.zeros((len(n), len(n)), np.int64)
+    often = texts > FEW_TEXTS
+    place = np.cumsum(often) - 1
+    common = often[which]
+    column, row = place[which[common]], owner[common]
+    for at in range(0, int(often.sum()), 4096):
+        ends = np.searchsorted(column, (at, at + 4096))
+        has = np.zeros((len(n), 4096), np.float32)
+        has[row[slice(*ends)], column[slice(*ends)] - at] = 1
+        both += (has @ has.T).astype(np.int64)
+    which, owner = which[~common], owner[~common]
+    for step in range(1, FEW_TEXTS):
+        same = which[step:] == which[:-step]
+        np.add.at(both, (owner[:-step][same], owner[step:][same]), 1)
+    similar = np.triu(100 * both >= SIMILARITY_PERCENT * (n[:, None] + n - both), 1)
+    similar |= similar.T
+    # Every text takes the least label around it until none changes.
+    label, old = np.arange(len(n)), None
+    while old is None or (label != old).any():
+        old = label
+        label = np.minimum(old, np.where(similar, old, len(n)).min(1))
+        label = label[label]
+    moved = label != np.arange(len(n))
+    return pa.table({"a": ids[label[moved]], "b": ids[moved]})
+
+
+def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = [s.view(np.int64) for _, s in shingle_sets(batch["text"], SHINGLE_WORDS)]
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], _lists(sets)], ["doc_id", "shingles"])
+
+
+def _crowd_links(members: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links (a, b) between the texts of signatures that many share."""
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    # Each block meets every other one; a signature's only block meets itself.
+    crowd = (members.where(F.col("size") > SMALL_GROUP).withColumn("own", own)
+             .withColumn("other", F.explode(F.expr("filter(sequence(0, blocks - 1), x -> x != own or blocks = 1)")))
+             .select("signature", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "doc_id")
+             .join(sketches.select("doc_id", "n_shingles", "sketch"), "doc_id"))
+    keys = ["signature", "i", "j"]
+    near = stored(crowd.groupBy(*keys).applyInArrow(_with_partner, "signature long, i int, j int, doc_id long"), "near")
+    sets = docs.join(near.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(_shingles, "doc_id long, shingles array<long>")
+    return near.join(sets, "doc_id").groupBy(*keys).applyInArrow(_joined, "a long, b long")
+
+
 def similar_text_components(documents: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_shingles (distinct shingles of five
     words) and component_id, the smallest doc_id reachable over pairs of texts
@@ -158,49 +230,14 @@ def similar_text_components(documents: DataFrame) -> DataFrame:
     first = sketches.where("n_shingles > 0").groupBy(*prints).agg(F.min("doc_id").alias("first"))
     first = stored(first, "copies")
     alone = sketches.join(first.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    signed = alone.select(F.explode("signatures").alias("signature"), "doc_id", "n_shingles", "sketch").select(
-        "signature", "doc_id", "n_shingles", F.expr(TWO_BYTES).cast("int").alias("bytes"))
-    members = _shared(signed, "members")
-    few = F.col("size") <= SMALL_GROUP
-    split = _shared(members.where(~few).select(
-        F.xxhash64("signature", "bytes").alias("signature"), "doc_id", "n_shingles"), "split")
-    involved = members.select("doc_id").distinct()
-    texts = stored(docs.join(involved, "doc_id", "left_semi"), "texts")
-    sides = stored(alone.join(involved, "doc_id", "left_semi").select(
-        "doc_id", "n_shingles", "sketch", F.size("signatures").alias("signatures")), "sides")
-
-    # Few texts under a signature are all compared; many are compared with the first.
-    small = members.where(few).drop("bytes").unionByName(split.where(few)).select(
+    members = _shared(alone.select(F.explode("signatures").alias("signature"), "doc_id", "n_shingles"))
+    small = members.where(F.col("size") <= SMALL_GROUP).select(
         "signature", F.col("doc_id").alias("a"), F.col("n_shingles").alias("n_a"))
-    large = split.where(~few)
+    involved = small.select(F.col("a").alias("doc_id")).distinct()
+    texts = stored(docs.join(involved, "doc_id", "left_semi"), "texts")
     links = _verified(small.join(small.toDF("signature", "b", "n_b"), "signature").where("a < b")
-                      .where(_near_sizes("n_a", "n_b")).select("a", "b")
-                      .union(large.where("first < doc_id").select("first", "doc_id")), sides, texts)
-    parts = kept(connected_components(links))
-
-    # Documents with over a quarter of their signatures among many texts may have
-    # missed a partner. They meet ever new representatives until nothing more is joined.
-    crowded = (large.groupBy("doc_id").agg(F.count("*").alias("n")).join(sides, "doc_id")
-               .where(F.col("n") * 4 > F.col("signatures")).select("doc_id"))
-    crowd = kept(large.join(crowded, "doc_id", "left_semi").select("signature", "doc_id", "n_shingles"))
-    turn, found = 0, not crowd.isEmpty()
-    while found:
-        turn += 1
-        named = (crowd.join(parts, crowd.doc_id == parts.node, "left")
-                 .select("signature", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")))
-        one = F.struct("doc_id", "n_shingles", "component")
-        chosen = (named.groupBy("signature").agg(
-            F.array(*[F.min_by(one, F.xxhash64("doc_id", F.lit(turn * REPRESENTATIVES + k)))
-                      for k in range(REPRESENTATIVES)]).alias("to"), F.min("component").alias("x"), F.max("component").alias("y"))
-            .where("x < y").select("signature", "to"))
-        # Only representatives that could join something new become rows.
-        partners = F.filter("to", lambda t: (t.component != F.col("component")) & _near_sizes(F.col("n_shingles"), t.n_shingles))
-        pairs = (named.join(chosen, "signature").select("doc_id", F.explode(partners).alias("to"))
-                 .select(F.least("doc_id", "to.doc_id").alias("a"), F.greatest("doc_id", "to.doc_id").alias("b")))
-        new = _verified(pairs, sides, texts)
-        found = not new.isEmpty()
-        if found:
-            parts = kept(connected_components(parts.select(F.col("node").alias("a"), F.col("component").alias("b")).union(new)))
+                      .where(_near_sizes("n_a", "n_b")).select("a", "b"), alone, texts)
+    parts = connected_components(links.union(_crowd_links(members, alone, docs)))
 
     return (sketches.join(first, prints, "left")
             .join(parts, F.col("first") == F.col("node"), "left")
