@@ -21,20 +21,31 @@ from forewind.llm.words import LOWER_VALUES, chunks, find_words, hash_words, mix
 # A run has at least so many sentences and words.
 RUN_SENTENCES = 2
 RUN_WORDS = 16
-# Text without full stops is cut after words picked by their hash, one in this many.
-CUT_ONE_IN = 24
+# Text is also cut after the word of least hash in every so many words. Any 50 words
+# then hold a whole run, cut the same wherever they stand: 4 * 9 + RUN_WORDS - 3 < 50.
+CUT_WINDOW = 9
 
 _ENDS = np.zeros(256, bool)
 _ENDS[list(b".!?")] = True
 
 
+def _cuts(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Whether each word has the least hash of some window of its text."""
+    cut = np.zeros(len(hashes), bool)
+    if len(hashes) >= CUT_WINDOW:
+        begin = np.arange(len(hashes) - CUT_WINDOW + 1)
+        least = begin + np.lib.stride_tricks.sliding_window_view(hashes, CUT_WINDOW).argmin(1)
+        cut[least[begin + CUT_WINDOW <= np.repeat(first[1:], np.diff(first))[begin]]] = True
+    return cut
+
+
 def _sentences(data: np.ndarray, at: np.ndarray):
     """(start byte, words, hash) of each sentence, and the first sentence of
     each text (one more at the end). A sentence ends with a word that ends in a
     full stop, at a line's end, or where the text is cut by its content."""
     starts, ends, first = find_words(data, at)
     hashes = hash_words(data, starts, ends, LOWER_VALUES)
-    last = _ENDS[data[ends - 1]] | (hashes % np.uint64(CUT_ONE_IN) == 0)
+    last = _ENDS[data[ends - 1]] | _cuts(hashes, first)
     last |= (data[np.minimum(ends, len(data) - 1)] == 10) if len(data) else False
     last[first[1:][np.diff(first) > 0] - 1] = True
     final = np.flatnonzero(last) + 1
