@@ -7,6 +7,7 @@ again; its result is written as Parquet and read as the next one's input.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forewind.llm import contamination, mixing, pii, quality, similarity
 from forewind.llm.queries import pseudonym_key, table
@@ -14,15 +15,21 @@ from forewind.llm.store import stored
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that the quality rules reject."""
+    """Drop documents that the quality rules reject. Those without a doc_id get
+    one from their text, above 2**62, so that every stage can tell them apart."""
+    own = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    docs = docs.withColumn("doc_id", F.coalesce(F.col("doc_id").cast("long"), own))
     kept = quality.judge_quality(docs, table(spark, data_dir, "labels")).where("kept").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi")
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
-    first = similarity.similar_text_components(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """Keep the first document of each group of near-duplicates, and one row of
+    those that share a doc_id."""
+    first = stored(similarity.similar_text_components(docs).where("doc_id = component_id")
+                   .groupBy("doc_id").agg(F.count("*").alias("rows")), "first")
+    once = docs.join(first.where("rows = 1"), "doc_id", "left_semi")
+    return once.union(docs.join(first.where("rows > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
