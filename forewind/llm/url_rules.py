@@ -21,8 +21,7 @@ HOST_RULES = [
     ("block", "example.com", "/de/"),
     ("allow", "org", "/fr/"),
 ]
-# A combination needs this share of the labelled URLs, and so many of them.
-MIN_SUPPORT = 0.002
+# A combination needs so many bad URLs, however many are labelled.
 MIN_URLS = 25
 MIN_CONFIDENCE = 0.6
 BAD = "label=bad"
@@ -54,14 +53,41 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_sort(F.array_distinct(F.filter(F.concat(labels, words, steps), lambda x: ~x.rlike("=[0-9]*$"))))
 
 
-def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+def _with_equals(rules: DataFrame, classes: DataFrame) -> DataFrame:
+    """Each rule once for every choice among tokens that stand in the same URLs."""
+    choices = (rules.select("tokens", "confidence", F.explode("tokens").alias("token")).join(classes, "token")
+               .groupBy("tokens", "confidence").agg(F.collect_list("equals").alias("choices")))
+    none = F.array(F.array().cast("array<string>"))
+    every = F.aggregate("choices", none, lambda done, equals: F.flatten(F.transform(
+        done, lambda d: F.transform(equals, lambda t: F.concat(d, F.array(t))))))
+    return choices.select(F.explode(every).alias("tokens"), "confidence").select(F.array_sort("tokens").alias("tokens"), "confidence")
+
+
+def mine_rules(labelled: DataFrame, min_urls: int = MIN_URLS, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """(tokens, confidence) of token combinations that go with a bad label.
-    ``labelled`` has tokens and bad (boolean)."""
-    baskets = labelled.select(F.when(F.col("bad"), F.concat("tokens", F.array(F.lit(BAD)))).otherwise(F.col("tokens")).alias("items"))
-    support = max(min_support, MIN_URLS / max(1, baskets.count()))
-    if support > 1:
-        return labelled.select("tokens", F.lit(1.0).alias("confidence")).limit(0)
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
+    ``labelled`` has tokens and bad (boolean).
+
+    Tokens in too few bad URLs are in no rule, and those in bad URLs only are
+    rules by themselves. Of the others, tokens that stand in the same URLs are
+    mined as one, so that low support stays affordable.
+    """
+    sites = stored(labelled.groupBy("tokens").agg(F.count_if("bad").alias("n_bad"), F.count_if(~F.col("bad")).alias("n_good")), "sites")
+    spread = sites.select("tokens", "n_bad", "n_good", F.explode("tokens").alias("token"))
+    counts = stored(spread.groupBy("token").agg(
+        F.sum("n_bad").alias("n_bad"), F.sum("n_good").alias("n_good"), F.bit_xor(F.xxhash64("tokens")).alias("print"))
+        .where(F.col("n_bad") >= min_urls), "tokens")
+    sure = counts.where("n_good = 0").select(F.array("token").alias("tokens"), F.lit(1.0).alias("confidence"))
+    classes = stored(counts.where("n_good > 0").groupBy("n_bad", "n_good", "print").agg(
+        F.min("token").alias("token"), F.collect_list("token").alias("equals")).select("token", "equals"), "classes")
+    mixed = spread.join(classes.select("token"), "token").groupBy("tokens", "n_bad", "n_good").agg(F.collect_list("token").alias("items"))
+    baskets = stored(mixed.select(F.explode(F.concat(
+        F.array_repeat(F.concat("items", F.array(F.lit(BAD))), F.col("n_bad").cast("int")),
+        F.array_repeat("items", F.col("n_good").cast("int")))).alias("items")), "baskets")
+    n = baskets.count()
+    if not n:
+        return sure
+    # Half a URL less, so that rounding does not ask for one more.
+    model = FPGrowth(itemsCol="items", minSupport=(min_urls - 0.5) / n, minConfidence=min_confidence).fit(baskets)
     sets = stored(model.freqItemsets, "itemsets")
     # Confidence from the counts of a combination with and without the label.
     alone = sets.where(~F.array_contains("items", BAD)).select(F.array_sort("items").alias("tokens"), F.col("freq").alias("all"))
@@ -73,7 +99,7 @@ def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confid
                .select("tokens", "confidence", F.array_remove("tokens", F.col("token")).alias("less")))
     known = rules.select(F.col("tokens").alias("less"), F.col("confidence").alias("sure"))
     weak = shorter.join(known, "less").where("sure >= confidence").select("tokens").distinct()
-    return rules.join(weak, "tokens", "left_anti")
+    return _with_equals(rules.join(weak, "tokens", "left_anti"), classes).union(sure)
 
 
 def judge_urls(pages: DataFrame, labels: DataFrame) -> DataFrame:
