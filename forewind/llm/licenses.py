@@ -1,7 +1,8 @@
 """License scan: ordered rules on the word sequence of each text.
 
 A rule is a pattern over lower-case words with one space between them, a label,
-a rank and a keyword. Only texts that contain a rule's keyword meet its pattern.
+a rank and sets of keywords. Every match of the pattern has a keyword of each set,
+so only texts that have one of each meet the pattern.
 Detections that lie inside a higher-ranked one are dropped. The table below is
 expanded by the phrasings in which licenses are cited into several hundred
 rules.
@@ -24,9 +25,9 @@ BASE_PHRASES = {
     b"cc by nc": "cc-by-nc",
 }
 
-# label, keyword, the license's name as a pattern over words, its SPDX words
+# label, keywords of which every form of the name has one, the license's name as a pattern over words, its SPDX words
 LICENSES = [
-    ("mit", "mit", "(?:mit|expat)", "mit"),
+    ("mit", "mit|expat", "(?:mit|expat)", "mit"),
     ("apache-1", "apache", "apache(?: software)? licen[sc]e(?: version)? 1(?: [01])?", "apache 1 [01]"),
     ("apache-2", "apache", "apache(?: software)?(?: licen[sc]e)?(?: version| v)? ?2(?: 0)?", "apache 2 0"),
     ("gpl-1", "general", "(?:gnu )?general public licen[sc]e(?: version| v)? ?1(?: 0)?", "gpl 1 0"),
@@ -34,7 +35,7 @@ LICENSES = [
     ("gpl-3", "general", "(?:gnu )?general public licen[sc]e(?: version| v)? ?3(?: 0)?", "gpl 3 0"),
     ("gpl-2", "gpl", "(?:gnu )?gpl(?: version| v)? ?2(?: 0)?", "gplv2"),
     ("gpl-3", "gpl", "(?:gnu )?gpl(?: version| v)? ?3(?: 0)?", "gplv3"),
-    ("lgpl-2", "lesser", "(?:gnu )?(?:lesser|library) general public licen[sc]e(?: version| v)? ?2(?: [01])?", "lgpl 2 [01]"),
+    ("lgpl-2", "lesser|library", "(?:gnu )?(?:lesser|library) general public licen[sc]e(?: version| v)? ?2(?: [01])?", "lgpl 2 [01]"),
     ("lgpl-3", "lesser", "(?:gnu )?lesser general public licen[sc]e(?: version| v)? ?3(?: 0)?", "lgpl 3 0"),
     ("agpl-3", "affero", "(?:gnu )?affero general public licen[sc]e(?: version| v)? ?3(?: 0)?", "agpl 3 0"),
     ("gfdl", "documentation", "(?:gnu )?free documentation licen[sc]e", "gfdl 1 [123]"),
@@ -47,7 +48,7 @@ LICENSES = [
     ("mpl-2", "mozilla", "mozilla public licen[sc]e(?: version| v)? ?2(?: 0)?", "mpl 2 0"),
     ("epl-1", "eclipse", "eclipse public licen[sc]e(?: version| v)? ?1(?: 0)?", "epl 1 0"),
     ("epl-2", "eclipse", "eclipse public licen[sc]e(?: version| v)? ?2(?: 0)?", "epl 2 0"),
-    ("cddl", "cddl", "(?:common development and distribution licen[sc]e|cddl)(?: [0-9](?: [0-9])?)?", "cddl 1 [01]"),
+    ("cddl", "cddl|common development", "(?:common development and distribution licen[sc]e|cddl)(?: [0-9](?: [0-9])?)?", "cddl 1 [01]"),
     ("eupl", "european", "european union public licen[sc]e", "eupl 1 [012]"),
     ("artistic-2", "artistic", "artistic licen[sc]e 2(?: 0)?", "artistic 2 0"),
     ("artistic-1", "artistic", "artistic licen[sc]e 1(?: 0)?", "artistic 1 0"),
@@ -81,22 +82,20 @@ LICENSES = [
     ("proprietary", "rights", "all rights reserved", "licenseref proprietary"),
 ]
 
-# How a license is cited: rank, confidence and pattern around its name.
+# How a license is cited: rank, confidence, keywords and pattern around its name.
 CITATIONS = [
-    (1, 1.00, r"spdx licen[sc]e identifier {spdx}(?: or later| only)?"),
-    (2, 0.95, r"(?:is |are |was )?(?:dual )?licen[sc]ed under (?:the )?(?:terms of )?(?:the )?{name}(?: licen[sc]e)?"),
-    (2, 0.95, r"(?:released|distributed|published|available|redistributed) under (?:the )?(?:terms of )?(?:the )?{name}(?: licen[sc]e)?"),
-    (3, 0.90, r"(?:terms|conditions|provisions) of (?:the )?{name}(?: licen[sc]e)?"),
-    (3, 0.85, r"licen[sc]e {name}"),
-    (4, 0.80, r"under (?:the )?{name} licen[sc]e"),
-    (5, 0.60, r"(?:the )?{name} licen[sc]e"),
+    (1, 1.00, "spdx", r"spdx licen[sc]e identifier {spdx}(?: or later| only)?"),
+    (2, 0.95, "licen", r"(?:is |are |was )?(?:dual )?licen[sc]ed under (?:the )?(?:terms of )?(?:the )?{name}(?: licen[sc]e)?"),
+    (2, 0.95, "released under|distributed under|published under|available under|redistributed under",
+     r"(?:released|distributed|published|available|redistributed) under (?:the )?(?:terms of )?(?:the )?{name}(?: licen[sc]e)?"),
+    (3, 0.90, "terms of|conditions of|provisions of", r"(?:terms|conditions|provisions) of (?:the )?{name}(?: licen[sc]e)?"),
+    (3, 0.85, "licen", r"licen[sc]e {name}"),
+    (4, 0.80, "licen", r"under (?:the )?{name} licen[sc]e"),
+    (5, 0.60, "licen", r"(?:the )?{name} licen[sc]e"),
 ]
 # Names that are plain on their own, without a word such as "license" beside them.
 PLAIN = re.compile("licen|cc0|^cc |wtfpl|unlicense|gpl|commons|rights reserved")
 BASE_CONFIDENCE = 0.7
-# A text without any of these mentions no license.
-MENTIONS = (b"licen", b"cc by", b"cc0", b"gpl", b"creative commons", b"public domain", b"rights reserved", b"wtfpl",
-            b"released under", b"distributed under", b"published under", b"available under")
 
 _WORD = re.compile(rb"[^\x00-\x2f\x3a-\x60\x7b-\x7f]")
 _TO_WORDS = bytes((c + 32 if 65 <= c <= 90 else c) if _WORD.match(bytes([c + 32 if 65 <= c <= 90 else c])) else 32
@@ -107,7 +106,7 @@ class Rule(NamedTuple):
     rank: int
     confidence: float
     label: str
-    keyword: bytes
+    keywords: tuple[tuple[bytes, ...], ...]
     pattern: re.Pattern
 
 
@@ -115,14 +114,16 @@ class Rule(NamedTuple):
 def rules() -> list[Rule]:
     """Every license in every phrasing, best rank first."""
     out = []
-    for label, keyword, name, spdx in LICENSES:
-        forms = [(r, c, p.format(name=f"(?:{name})", spdx=f"(?:{spdx})")) for r, c, p in CITATIONS]
+    for label, named, name, spdx in LICENSES:
+        # An SPDX tag may name the license by other words than its keywords.
+        forms = [(r, c, (cited,) if r == 1 else (named, cited), p.format(name=f"(?:{name})", spdx=f"(?:{spdx})"))
+                 for r, c, cited, p in CITATIONS]
         if PLAIN.search(name):
-            forms.append((6, 0.50, name))
-        for rank, confidence, pattern in forms:
-            # An SPDX tag may name the license by other words than its keyword.
-            key = b"spdx" if rank == 1 else keyword.encode()
-            out.append(Rule(rank, confidence, label, key, re.compile(rf"(?<![^ ])(?:{pattern})(?![^ ])".encode())))
+            forms.append((6, 0.50, (named,), name))
+        for rank, confidence, keywords, pattern in forms:
+            # Keywords start a word.
+            sets = tuple(tuple(b" " + k.encode() for k in words.split("|")) for words in keywords)
+            out.append(Rule(rank, confidence, label, sets, re.compile(rf"(?<![^ ])(?:{pattern})(?![^ ])".encode())))
     return sorted(out, key=lambda r: r.rank)
 
 
@@ -136,14 +137,14 @@ class Detection(NamedTuple):
 def detect(words: bytes) -> list[Detection]:
     """Detections in a text of single-spaced lower-case words, without those
     that lie inside one of a better rank or a longer one of the same rank."""
-    if not any(m in words for m in MENTIONS):
-        return []
-    present: dict[bytes, bool] = {}
+    padded = b" " + words
+    present: dict[tuple[bytes, ...], bool] = {}
     found = []
     for rule in rules():
-        if rule.keyword not in present:
-            present[rule.keyword] = rule.keyword in words
-        if present[rule.keyword]:
+        for keywords in rule.keywords:
+            if keywords not in present:
+                present[keywords] = any(k in padded for k in keywords)
+        if all(present[keywords] for keywords in rule.keywords):
             found += [(rule.rank, m.start() - m.end(), m.start(), m.end(), rule) for m in rule.pattern.finditer(words)]
     kept: list[Detection] = []
     for _, _, start, end, rule in sorted(found, key=lambda f: f[:4]):
