@@ -6,14 +6,19 @@ a folder) and returns its operator's result.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forewind.llm import contamination, licenses, mixing, pii, quality, repeats, secrets, similarity, url_rules, warc
+from forewind.llm import (clusters, contamination, licenses, mixing, pii, quality, repeats, secrets, similarity, spelling,
+                          tokens, url_rules, warc)
 from forewind.llm.store import new_folder
 
 # Session setting with the key of pseudonyms; sessions that must link values share it.
 KEY_SETTING = "spark.forewind.pseudonymKey"
+# Rank file of the vocabulary, in the folder that TOKENIZER_DIR names.
+VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -77,3 +82,25 @@ def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = table(spark, data_dir, "labels").select(
         F.col("doc_id").alias("page_id"), ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
     return url_rules.judge_urls(table(spark, data_dir, "pages"), labels)
+
+
+def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How many tokens each document has, with checksums of its ids and of the
+    text decoded from them, to compare token files with their source."""
+    ranks = tokens.read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY))
+    encoded = tokens.encode_texts(table(spark, data_dir, "documents"), ranks)
+    return tokens.decode_tokens(encoded, ranks).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters of the embeddings, with a checksum of each one's centroid."""
+    found = clusters.cluster_vectors(table(spark, data_dir, "embeddings"))
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ","), 256)).drop("centroid")
+
+
+def document_spelling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spelling variants among the documents' words, of which every 31st has
+    lost a letter."""
+    return spelling.spelling_variants(table(spark, data_dir, "documents"), typo_every=31)
