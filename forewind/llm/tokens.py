@@ -16,10 +16,10 @@ import re
 import unicodedata
 from collections.abc import Iterator
 from functools import cache
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark import TaskContext
@@ -33,6 +33,10 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # Texts of about this many characters are split and put together at once.
 BLOCK_CHARS = 1 << 24
 BLOCK_TEXTS = 1 << 17
+# Each block's words are dealt to so many parts.
+PARTS = 256
+EXPLODED = pa.schema([("part", pa.int32()), ("block", pa.int64()), *((name, pa.binary()) for name in (
+    "words", "places", "counts", "texts"))])
 # Words whose ids a task remembers; it starts afresh beyond them.
 KNOWN_WORDS = 1 << 20
 
@@ -62,41 +66,17 @@ def newer_letters() -> re.Pattern:
     return re.compile("[" + "".join(f"\\U{a:08x}-\\U{b:08x}" for a, b in zip(starts, stops)) + "]" if new else "(?!)")
 
 
-def binary_column(data: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """A column of byte strings that lie one after the other in ``data``."""
-    offsets = np.concatenate(([0], ends)).astype(np.int64)
-    return pa.LargeBinaryArray.from_buffers(
-        pa.large_binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))]).cast(pa.binary())
-
-
-def pack(values: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """Runs of small numbers as byte strings of seven bits a byte, the lowest
-    first; the top bit says that the number goes on. ``ends`` closes the runs."""
-    size = 1 + sum((values >= 1 << bits).astype(np.int64) for bits in (7, 14, 21, 28))
-    stop = np.cumsum(size)
-    data = np.empty(stop[-1] if len(stop) else 0, np.uint8)
-    for k in range(5):
-        more = np.flatnonzero(size > k)
-        data[stop[more] - size[more] + k] = values[more] >> (7 * k) & 127 | (size[more] > k + 1) << 7
-    return binary_column(data, np.concatenate(([0], stop))[ends])
-
-
-def unpack(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of all runs, and how many each run has."""
-    runs = column.combine_chunks().cast(pa.large_binary())
-    runs = runs.combine_chunks() if isinstance(runs, pa.ChunkedArray) else runs
-    _, offsets, data = runs.buffers()
-    at = np.frombuffer(offsets, np.int64)[runs.offset:runs.offset + len(runs) + 1]
-    if at[-1] == at[0]:
-        return np.zeros(0, np.int64), np.zeros(len(runs), np.int64)
-    data = np.frombuffer(data, np.uint8)[at[0]:at[-1]]
-    last = np.flatnonzero(data < 128)
-    first = np.concatenate(([0], last[:-1] + 1))
-    values = (data[first] & 127).astype(np.int64)
-    for k in range(1, 5):
-        more = np.flatnonzero(last - first >= k)
-        values[more] |= (data[first[more] + k] & 127).astype(np.int64) << (7 * k)
-    return values, np.diff(np.searchsorted(last, at - at[0]))
+def packed(**columns) -> bytes:
+    """Columns of equal length as one compressed byte string."""
+    batch = pa.RecordBatch.from_pydict(columns)
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def unpacked(data: bytes) -> pa.RecordBatch:
+    return pa.ipc.open_stream(data).read_next_batch()
 
 
 def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list]]:
@@ -115,78 +95,93 @@ def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list]
         yield ids, texts
 
 
-def explode_words(schema: pa.Schema):
-    """Rows of a block's different words with their places; the last one also
-    tells which texts the block has and how many words each holds. A text with
-    letters that the libraries may class differently counts as one word, which the
-    encoder splits by itself."""
-    newer = newer_letters()
-
-    def run(batches):
-        split = regex.compile(SPLIT).findall
-        task = TaskContext.get().partitionId() << 32
-        for number, (ids, texts) in enumerate(text_blocks(batches)):
-            words = Numbers()
-            found = []
-            for text in texts:
-                parts = [text] if not text.isascii() and newer.search(text) else split(text)
-                found.append(np.fromiter(map(words.__getitem__, parts), np.int32, len(parts)))
-            word = np.concatenate(found)
-            places = np.argsort(word, kind="stable")
-            ends = np.cumsum(np.bincount(word, minlength=len(words))) if len(words) else np.zeros(1, np.int64)
-            first = np.concatenate(([0], ends[:-1]))[:len(words)]
-            steps = np.diff(places, prepend=0)
-            steps[first] = places[first]
-            rows = max(1, len(words))
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.full(rows, task + number)), pa.array(list(words) or [""], pa.string()), pack(steps, ends),
-                pa.array([None] * (rows - 1) + [ids], schema.field("doc_ids").type),
-                pa.array([None] * (rows - 1) + [[len(f) for f in found]], schema.field("n_words").type)], schema=schema)
-    return run
-
-
-def encode_words(ranks: dict[bytes, int], schema: pa.Schema):
+def explode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block's different words with the places where they stand, dealt by a
+    checksum of the word: equal words of all blocks get the same ``part``. One row
+    per block also tells its texts and how many words each holds.
+
+    A text with letters that the libraries may class differently counts as one
+    word, which the encoder splits by itself."""
+    split, newer = regex.compile(SPLIT).findall, newer_letters()
+    task = TaskContext.get().partitionId() << 32
+    for number, (ids, texts) in enumerate(text_blocks(batches)):
+        words = Numbers()
+        found = []
+        for text in texts:
+            pieces = [text] if not text.isascii() and newer.search(text) else split(text)
+            found.append(np.fromiter(map(words.__getitem__, pieces), np.int32, len(pieces)))
+        # Words in the order of their parts, and the places of each in a row.
+        part = np.fromiter((crc32(w.encode()) % PARTS for w in words), np.int64, len(words))
+        order = np.argsort(part, kind="stable")
+        rank = np.empty(len(words), np.int32)
+        rank[order] = np.arange(len(words), dtype=np.int32)
+        word = rank[np.concatenate(found)] if len(words) else np.zeros(0, np.int32)
+        places = np.argsort(word, kind="stable")
+        counts = np.bincount(word, minlength=len(words))
+        begin = np.concatenate(([0], np.cumsum(counts)))
+        steps = np.diff(places, prepend=0)
+        steps[begin[:-1]] = places[begin[:-1]]
+        spelled = pa.array(list(words), pa.string()).take(pa.array(order))
+        edges = np.searchsorted(part[order], np.arange(PARTS + 1))
+        rows = []
+        for k in np.flatnonzero(np.diff(edges)):
+            a, b = edges[k], edges[k + 1]
+            rows.append({"part": int(k), "block": task + number, "words": packed(word=spelled[a:b]), "texts": None,
+                         "places": packed(step=steps[begin[a]:begin[b]].astype(np.int32)),
+                         "counts": packed(n=counts[a:b].astype(np.int32))})
+        rows = rows or [{"part": number % PARTS, "block": task + number, "words": None, "places": None, "counts": None}]
+        rows[0]["texts"] = packed(key=ids, n=[len(f) for f in found])
+        yield pa.RecordBatch.from_pylist(rows, EXPLODED)
+
+
+def encode_words(ranks: dict[bytes, int]):
     """Replace words by their token ids, encoding each different one once."""
     def run(batches):
         encoder = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         known = {}
         for batch in batches:
-            if len(known) > KNOWN_WORDS:
-                known = {}
-            found = []
-            for word in batch.column("word").to_pylist():
-                ids = known.get(word)
-                if ids is None:
-                    ids = known[word] = encoder.encode_ordinary(word)
-                found.append(ids)
-            ends = np.cumsum([len(ids) for ids in found])
-            values = np.fromiter((i for ids in found for i in ids), np.int64, ends[-1] if len(ends) else 0)
-            columns = [pack(values, ends) if name == "ids" else batch.column(name) for name in schema.names]
-            yield pa.RecordBatch.from_arrays(columns, schema=schema)
+            coded = []
+            for words in batch.column("words").to_pylist():
+                if len(known) > KNOWN_WORDS:
+                    known = {}
+                found = []
+                for word in unpacked(words)["word"].to_pylist() if words else ():
+                    ids = known.get(word)
+                    if ids is None:
+                        ids = known[word] = encoder.encode_ordinary(word)
+                    found.append(ids)
+                coded.append(packed(ids=pa.array(found, pa.list_(pa.int32()))))
+            yield pa.RecordBatch.from_arrays([batch.column("block"), pa.array(coded, pa.binary()), *map(batch.column, (
+                "places", "counts", "texts"))], names=["block", "ids", "places", "counts", "texts"])
     return run
 
 
 def texts_of_block(schema: pa.Schema):
     """Put the ids of a block's words in the order of its texts."""
     def run(block: pa.Table) -> pa.Table:
-        steps, n_places = unpack(block["places"])
-        ids, n_ids = unpack(block["ids"])
-        total = np.cumsum(steps)
-        begin = np.cumsum(n_places) - n_places
-        used = n_places > 0
-        before = np.zeros(len(n_places), np.int64)
-        before[used] = total[begin[used]] - steps[begin[used]]
-        word = np.empty(len(steps), np.int64)
-        word[total - np.repeat(before, n_places)] = np.repeat(np.arange(len(n_places)), n_places)
-        length = n_ids[word]
-        stop = np.cumsum(length)
-        first = (np.cumsum(n_ids) - n_ids)[word] - (stop - length)
-        tokens = ids[np.repeat(first, length) + np.arange(stop[-1] if len(stop) else 0)].astype("<u4")
-        texts = block.filter(pc.is_valid(block["n_words"]))
-        doc_ids = pc.list_flatten(texts["doc_ids"])
-        last = np.cumsum(pc.list_flatten(texts["n_words"]).to_numpy())
-        ends = np.concatenate(([0], stop))[last] * 4
-        return pa.Table.from_arrays([doc_ids, binary_column(tokens.view(np.uint8), ends)], schema=schema)
+        def gathered(name, column):
+            parts = [unpacked(data)[column] for data in block[name].to_pylist() if data]
+            return pa.concat_arrays(parts) if parts else pa.array([], pa.int32())
+
+        texts = next(unpacked(data) for data in block["texts"].to_pylist() if data)
+        tokens = np.zeros(0, "<u4")
+        stop = np.zeros(1, np.int64)
+        counts = gathered("counts", "n").to_numpy()
+        if len(counts):
+            steps = np.cumsum(gathered("places", "step").to_numpy(), dtype=np.int64)
+            ids = gathered("ids", "ids")
+            # Steps start afresh with each word.
+            begin = np.cumsum(counts) - counts
+            before = np.where(begin > 0, steps[begin - 1], 0)
+            word = np.empty(len(steps), np.int32)
+            word[steps - np.repeat(before, counts)] = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+            offsets = ids.offsets.to_numpy()
+            length = np.diff(offsets)[word]
+            stop = np.concatenate(([0], np.cumsum(length, dtype=np.int64)))
+            tokens = ids.values.to_numpy()[np.repeat(offsets[:-1][word] - stop[:-1], length) + np.arange(stop[-1])].astype("<u4")
+        ends = stop[np.concatenate(([0], np.cumsum(texts["n"].to_numpy())))] * 4
+        column = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(tokens)])
+        return pa.Table.from_arrays([texts["key"].cast(schema.field(0).type), column.cast(pa.binary())], schema=schema)
     return run
 
 
@@ -195,19 +190,14 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", k
 
     Null and empty texts have no ids. Keys may be null or repeat. No text is read
     as a special token. Equal words meet in one task; adaptive execution splits
-    the partitions of very frequent words, which are then encoded once in each part.
+    partitions that very frequent words make large, and encodes them once in each.
     """
-    kind = docs.schema[key].dataType.simpleString()
-    found = f"block long, word string, places binary, doc_ids array<{kind}>, n_words array<int>"
-    coded = f"block long, ids binary, places binary, doc_ids array<{kind}>, n_words array<int>"
-    spark = docs.sparkSession
-
-    def arrow(ddl):
-        return to_arrow_schema(spark.createDataFrame([], ddl).schema)
-    words = docs.select(F.col(key), F.col(text).cast("string")).mapInArrow(explode_words(arrow(found)), found)
-    encoded = words.hint("rebalance", "word").mapInArrow(encode_words(ranks, arrow(coded)), coded)
-    result = f"`{key}` {kind}, ids binary"
-    return encoded.groupBy("block").applyInArrow(texts_of_block(arrow(result)), result)
+    words = docs.select(F.col(key), F.col(text).cast("string")).mapInArrow(
+        explode_words, "part int, block long, words binary, places binary, counts binary, texts binary")
+    encoded = words.hint("rebalance", "part").mapInArrow(
+        encode_words(ranks), "block long, ids binary, places binary, counts binary, texts binary")
+    result = T.StructType([T.StructField(key, docs.schema[key].dataType), T.StructField("ids", T.BinaryType())])
+    return encoded.groupBy("block").applyInArrow(texts_of_block(to_arrow_schema(result)), result)
 
 
 def decode_tokens(tokens: DataFrame, ranks: dict[bytes, int], ids: str = "ids") -> DataFrame:
