@@ -31,14 +31,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 # How texts are split into words; the vocabularies are made for this pattern.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Texts of about this many characters are split and put together at once.
-BLOCK_CHARS = 1 << 24
+BLOCK_CHARS = 1 << 23
 BLOCK_TEXTS = 1 << 17
 # Each block's words are dealt to so many parts.
 PARTS = 256
 EXPLODED = pa.schema([("part", pa.int32()), ("block", pa.int64()), *((name, pa.binary()) for name in (
     "words", "places", "counts", "texts"))])
 # Words whose ids a task remembers; it starts afresh beyond them.
-KNOWN_WORDS = 1 << 20
+KNOWN_WORDS = 1 << 18
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -79,6 +79,16 @@ def unpacked(data: bytes) -> pa.RecordBatch:
     return pa.ipc.open_stream(data).read_next_batch()
 
 
+def split_bytes(numbers: np.ndarray) -> dict[str, np.ndarray]:
+    """Small numbers as one column for each of their four bytes: the higher ones
+    are mostly zero and take no room once packed."""
+    return dict(zip("abcd", np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T)))
+
+
+def joined_bytes(parts: list[pa.RecordBatch]) -> np.ndarray:
+    return np.concatenate([np.stack([column.to_numpy() for column in part.columns], axis=1) for part in parts]).view("<u4").ravel()
+
+
 def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list]]:
     """Ids and texts in blocks of bounded size; a longer text is its own block."""
     ids, texts, size = [], [], 0
@@ -127,7 +137,7 @@ def explode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for k in np.flatnonzero(np.diff(edges)):
             a, b = edges[k], edges[k + 1]
             rows.append({"part": int(k), "block": task + number, "words": packed(word=spelled[a:b]), "texts": None,
-                         "places": packed(step=steps[begin[a]:begin[b]].astype(np.int32)),
+                         "places": packed(**split_bytes(steps[begin[a]:begin[b]])),
                          "counts": packed(n=counts[a:b].astype(np.int32))})
         rows = rows or [{"part": number % PARTS, "block": task + number, "words": None, "places": None, "counts": None}]
         rows[0]["texts"] = packed(key=ids, n=[len(f) for f in found])
@@ -168,7 +178,7 @@ def texts_of_block(schema: pa.Schema):
         stop = np.zeros(1, np.int64)
         counts = gathered("counts", "n").to_numpy()
         if len(counts):
-            steps = np.cumsum(gathered("places", "step").to_numpy(), dtype=np.int64)
+            steps = np.cumsum(joined_bytes([unpacked(data) for data in block["places"].to_pylist() if data]), dtype=np.int64)
             ids = gathered("ids", "ids")
             # Steps start afresh with each word.
             begin = np.cumsum(counts) - counts
