@@ -47,6 +47,28 @@ def project_days_lost(projects: DataFrame, calendar: DataFrame) -> DataFrame:
     return consolidate_days_lost(add_project_days_lost(expand_project_months(projects), calendar))
 
 
+def project_downtime(projects: DataFrame) -> DataFrame:
+    """Per location and month, the days other than Sunday on which any project
+    closes it, beside the most that one project takes: what the month loses, and
+    what taking only the largest loss leaves out.
+
+    A project's days of a month are the bits of one number. Overlapping projects
+    are merged by an OR over these, a partial aggregate, however many there are."""
+    month = F.col("month")
+    # Bits are days counted from 0; every seventh one from the first Sunday is a Sunday.
+    sundays = F.call_function("shiftleft", F.lit(sum(1 << 7 * k for k in range(5))).cast("long"), 6 - F.weekday(month))
+    first = F.datediff(F.greatest("shutdown", month), month)
+    after = F.datediff(F.least("reopen", F.last_day(month)), month) + 1
+    one = F.lit(1).cast("long")
+    days = F.call_function("shiftleft", one, after) - F.call_function("shiftleft", one, first)
+    closed = (expand_project_months(projects).select("loc_num", "month", days.bitwiseAND(F.bitwise_not(sundays)).alias("days"))
+              .where("days <> 0"))
+    return (closed.groupBy("loc_num", "month").agg(
+        F.count("*").cast("int").alias("n_projects"), F.bit_count(F.bit_or("days")).cast("int").alias("days_closed"),
+        F.max(F.bit_count("days")).cast("int").alias("largest_loss"))
+        .withColumn("days_understated", F.col("days_closed") - F.col("largest_loss")))
+
+
 def trailing_history(history: DataFrame, locations: DataFrame,
                      cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """Selling days of each location's latest twelve history rows, one value per

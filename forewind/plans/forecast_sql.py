@@ -464,9 +464,51 @@ missing AS (
   FROM expected ANTI JOIN (SELECT loc_num, month FROM c_sales WHERE days IS NOT NULL) USING (loc_num, month))
 SELECT loc_num, min(month) AS gap_start, max(month) AS gap_end, count(*)::INT AS n_months
 FROM missing GROUP BY loc_num, run""")
+STREAM_HISTORY_LOAD_SQL = forecast_sql("""
+SELECT month, count(*) AS n_rows,
+       count(DISTINCT loc_num) FILTER (days IS NOT NULL AND loc_num <> '00000') AS n_locations,
+       coalesce(sum(days) FILTER (loc_num <> '00000'), 0)::BIGINT AS total_days,
+       avg(inflation_factor_ending) FILTER (loc_num <> '00000' AND NOT isnan(inflation_factor_ending)) AS mean_price_level
+FROM c_sales GROUP BY month""")
+QUARANTINE_INPUTS_SQL = " UNION ALL ".join(f"""
+SELECT '{table}' AS table_name, '{column}' AS column_name, {_pad('loc_num')} AS loc_num, {column} AS bad_text, count(*) AS n_rows
+FROM {table} WHERE {column} IS NOT NULL AND {_date(column)} IS NULL {"AND close_date NOT IN ('null', 'NULL', '')"
+                                                                     if column == 'close_date' else ''} GROUP BY ALL"""
+    for table, column in (
+        ("locations", "date_forecast"), ("locations", "open_date"), ("locations", "close_date"), ("sales_monthly", "month"),
+        ("sales_monthly", "open_date"), ("projects", "shutdown"), ("projects", "reopen"), ("cannibalization", "month"),
+        ("reinvestment_factors", "month"), ("sales_restatements", "month")))
+MEASURE_PROJECT_DOWNTIME_SQL = forecast_sql(""", closed AS (
+  SELECT loc_num, shutdown, reopen, unnest(generate_series(shutdown, reopen, INTERVAL 1 DAY))::DATE AS day
+  FROM c_projects WHERE shutdown <= reopen),
+each AS (SELECT loc_num, shutdown, reopen, date_trunc('month', day)::DATE AS month, count(*) AS n
+         FROM closed WHERE dayofweek(day) <> 0 GROUP BY ALL),
+merged AS (SELECT loc_num, date_trunc('month', day)::DATE AS month, count(DISTINCT day) AS n
+           FROM closed WHERE dayofweek(day) <> 0 GROUP BY ALL)
+SELECT loc_num, month, count(*)::INT AS n_projects, m.n::INT AS days_closed, max(e.n)::INT AS largest_loss,
+       (m.n - max(e.n))::INT AS days_understated
+FROM each e JOIN merged m USING (loc_num, month) GROUP BY loc_num, month, m.n""")
+FIT_INFLATION_RATES_SQL = forecast_sql(f""", sample AS (
+  SELECT v.date_forecast, v.location_type_code, v.reported_month, s.loc_num, s.month, ln(s.inflation_factor_ending) AS y,
+         {_mb('v.reported_month', 's.month')} AS t
+  FROM (SELECT DISTINCT loc_num, date_forecast, location_type_code, reported_month FROM lv) v
+  JOIN c_sales s ON s.loc_num = v.loc_num AND s.month <= v.reported_month AND s.month > v.reported_month - INTERVAL 12 MONTH
+  WHERE s.inflation_factor_ending > 0 AND isfinite(s.inflation_factor_ending)),
+centred AS (
+  SELECT *, t - avg(t) OVER w AS dt, y - avg(y) OVER w AS dy FROM sample
+  WINDOW w AS (PARTITION BY date_forecast, location_type_code, loc_num))
+SELECT date_forecast, location_type_code, exp(12 * sum(dt * dy) / sum(dt * dt)) AS fitted_rate,
+       least(greatest(b + (1.025 - b) * ({_mb("DATE '2026-01-01'", 'reported_month')} + 2) / 12.0, b), 1.025)::DOUBLE AS assumed_rate,
+       count(*) AS n_rows, count(DISTINCT loc_num) AS n_locations
+FROM (SELECT *, CASE WHEN reported_month < DATE '2025-04-01' THEN 1.0 ELSE {LIVE_RATE} END AS b FROM centred)
+GROUP BY date_forecast, location_type_code, reported_month, b HAVING sum(dt * dt) > 0.01""")
 
 # Query name -> the statement of its result.
 QUERY_SQL = {
+    "fit_inflation_rates": FIT_INFLATION_RATES_SQL,
+    "measure_project_downtime": MEASURE_PROJECT_DOWNTIME_SQL,
+    "quarantine_inputs": QUARANTINE_INPUTS_SQL,
+    "stream_history_load": STREAM_HISTORY_LOAD_SQL,
     "add_age_bands": ADD_AGE_BANDS_SQL,
     "add_inflation_rates": ADD_INFLATION_RATES_SQL,
     "add_month_distance": ADD_MONTH_DISTANCE_SQL,

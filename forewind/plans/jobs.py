@@ -9,6 +9,7 @@ job wrote: reruns never duplicate rows.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from forewind.operators import checks
 from forewind.operators.calendar import enrich_monthly_sales
 from forewind.operators.horizon import enrich_locations
 from forewind.operators.inflation import inflation_curve
+from forewind.operators.quarantine import rows_with_unreadable_dates, unreadable_dates
 from forewind.operators.dates import month_spine
 from forewind.operators.restatements import upsert_history_restatements
 from forewind.operators.selling_days import expand_project_months
@@ -68,6 +70,18 @@ def conform_inputs_job(spark: SparkSession, data_dir: str, out_dir: str,
     return conform_report(raw, conformed)
 
 
+def quarantine_inputs_job(spark: SparkSession, data_dir: str, out_dir: str, names=CONFORM_TABLES) -> DataFrame:
+    """Write every row with an unreadable date once, as stored, to
+    ``out_dir/<name>``, replacing the last run's, and report the unreadable values.
+    Each table is scanned once; the report reads the few rows set aside."""
+    raw = read_raw_inputs(spark, data_dir, names)
+
+    def set_aside(name: str) -> DataFrame:
+        return unreadable_dates(write_table(rows_with_unreadable_dates(raw[name], name), f"{out_dir}/{name}"), name)
+    with ThreadPoolExecutor(max_workers=len(raw)) as pool:
+        return reduce(DataFrame.unionByName, pool.map(set_aside, raw))
+
+
 def validation_findings(plan: ForecastPlan) -> DataFrame:
     """Every input and intermediate check as (check_name, loc_num, n_rows);
     empty when the inputs pass. Checks on forecast rows share one pass over the

@@ -21,13 +21,16 @@ from forewind.operators import evaluation as evaluation_ops
 from forewind.operators import factors as factor_ops
 from forewind.operators import horizon as horizon_ops
 from forewind.operators import inflation as inflation_ops
+from forewind.operators import price_growth as growth_ops
 from forewind.operators import restatements as restatement_ops
 from forewind.operators import selling_days as selling_ops
 from forewind.plans import jobs
 from forewind.plans.forecast import ForecastInputs, ForecastPlan
 from forewind.sources import conform as conform_ops
 from forewind.sources import readers
+from forewind.streaming import history as history_stream
 from forewind.streaming import restatements as stream_ops
+from forewind.streaming.source import stream_source
 from forewind.workspace import table_dir
 
 LIVE = DEFAULT
@@ -397,9 +400,10 @@ def stream_latest_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The restatements table, a file or a folder of files, read as a stream into
     a table of the latest correction per location-month."""
     out = table_dir(spark, "latest_restatements", data_dir)
-    source = stream_ops.stream_source(spark, f"{data_dir}/sales_restatements.parquet")
+    source = stream_source(spark, f"{data_dir}/sales_restatements.parquet")
     return stream_ops.stream_latest_restatements(
-        spark, source.folder, f"{out}/table", f"{out}/progress-{source.version}", file_glob=source.file_glob)
+        spark, source.folder, f"{out}/table-{source.version}", f"{out}/progress-{source.version}",
+        file_glob=source.file_glob)
 
 
 def latest_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -425,3 +429,31 @@ def forecast_vintage_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of months in which a trading location reported no selling days."""
     return evaluation_ops.history_gaps(_locations(spark, data_dir), _history(spark, data_dir), LIVE)
+
+
+def stream_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly history, a file or a folder of files, read as a stream: loads new
+    rows once, sets unreadable ones aside and returns the network's monthly figures."""
+    out = table_dir(spark, "history_load", data_dir)
+    source = stream_source(spark, f"{data_dir}/sales_monthly.parquet")
+    return history_stream.stream_history_load(spark, source.folder, f"{out}/{source.version}", file_glob=source.file_glob)
+
+
+def quarantine_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes rows with unreadable dates to a quarantine and reports them."""
+    return jobs.quarantine_inputs_job(spark, data_dir, table_dir(spark, "quarantine", data_dir))
+
+
+def measure_project_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Selling days that overlapping projects really take from each month."""
+    return selling_ops.project_downtime(_projects(spark, data_dir))
+
+
+def fit_inflation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price growth of each vintage's last twelve reported months beside the assumed rate."""
+    return growth_ops.fitted_inflation_rates(_locations(spark, data_dir), _history(spark, data_dir), LIVE)
+
+
+def segment_price_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods of steady price growth per location."""
+    return growth_ops.price_growth_segments(_history(spark, data_dir), LIVE)

@@ -10,7 +10,6 @@ touches no other, so no correction is lost or applied twice.
 from __future__ import annotations
 
 import hashlib
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 from forewind.functions.dates import pad_key, parse_date_text
 from forewind.operators.restatements import latest_restatements
 from forewind.schemas import CONFORMED, RAW
+from forewind.streaming.source import read_table
 from forewind.workspace import shared_dir
 
 RESULT_COLUMNS = ["loc_num", "month", "days", "inflation_factor_ending", "restated_at"]
@@ -30,34 +30,6 @@ def conform_restatement_stream(stream: DataFrame, key_width: int = 5) -> DataFra
             .select(*RESULT_COLUMNS))
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
-class StreamSource(NamedTuple):
-    """A table to read as a stream: the folder to watch, the files in it that
-    count, and a tag that changes when a single file is rewritten in place,
-    which the stream's own progress would not notice."""
-
-    folder: str
-    file_glob: str
-    version: str
-
-
-def stream_source(spark: SparkSession, table: str) -> StreamSource:
-    """The source of a table that is one file or a folder of files; fails if it
-    does not exist."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(table)
-    status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
-    if status.isDirectory():
-        return StreamSource(table, "*", "folder")
-    folder, _, name = table.rpartition("/")
-    return StreamSource(folder, name, str(status.getModificationTime()))
-
-
 def write_batch(batch: DataFrame, batch_id: int, result_dir: str, checkpoint_dir: str) -> None:
     """Write one micro-batch's winners to its own folder of the result table."""
     run = hashlib.sha1(checkpoint_dir.encode()).hexdigest()[:8]
@@ -84,7 +56,4 @@ def stream_latest_restatements(spark: SparkSession, source_dir: str, result_dir:
 
 
 def read_latest_restatements(spark: SparkSession, result_dir: str) -> DataFrame:
-    if not _table_exists(spark, result_dir):
-        return spark.createDataFrame([], CONFORMED["sales_restatements"]).select(*RESULT_COLUMNS)
-    batches = spark.read.schema(CONFORMED["sales_restatements"]).parquet(result_dir)
-    return latest_restatements(batches).select(*RESULT_COLUMNS)
+    return latest_restatements(read_table(spark, result_dir, CONFORMED["sales_restatements"])).select(*RESULT_COLUMNS)
