@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forewind.config import DEFAULT, ForecastConfig
-from forewind.functions.dates import calendar_key, is_reported
+from forewind.functions.dates import WEEKDAY_NAMES, calendar_key, is_reported
 from forewind.operators.dates import (add_month_info, add_year_info, leap_donor, leap_relabelled,
                                       relabel_leap_donors)
 
@@ -76,15 +76,33 @@ def patch_leap_calendar(calendar: DataFrame) -> DataFrame:
     return best.select(*KEY, "v.year_ref", "v.days_max")
 
 
+def patch_every_leap_year(calendar: DataFrame) -> DataFrame:
+    """Add rows for leap years starting on any weekday, where the calendar lacks
+    them: January and February from the common year that starts on that weekday,
+    later months from the one that starts a weekday later. February gains a day
+    unless its 29th, three weekdays after the first of January, is a Sunday."""
+    jan1, month = F.col("jan1_day"), F.col("month_num")
+    day_before = F.create_map(*[F.lit(d) for k, name in enumerate(WEEKDAY_NAMES) for d in (name, WEEKDAY_NAMES[k - 1])])
+    sunday_29th = WEEKDAY_NAMES[-3]
+    original = F.struct(*CALENDAR_COLUMNS, F.lit(0).alias("copy"))
+    copy = F.struct(
+        F.when(month <= 2, jan1).otherwise(day_before[jan1]).alias("jan1_day"), "month_num", F.lit(True).alias("leap_year"),
+        "year_ref", F.when((month == 2) & (jan1 != sunday_29th), F.col("days_max") + 1).otherwise(F.col("days_max")).alias("days_max"),
+        F.lit(1).alias("copy"))
+    both = calendar.select(F.inline(F.array_compact(F.array(original, F.when(~F.col("leap_year"), copy)))))
+    best = both.groupBy(*KEY).agg(F.min_by(F.struct("year_ref", "days_max"), "copy").alias("v"))
+    return best.select(*KEY, "v.year_ref", "v.days_max")
+
+
 def day_histogram(history: DataFrame) -> DataFrame:
     """Rows per (month, days): a few dozen per month whatever the number of
     locations, built by a partial aggregate before any shuffle."""
     return history.groupBy("month", "days").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
-def build_day_calendar(history: DataFrame, cfg: ForecastConfig = DEFAULT) -> DataFrame:
+def build_day_calendar(history: DataFrame, cfg: ForecastConfig = DEFAULT, patch=patch_leap_calendar) -> DataFrame:
     """Typical selling days per layout from the latest reported month with that
-    layout, patched for Wednesday leap years. At most 168 rows.
+    layout, patched for leap years that history lacks. At most 168 rows.
 
     History is reduced to a day-count histogram per month first; the latest
     month per layout and the exact median (``percentile`` weighted by row
@@ -95,7 +113,7 @@ def build_day_calendar(history: DataFrame, cfg: ForecastConfig = DEFAULT) -> Dat
     medians = (rows.groupBy(*KEY, "year_ref")
                .agg(F.percentile("days", 0.5, F.col("n_rows")).cast("int").alias("days_max"))
                .select(*CALENDAR_COLUMNS))
-    return patch_leap_calendar(medians)
+    return patch(medians)
 
 
 def join_day_calendar(df: DataFrame, calendar: DataFrame, month_col: str = "month") -> DataFrame:

@@ -310,13 +310,16 @@ class ForecastPlan:
                 | (F.col("_null_days") == 1))
         return lv.filter(cond).drop("_max_lag", "_null_days")
 
-    def rows(self, suspect_only: bool = False) -> DataFrame:
+    def rows(self, suspect_only: bool = False, within: DataFrame | None = None) -> DataFrame:
         """Forecast rows with their intermediate columns; with ``suspect_only``,
-        only the rows of location-vintages that could fail a check."""
+        only the rows of location-vintages that could fail a check; with ``within``,
+        only those of the location-vintages (loc_num, date_forecast) that it lists."""
         cfg, b = self.cfg, self.bounds
         lv = self.lv_with_facts()
         if suspect_only:
             lv = self.suspect(lv)
+        if within is not None:
+            lv = lv.join(within, ["loc_num", "date_forecast"], "left_semi")
         lv = lv.withColumns({
             "gocf_frozen": F.when(F.col("gocf_freeze_month") >= F.col("first_month"), F.coalesce(
                 F.col("gocf_by_month")[F.col("gocf_freeze_month")], F.lit(0.0))),

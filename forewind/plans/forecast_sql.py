@@ -71,10 +71,25 @@ c_reinv AS (
 c_prices AS (SELECT DISTINCT price_group, inc FROM price_changes)"""
 
 
-def calendar_ctes(history: str = "c_sales") -> str:
+# The common year whose rows stand in for a leap year starting on Wednesday.
+WEDNESDAY_LEAP = """
+  SELECT 'Wednesday' AS jan1_day, month_num, true AS leap_year, year_ref,
+         CASE WHEN month_num = 2 THEN days_max + 1 ELSE days_max END AS days_max
+  FROM cal0 WHERE NOT leap_year AND ((month_num <= 2 AND jan1_day = 'Wednesday')
+                                     OR (month_num > 2 AND jan1_day = 'Thursday'))"""
+# The same for leap years starting on any weekday; 2000 to 2027 hold one of each.
+EVERY_LEAP = """
+  SELECT dayname(y) AS jan1_day, month_num, true AS leap_year, year_ref,
+         days_max + CASE WHEN month_num = 2 AND dayofweek(y + INTERVAL 59 DAY) <> 0 THEN 1 ELSE 0 END AS days_max
+  FROM cal0 JOIN (SELECT make_date(unnest(range(2000, 2028, 4)), 1, 1) AS y)
+    ON jan1_day = dayname(CASE WHEN month_num <= 2 THEN y ELSE y + INTERVAL 1 DAY END)
+  WHERE NOT leap_year"""
+
+
+def calendar_ctes(history: str = "c_sales", today: str = "2027-01-18", leap_copies: str = WEDNESDAY_LEAP) -> str:
     return f"""
 reported AS (SELECT * FROM {history}
-             WHERE month + INTERVAL 1 MONTH + INTERVAL 15 DAY <= DATE '2027-01-18'),
+             WHERE month + INTERVAL 1 MONTH + INTERVAL 15 DAY <= DATE '{today}'),
 keyed AS (SELECT *, dayname(make_date(year(month), 1, 1)) AS jan1_day, month(month) AS month_num,
                  {_leap('year(month)')} AS leap_year FROM reported),
 refs AS (SELECT jan1_day, month_num, leap_year, max(month) AS year_ref FROM keyed GROUP BY ALL),
@@ -82,18 +97,14 @@ analog_rows AS (SELECT k.loc_num, r.year_ref, r.jan1_day, r.month_num, r.leap_ye
                 FROM refs r JOIN keyed k ON k.month = r.year_ref),
 cal0 AS (SELECT jan1_day, month_num, leap_year, year_ref, trunc(median(days))::INT AS days_max
          FROM analog_rows GROUP BY ALL),
-leap_copies AS (
-  SELECT 'Wednesday' AS jan1_day, month_num, true AS leap_year, year_ref,
-         CASE WHEN month_num = 2 THEN days_max + 1 ELSE days_max END AS days_max
-  FROM cal0 WHERE NOT leap_year AND ((month_num <= 2 AND jan1_day = 'Wednesday')
-                                     OR (month_num > 2 AND jan1_day = 'Thursday'))),
+leap_copies AS ({leap_copies}),
 cal AS (SELECT * FROM cal0 UNION ALL
         SELECT * FROM leap_copies d WHERE NOT EXISTS (
           SELECT 1 FROM cal0 c WHERE c.jan1_day = d.jan1_day AND c.month_num = d.month_num
                                  AND c.leap_year = d.leap_year))"""
 
 
-def selling_day_ctes(history: str = "c_sales") -> str:
+def selling_day_ctes(history: str = "c_sales", locations: str = "c_locations") -> str:
     return f"""
 lv AS (
   SELECT *,
@@ -105,7 +116,7 @@ lv AS (
     CASE WHEN open_date IS NOT NULL THEN
       {_non_sundays("date_trunc('month', open_date)", 'open_date')} END AS days_before_open,
     {_non_sundays('close_date', 'last_day(close_date)')} AS days_after_close
-  FROM c_locations),
+  FROM {locations}),
 horizon AS (
   SELECT *, (date_trunc('month', date_forecast) + to_months(k::INT))::DATE AS month
   FROM (SELECT *, unnest(range(month_start, months_predict)) AS k FROM lv)),
@@ -116,7 +127,7 @@ hist_ranked AS (
          row_number() OVER (PARTITION BY loc_num ORDER BY month DESC, days DESC NULLS LAST,
                             inflation_factor_ending DESC NULLS LAST) AS rn,
          count(*) OVER (PARTITION BY loc_num) AS n
-  FROM {history} WHERE loc_num IN (SELECT loc_num FROM c_locations)),
+  FROM {history} WHERE loc_num IN (SELECT loc_num FROM {locations})),
 trailing_days AS (
   SELECT loc_num, month_num, days FROM (
     SELECT loc_num, month(month) AS month_num, days,
@@ -240,12 +251,12 @@ INFLATION_CURVE_SQL = forecast_sql("SELECT * FROM curve")
 PRICE_SHIFT_SQL = forecast_sql("SELECT * FROM shifts")
 
 
-def _restatement_ctes() -> str:
+def _restatement_ctes(until: str = "9999-12-31") -> str:
     return f"""
 c_restated AS (
   SELECT DISTINCT * FROM (
     SELECT {_pad('loc_num')} AS loc_num, {_date('month')} AS month, days, inflation_factor_ending,
-           restated_at FROM sales_restatements) WHERE month IS NOT NULL),
+           restated_at FROM sales_restatements) WHERE month IS NOT NULL AND restated_at::DATE <= DATE '{until}'),
 restated_winner AS (
   SELECT loc_num, month, days, inflation_factor_ending, restated_at FROM (
     SELECT *, row_number() OVER (PARTITION BY loc_num, month
@@ -503,8 +514,44 @@ SELECT date_forecast, location_type_code, exp(12 * sum(dt * dy) / sum(dt * dt))
 FROM (SELECT *, CASE WHEN reported_month < DATE '2025-04-01' THEN 1.0 ELSE {LIVE_RATE} END AS b FROM centred)
 GROUP BY date_forecast, location_type_code, reported_month, b HAVING sum(dt * dt) > 0.01""")
 
+
+def backtest_as_known_sql(vintage: str) -> str:
+    """The backtest of one vintage from the history known on its date."""
+    known = f"""{_restatement_ctes(vintage)},
+known AS (SELECT * FROM merged_history WHERE month + INTERVAL 1 MONTH + INTERVAL 15 DAY <= DATE '{vintage}'),
+of_vintage AS (SELECT * FROM c_locations WHERE date_forecast = DATE '{vintage}')"""
+    ctes = ",".join([conformed_ctes(), known, calendar_ctes("known", vintage, EVERY_LEAP),
+                     selling_day_ctes("known", "of_vintage"), inflation_ctes(BACKTEST_RATE, "known"), factor_ctes(True)])
+    return f"WITH {ctes} SELECT * FROM forecast"
+
+
+UPDATE_FORECAST_INCREMENTALLY_SQL = f"""
+SELECT loc_num, date_forecast, month, a.days AS days_before, b.days AS days_after,
+       a.inflation_factor AS inflation_before, b.inflation_factor AS inflation_after
+FROM ({FORECAST_LIVE_SQL}) a FULL JOIN ({REFRESHED_FORECAST_SQL}) b USING (loc_num, date_forecast, month)
+WHERE a.days IS DISTINCT FROM b.days OR a.inflation_factor IS NULL OR b.inflation_factor IS NULL
+   OR abs(a.inflation_factor - b.inflation_factor) > 1e-9 * greatest(a.inflation_factor, b.inflation_factor)"""
+CAP_YOUNG_LOCATIONS_SQL = forecast_sql(""", ocl AS (
+  SELECT loc_num, month, max(days) AS days, row_number() OVER (PARTITION BY loc_num ORDER BY month) AS nth,
+         row_number() OVER (PARTITION BY loc_num ORDER BY month DESC) AS nth_last, count(*) OVER (PARTITION BY loc_num) AS n
+  FROM reported WHERE loc_num IN (SELECT loc_num FROM c_locations WHERE location_type_code = 'OCL') GROUP BY loc_num, month),
+compared AS (SELECT *, count(*) OVER (PARTITION BY loc_num) AS wanted FROM ocl WHERE n < 12 AND nth > 1 AND days IS NOT NULL),
+pairs AS (
+  SELECT y.loc_num, o.loc_num AS peer, sum(abs(y.days - o.days)) AS distance
+  FROM compared y JOIN ocl o ON o.month = y.month AND o.n >= 12 AND o.days IS NOT NULL
+  GROUP BY y.loc_num, o.loc_num, y.wanted HAVING count(*) = y.wanted),
+peers AS (SELECT *, count(*) OVER (PARTITION BY loc_num) AS n_peers, max(distance) OVER (PARTITION BY loc_num) AS max_distance
+          FROM (SELECT *, rank() OVER (PARTITION BY loc_num ORDER BY distance) AS r FROM pairs) WHERE r <= 10),
+latest AS (SELECT loc_num, month(month) AS month_num, max_by(coalesce(days, -1), month) AS days
+           FROM ocl WHERE n >= 12 AND nth_last <= 12 GROUP BY ALL)
+SELECT p.loc_num, l.month_num::INT AS month_num, trunc(median(l.days))::INT AS days_cap, p.n_peers::INT AS n_peers,
+       p.max_distance::INT AS max_distance
+FROM peers p JOIN latest l ON l.loc_num = p.peer AND l.days >= 0 GROUP BY ALL""")
+
 # Query name -> the statement of its result.
 QUERY_SQL = {
+    "cap_young_locations": CAP_YOUNG_LOCATIONS_SQL,
+    "update_forecast_incrementally": UPDATE_FORECAST_INCREMENTALLY_SQL,
     "fit_inflation_rates": FIT_INFLATION_RATES_SQL,
     "measure_project_downtime": MEASURE_PROJECT_DOWNTIME_SQL,
     "quarantine_inputs": QUARANTINE_INPUTS_SQL,

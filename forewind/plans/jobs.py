@@ -8,6 +8,7 @@ job wrote: reruns never duplicate rows.
 
 from __future__ import annotations
 
+import dataclasses
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -16,23 +17,27 @@ from pyspark.sql import functions as F
 
 from forewind.config import DEFAULT, ForecastConfig
 from forewind.operators import checks
-from forewind.operators.calendar import enrich_monthly_sales
+from forewind.operators.calendar import build_day_calendar, enrich_monthly_sales, patch_every_leap_year
 from forewind.operators.horizon import enrich_locations
 from forewind.operators.inflation import inflation_curve
 from forewind.operators.quarantine import rows_with_unreadable_dates, unreadable_dates
 from forewind.operators.dates import month_spine
-from forewind.operators.restatements import upsert_history_restatements
+from forewind.operators.restatements import history_as_known, upsert_history_restatements
 from forewind.operators.selling_days import expand_project_months
+from forewind.plans.changes import forecast_changes
 from forewind.plans.forecast import (INPUT_TABLES, ForecastInputs, ForecastPlan,
                                      broadcast_if_bounded)
 from forewind.schemas import FORECAST_COLUMNS, FORECAST_OUTPUT
 from forewind.sources.conform import conform_report, conform_table
 from forewind.sources.readers import read_raw_inputs
-from forewind.workspace import size_shuffles
+from forewind.workspace import materialize, size_shuffles, staged
 
 CONFORM_TABLES = ("locations", "sales_monthly", "projects", "cannibalization",
                   "reinvestment_factors", "sales_restatements")
 
+# Vintages that a backtest from known history builds at the same time.
+VINTAGES_AT_ONCE = 4
+
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace the table at ``path`` and return it as written. With
@@ -103,36 +108,53 @@ def forecast_vintages(plan: ForecastPlan) -> DataFrame:
     return plan.inputs.locations.select("date_forecast").distinct()
 
 
-def run_forecast(spark: SparkSession, inputs: ForecastInputs, out_dir: str,
-                 cfg: ForecastConfig = DEFAULT) -> DataFrame:
-    """Validate, then write the forecast-driver table partitioned by vintage.
-    Fails with ``ValidationError`` before writing anything if a check finds a
-    row. Returns this run's vintages as written."""
-    plan = ForecastPlan(inputs, cfg)
-    checks.raise_on_findings(validation_findings(plan))
+def write_forecast(plan: ForecastPlan, out_dir: str, vintages: list | None = None) -> None:
+    """Write the plan's forecast partitioned by vintage, replacing these vintages;
+    with ``vintages``, only the listed ones."""
     written_rows = Observation()
-    scope = [r.date_forecast for r in forecast_vintages(plan).collect()]
-    counts = [F.count_if(F.col("date_forecast") == F.lit(v)).alias(str(v)) for v in scope]
     rows = plan.forecast()
-    write_table(rows.observe(written_rows, *counts) if scope else rows, out_dir, partition_by="date_forecast")
-    for vintage in scope:
+    if vintages is None:
+        vintages = [r.date_forecast for r in forecast_vintages(plan).collect()]
+    else:
+        rows = rows.where(F.col("date_forecast").isin(vintages))
+    counts = [F.count_if(F.col("date_forecast") == F.lit(v)).alias(str(v)) for v in vintages]
+    write_table(rows.observe(written_rows, *counts) if vintages else rows, out_dir, partition_by="date_forecast")
+    for vintage in vintages:
         # Overwriting replaces only partitions that have rows; a vintage that lost its last one is emptied.
         if not written_rows.get[str(vintage)]:
-            (spark.createDataFrame([], FORECAST_OUTPUT).drop("date_forecast").write.mode("overwrite")
+            (rows.sparkSession.createDataFrame([], FORECAST_OUTPUT).drop("date_forecast").write.mode("overwrite")
              .parquet(f"{out_dir}/date_forecast={vintage}"))
+
+
+def read_forecast(spark: SparkSession, out_dir: str, vintages: DataFrame) -> DataFrame:
+    """The written forecast of the vintages listed in ``vintages``."""
     written = spark.read.schema(FORECAST_OUTPUT).parquet(out_dir).select(*FORECAST_COLUMNS)
-    vintages = broadcast_if_bounded(forecast_vintages(plan), plan.bounds.vintages)
     return written.join(vintages, "date_forecast", "left_semi").select(*FORECAST_COLUMNS)
 
 
+def publish(plan: ForecastPlan, out_dir: str) -> DataFrame:
+    """Validate, then write the forecast-driver table partitioned by vintage.
+    Fails with ``ValidationError`` before writing anything if a check finds a
+    row. Returns this run's vintages as written."""
+    checks.raise_on_findings(validation_findings(plan))
+    write_forecast(plan, out_dir)
+    return read_forecast(plan.inputs.locations.sparkSession, out_dir,
+                         broadcast_if_bounded(forecast_vintages(plan), plan.bounds.vintages))
+
+
+def run_forecast(spark: SparkSession, inputs: ForecastInputs, out_dir: str,
+                 cfg: ForecastConfig = DEFAULT) -> DataFrame:
+    return publish(ForecastPlan(inputs, cfg), out_dir)
+
+
 def forecast_job(spark: SparkSession, data_dir: str, work_dir: str, out_dir: str,
                  cfg: ForecastConfig = DEFAULT) -> DataFrame:
     """Read the six inputs under declared schemas, stage the conformed tables
     in ``work_dir``, check, and write the forecast to ``out_dir``."""
     _size_for(spark, data_dir, INPUT_TABLES)
     raw = read_raw_inputs(spark, data_dir, INPUT_TABLES)
-    staged = stage_conformed(spark, raw, f"{work_dir}/conformed", cfg)
-    return run_forecast(spark, ForecastInputs(**staged), out_dir, cfg)
+    tables = stage_conformed(spark, raw, f"{work_dir}/conformed", cfg)
+    return run_forecast(spark, ForecastInputs(**tables), out_dir, cfg)
 
 
 def upsert_history_job(spark: SparkSession, data_dir: str, out_dir: str,
@@ -153,9 +175,61 @@ def refresh_forecast_job(spark: SparkSession, data_dir: str, work_dir: str, out_
     merged = upsert_history_job(spark, data_dir, f"{work_dir}/merged_history", cfg)
     names = tuple(n for n in INPUT_TABLES if n != "sales_monthly")
     raw = read_raw_inputs(spark, data_dir, names)
-    staged = stage_conformed(spark, raw, f"{work_dir}/conformed", cfg)
-    staged["sales_monthly"] = merged
-    return run_forecast(spark, ForecastInputs(**staged), out_dir, cfg)
+    tables = stage_conformed(spark, raw, f"{work_dir}/conformed", cfg)
+    tables["sales_monthly"] = merged
+    return run_forecast(spark, ForecastInputs(**tables), out_dir, cfg)
+
+
+def backtest_as_known_job(spark: SparkSession, data_dir: str, work_dir: str, out_dir: str,
+                          cfg: ForecastConfig = DEFAULT) -> DataFrame:
+    """Backtest each vintage from the history that was known on its date: months
+    and corrections that came later change nothing. Nothing is written unless the
+    checks of all vintages pass."""
+    _size_for(spark, data_dir, INPUT_TABLES + ("sales_restatements",))
+    tables = stage_conformed(spark, read_raw_inputs(spark, data_dir, INPUT_TABLES + ("sales_restatements",)),
+                             f"{work_dir}/conformed", cfg)
+    restatements = tables.pop("sales_restatements")
+    inputs = ForecastInputs(**tables)
+
+    def plan_of(vintage) -> ForecastPlan:
+        known_cfg = dataclasses.replace(cfg.backtest(), today=vintage)
+        history = staged(history_as_known(inputs.sales_monthly, restatements, known_cfg), "known_history")
+        calendar = materialize(build_day_calendar(history, known_cfg, patch_every_leap_year))
+        return ForecastPlan(inputs.replace(locations=inputs.locations.where(F.col("date_forecast") == F.lit(vintage)),
+                                           sales_monthly=history), known_cfg, calendar)
+    vintages = inputs.locations.where("date_forecast IS NOT NULL").select("date_forecast").distinct()
+    dates = [row.date_forecast for row in vintages.orderBy("date_forecast").collect()]
+    if not dates:
+        return spark.createDataFrame([], FORECAST_OUTPUT)
+    # Vintages are independent, so a few are built at a time and share the cluster.
+    with ThreadPoolExecutor(max_workers=VINTAGES_AT_ONCE) as pool:
+        plans = list(pool.map(plan_of, dates))
+        list(pool.map(lambda plan: checks.raise_on_findings(validation_findings(plan)), plans))
+        list(pool.map(lambda plan: write_forecast(plan, out_dir), plans))
+    return read_forecast(spark, out_dir, vintages)
+
+
+def update_forecast_job(spark: SparkSession, data_dir: str, work_dir: str, out_dir: str,
+                        cfg: ForecastConfig = DEFAULT) -> DataFrame:
+    """Publish the live forecast, then bring it up to date with restatements:
+    rewrite only the vintages in which they change a row, and return the changed
+    rows. The changes are found from the two histories and not from the published
+    table, so a rerun after a stop returns all of them."""
+    _size_for(spark, data_dir, INPUT_TABLES + ("sales_restatements",))
+    tables = stage_conformed(spark, read_raw_inputs(spark, data_dir, INPUT_TABLES + ("sales_restatements",)),
+                             f"{work_dir}/conformed", cfg)
+    restatements = tables.pop("sales_restatements")
+    before = ForecastPlan(ForecastInputs(**tables), cfg)
+    merged = write_table(upsert_history_restatements(tables["sales_monthly"], restatements), f"{work_dir}/merged_history")
+    after = ForecastPlan(before.inputs.replace(sales_monthly=merged), cfg, bounds=before.bounds)
+    for plan in (before, after):
+        checks.raise_on_findings(validation_findings(plan))
+    write_forecast(before, out_dir)
+    changes = staged(forecast_changes(before, after), "changes")
+    changed = [row.date_forecast for row in changes.select("date_forecast").distinct().collect()]
+    if changed:
+        write_forecast(after, out_dir, changed)
+    return changes
 
 
 def stage_forecast_inputs_job(spark: SparkSession, data_dir: str, out_dir: str,

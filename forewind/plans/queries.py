@@ -24,6 +24,7 @@ from forewind.operators import inflation as inflation_ops
 from forewind.operators import price_growth as growth_ops
 from forewind.operators import restatements as restatement_ops
 from forewind.operators import selling_days as selling_ops
+from forewind.operators import young_locations as young_ops
 from forewind.plans import jobs
 from forewind.plans.forecast import ForecastInputs, ForecastPlan
 from forewind.sources import conform as conform_ops
@@ -457,3 +458,20 @@ def fit_inflation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_price_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Periods of steady price growth per location."""
     return growth_ops.price_growth_segments(_history(spark, data_dir), LIVE)
+
+
+def forecast_backtest_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backtest, each vintage built from only what was known on its date."""
+    return jobs.backtest_as_known_job(spark, data_dir, table_dir(spark, "backtest_as_known_work", data_dir),
+                                      table_dir(spark, "backtest_as_known", data_dir), LIVE)
+
+
+def update_forecast_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast rows that restatements change, which the published table then has."""
+    return jobs.update_forecast_job(spark, data_dir, table_dir(spark, "updated_forecast_work", data_dir),
+                                    table_dir(spark, "updated_forecast", data_dir), LIVE)
+
+
+def cap_young_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Selling-day caps for locations with less than a year of history, from older ones."""
+    return young_ops.young_location_caps(_locations(spark, data_dir), _history(spark, data_dir), LIVE)
