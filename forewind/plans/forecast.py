@@ -50,18 +50,26 @@ INPUT_TABLES = ("locations", "sales_monthly", "projects", "cannibalization",
                 "reinvestment_factors", "price_changes")
 # Tables whose row count is at most this are broadcast.
 BROADCAST_ROW_LIMIT = 2_000_000
-# Target forecast rows per task when the location-vintage table is exploded.
+# Target forecast rows per task, and so per written file, when the
+# location-vintage table is exploded.
 ROWS_PER_TASK = 4_000_000
+# What a plan can attach to its location-vintage rows, and the input that each
+# needs beside locations and history. A plan reads only what it is asked to attach.
+ATTACHMENTS = {"base_inflation": None, "hist_days_by_month": None, "lost_by_month": "projects",
+               "gocf_by_month": "cannibalization", "factor_by_month": "reinvestment_factors", "price_inc": "price_changes"}
+ATTACHED_TYPES = {"base_inflation": "double", "hist_days_by_month": "map<int,int>", "lost_by_month": "map<date,int>",
+                  "gocf_by_month": "map<date,double>", "factor_by_month": "map<date,double>", "price_inc": "double"}
 
 
 @dataclasses.dataclass
 class ForecastInputs:
-    """Conformed input tables; ``price_changes`` is optional."""
+    """Conformed input tables. A full forecast needs all but ``price_changes``; a
+    plan for some of its columns, only those that it attaches (``ATTACHMENTS``)."""
     locations: DataFrame
     sales_monthly: DataFrame
-    projects: DataFrame
-    cannibalization: DataFrame
-    reinvestment_factors: DataFrame
+    projects: DataFrame | None = None
+    cannibalization: DataFrame | None = None
+    reinvestment_factors: DataFrame | None = None
     price_changes: DataFrame | None = None
 
     @classmethod
@@ -127,9 +135,11 @@ class ForecastPlan:
     """Builds the forecast-driver table and its intermediate results lazily."""
 
     def __init__(self, inputs: ForecastInputs, cfg: ForecastConfig = DEFAULT,
-                 calendar: DataFrame | None = None, bounds: SizeBounds | None = None):
+                 calendar: DataFrame | None = None, bounds: SizeBounds | None = None,
+                 attach=tuple(ATTACHMENTS)):
         self.inputs = inputs
         self.cfg = cfg
+        self.attach = attach
         # The calendar has at most 168 rows and feeds several branches of every
         # plan; computing it once saves as many passes over history.
         self.calendar = calendar if calendar is not None else \
@@ -187,27 +197,48 @@ class ForecastPlan:
         return out.withColumn("price_inc", F.when(in_window, F.col("_inc"))).drop("_pg", "_inc")
 
     def lv(self) -> DataFrame:
-        """The location-vintage table with every per-location input attached."""
+        """The location-vintage table with the per-location inputs that the plan
+        attaches; the columns of the others are NULL."""
         if self._lv is not None:
             return self._lv
+        inp = self.inputs
+        sides = {
+            "lost_by_month": lambda: by_location(self.project_days_lost(), "month", "days_lost", "lost_by_month"),
+            "hist_days_by_month": lambda: by_location(self.trailing_history(), "month_num", "days", "hist_days_by_month"),
+            "gocf_by_month": lambda: by_location(factor_by_month(inp.cannibalization, "gocf", "v"), "month", "v", "gocf_by_month"),
+            "factor_by_month": lambda: by_location(factor_by_month(inp.reinvestment_factors, "factor", "v"),
+                                                   "month", "v", "factor_by_month"),
+        }
         lv = self.location_vintages()
-        lv = lv.join(self.base_inflation(lv), ["loc_num", "reported_month"], "left")
-        lost = by_location(self.project_days_lost(), "month", "days_lost", "lost_by_month")
-        hist = by_location(self.trailing_history(), "month_num", "days", "hist_days_by_month")
-        gocf = by_location(factor_by_month(self.inputs.cannibalization, "gocf", "v"),
-                           "month", "v", "gocf_by_month")
-        reinv = by_location(factor_by_month(self.inputs.reinvestment_factors, "factor", "v"),
-                            "month", "v", "factor_by_month")
-        for side in (lost, hist, gocf, reinv):
-            lv = lv.join(side, "loc_num", "left")
-        lv = self.price_increase(lv)
-        # Size partitions for the exploded table, about 121 rows per row here.
-        n = partitions_for(self.bounds.location_rows * (self.cfg.months_predict + 1),
-                           ROWS_PER_TASK, lv.sparkSession.sparkContext.defaultParallelism)
+        if "base_inflation" in self.attach:
+            lv = lv.join(self.base_inflation(lv), ["loc_num", "reported_month"], "left")
+        for name, side in sides.items():
+            if name in self.attach:
+                lv = lv.join(side(), "loc_num", "left")
+        if "price_inc" in self.attach:
+            lv = self.price_increase(lv)
+        lv = lv.withColumns({name: F.lit(None).cast(kind) for name, kind in ATTACHED_TYPES.items() if name not in self.attach})
         # Every later step starts from this table: checkpoint it once.
-        self._lv = materialize(lv.repartition(n, "loc_num"))
+        self._lv = materialize(self.by_vintage_and_location(lv))
         return self._lv
 
+    def by_vintage_and_location(self, lv: DataFrame) -> DataFrame:
+        """Deal rows to partitions that each hold locations of one vintage only, as
+        many per vintage as its share of the forecast rows needs. The forecast is
+        written from these partitions, so it has one file for each."""
+        spark = lv.sparkSession
+        n = partitions_for(self.bounds.location_rows * (self.cfg.months_predict + 1), ROWS_PER_TASK,
+                           spark.sparkContext.defaultParallelism)
+        parts, total = [], 0
+        for vintage, rows in self.inputs.locations.groupBy("date_forecast").count().collect():
+            share = max(1, round(n * rows / self.bounds.location_rows))
+            parts.append((vintage, total, share))
+            total += share
+        table = spark.createDataFrame(parts, "_vintage date, _first int, _share int")
+        dealt = lv.join(broadcast_if_bounded(table, self.bounds.vintages), lv["date_forecast"].eqNullSafe(table["_vintage"]))
+        part = F.col("_first") + F.pmod(F.xxhash64("loc_num"), F.col("_share")).cast("int")
+        return dealt.repartitionById(max(1, total), part).drop("_vintage", "_first", "_share")
+
     # -- per-vintage tables ------------------------------------------------------
 
     def spans(self) -> DataFrame:
@@ -221,15 +252,22 @@ class ForecastPlan:
                                     "first_month", "last_month").agg(
             F.sum("base_inflation").alias("base_sum"),
             F.count("base_inflation").alias("base_n"))
+        self._spans = materialize(self.span_months(grouped))
+        return self._spans
+
+    def span_months(self, spans: DataFrame) -> DataFrame:
+        """Spans exploded into their months with a calendar layout."""
         months = F.when(F.col("last_month") >= F.col("first_month"),
                         F.sequence("first_month", "last_month", F.expr("INTERVAL 1 MONTH")))
-        rows = grouped.select("*", F.explode(months).alias("month"))
-        self._spans = materialize(join_day_calendar(rows, self.calendar))
-        return self._spans
+        return join_day_calendar(spans.select("*", F.explode(months).alias("month")), self.calendar)
 
     def vintage_months(self) -> DataFrame:
-        """Distinct (month, vintage) pairs that survive into the forecast."""
-        return self.spans().select("month", "date_forecast").distinct()
+        """Distinct (month, vintage) pairs that survive into the forecast. They need
+        no per-location inputs, so a plan for them alone attaches none."""
+        rows = self._spans
+        if rows is None:
+            rows = self.span_months(self.location_vintages().select("date_forecast", "first_month", "last_month").distinct())
+        return rows.select("month", "date_forecast").distinct()
 
     def group_means(self) -> DataFrame:
         """Mean base inflation per (reported month, concept) over forecast rows."""
@@ -264,6 +302,7 @@ class ForecastPlan:
         for a location are exactly its forecast months, so counting rows here
         counts the location's rows as long as the earlier month is not before
         the location's first month."""
+        spans = self.spans()
         curve = self.inflation_curve()
         shifts = self.vintage_facts().select("date_forecast", "shift")
         w = (Window.partitionBy("date_forecast").orderBy("month")
@@ -272,7 +311,7 @@ class ForecastPlan:
         shifts = broadcast_if_bounded(shifts, self.bounds.vintages)
         lagged = curve.join(shifts, "date_forecast").withColumn(
             "_lag", F.try_element_at(seen, -(F.col("shift") + 1)))
-        days = self.spans().select("date_forecast", "month", "days_max").distinct()
+        days = spans.select("date_forecast", "month", "days_max").distinct()
         return (lagged.select("date_forecast", "month", "incremental_time_inflation",
                               F.col("_lag.month").alias("lag_month"),
                               F.col("_lag.incremental_time_inflation").alias("lag_inflation"))
@@ -283,6 +322,7 @@ class ForecastPlan:
     def lv_with_facts(self) -> DataFrame:
         """Location-vintage rows with their vintage's facts and imputed base."""
         b = self.bounds
+        self.spans()
         facts = broadcast_if_bounded(self.vintage_facts().drop("first_forecast_month"),
                                      b.vintages)
         means = broadcast_if_bounded(self.group_means(), b.group_rows)

@@ -26,7 +26,7 @@ from forewind.operators import restatements as restatement_ops
 from forewind.operators import selling_days as selling_ops
 from forewind.operators import young_locations as young_ops
 from forewind.plans import jobs
-from forewind.plans.forecast import ForecastInputs, ForecastPlan
+from forewind.plans.forecast import ATTACHMENTS, ForecastInputs, ForecastPlan
 from forewind.sources import conform as conform_ops
 from forewind.sources import readers
 from forewind.streaming import history as history_stream
@@ -37,6 +37,10 @@ from forewind.workspace import table_dir
 LIVE = DEFAULT
 BACKTEST = DEFAULT.backtest()
 FORECAST_KEY = ["loc_num", "date_forecast", "month"]
+# What the columns of a forecast row are made from (see ``ATTACHMENTS``).
+DAYS = ("hist_days_by_month", "lost_by_month")
+BASE = ("base_inflation",)
+PRICED = ("base_inflation", "price_inc")
 
 
 def _raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -47,12 +51,10 @@ def _conformed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return conform_ops.conform_table(_raw(spark, data_dir, name), name, LIVE)
 
 
-def _inputs(spark: SparkSession, data_dir: str) -> ForecastInputs:
-    return ForecastInputs.read(spark, data_dir, LIVE, stage_history=True)
-
-
-def _plan(spark: SparkSession, data_dir: str, cfg=LIVE) -> ForecastPlan:
-    return ForecastPlan(_inputs(spark, data_dir), cfg)
+def _plan(spark: SparkSession, data_dir: str, *attach: str, cfg=LIVE) -> ForecastPlan:
+    """A plan that attaches only the named inputs and reads no other tables."""
+    names = ("locations", "sales_monthly", *filter(None, map(ATTACHMENTS.get, attach)))
+    return ForecastPlan(ForecastInputs.read(spark, data_dir, LIVE, names, stage_history=True), cfg, attach=attach)
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,8 +233,8 @@ def trailing_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- forecast rows ---------------------------------------------------------------
 
-def _rows(spark: SparkSession, data_dir: str, cfg=LIVE) -> DataFrame:
-    return _plan(spark, data_dir, cfg).rows()
+def _rows(spark: SparkSession, data_dir: str, *attach: str, cfg=LIVE) -> DataFrame:
+    return _plan(spark, data_dir, *attach, cfg=cfg).rows()
 
 
 def join_day_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,7 +242,7 @@ def join_day_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cap_days_by_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _rows(spark, data_dir).select(*FORECAST_KEY, "days_max")
+    return _rows(spark, data_dir, "hist_days_by_month").select(*FORECAST_KEY, "days_max")
 
 
 def first_row_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,11 +250,11 @@ def first_row_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_days_lost(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _rows(spark, data_dir).select(*FORECAST_KEY, "days")
+    return _rows(spark, data_dir, *DAYS).select(*FORECAST_KEY, "days")
 
 
 def forecast_selling_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _plan(spark, data_dir).selling_days()
+    return _plan(spark, data_dir, *DAYS).selling_days()
 
 
 def add_age_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,37 +287,37 @@ def price_shift_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_base_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _rows(spark, data_dir).select(*FORECAST_KEY, "reported_month",
+    return _rows(spark, data_dir, *BASE).select(*FORECAST_KEY, "reported_month",
                                          F.col("base_inflation").alias("inflation_factor"))
 
 
 def impute_group_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _rows(spark, data_dir).select(*FORECAST_KEY, "reported_month", "concept_code",
+    return _rows(spark, data_dir, *BASE).select(*FORECAST_KEY, "reported_month", "concept_code",
                                          F.col("inflation_base").alias("inflation_factor"))
 
 
 def join_inflation_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _rows(spark, data_dir).select(*FORECAST_KEY,
+    return _rows(spark, data_dir, *BASE).select(*FORECAST_KEY,
                                          F.col("inflation_base").alias("inflation_factor"),
                                          "incremental_time_inflation")
 
 
 def apply_lagged_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _rows(spark, data_dir).select(*FORECAST_KEY,
+    return _rows(spark, data_dir, *BASE).select(*FORECAST_KEY,
                                          F.col("inflation_lagged").alias("inflation_factor"))
 
 
 def prorate_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _rows(spark, data_dir).select(*FORECAST_KEY, "inc_applied")
+    return _rows(spark, data_dir, "price_inc").select(*FORECAST_KEY, "inc_applied")
 
 
 def apply_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _rows(spark, data_dir).select(*FORECAST_KEY, "inflation_factor")
+    return _rows(spark, data_dir, *PRICED).select(*FORECAST_KEY, "inflation_factor")
 
 
 def mask_beyond_vision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest: cannibalization values beyond the opening vision hidden."""
-    rows = _rows(spark, data_dir, BACKTEST).withColumn("gocf", F.coalesce("gocf_raw", F.lit(0.0)))
+    rows = _rows(spark, data_dir, "gocf_by_month", cfg=BACKTEST).withColumn("gocf", F.coalesce("gocf_raw", F.lit(0.0)))
     return factor_ops.mask_beyond_vision(rows, "gocf", BACKTEST.opening_vision, BACKTEST) \
         .select(*FORECAST_KEY, "gocf")
 
@@ -326,12 +328,12 @@ def fill_forward(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_cannibalization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest scope: factors frozen past the opening vision."""
-    return _rows(spark, data_dir, BACKTEST).select(*FORECAST_KEY, "gocf")
+    return _rows(spark, data_dir, "gocf_by_month", cfg=BACKTEST).select(*FORECAST_KEY, "gocf")
 
 
 def attach_reinvestment_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest scope: factors frozen past the reinvestment vision."""
-    return _rows(spark, data_dir, BACKTEST).select(*FORECAST_KEY, "reinvestment_factor")
+    return _rows(spark, data_dir, "factor_by_month", cfg=BACKTEST).select(*FORECAST_KEY, "reinvestment_factor")
 
 
 # -- checks ----------------------------------------------------------------------
@@ -349,15 +351,15 @@ def check_interval_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_inflation_present(spark: SparkSession, data_dir: str) -> DataFrame:
-    return check_ops.check_inflation_present(_rows(spark, data_dir))
+    return check_ops.check_inflation_present(_rows(spark, data_dir, *PRICED))
 
 
 def check_inflation_ceiling(spark: SparkSession, data_dir: str) -> DataFrame:
-    return check_ops.check_inflation_ceiling(_rows(spark, data_dir), LIVE)
+    return check_ops.check_inflation_ceiling(_rows(spark, data_dir, *PRICED), LIVE)
 
 
 def check_days_present(spark: SparkSession, data_dir: str) -> DataFrame:
-    return check_ops.check_days_present(_rows(spark, data_dir))
+    return check_ops.check_days_present(_rows(spark, data_dir, *DAYS))
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -368,7 +370,7 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """All checks as (check_name, loc_num, n_rows); empty when inputs pass.
     The forecast jobs raise on any row of this result."""
-    return jobs.validation_findings(_plan(spark, data_dir))
+    return jobs.validation_findings(_plan(spark, data_dir, *ATTACHMENTS))
 
 
 # -- jobs ------------------------------------------------------------------------
@@ -414,7 +416,7 @@ def latest_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_vintage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live forecast rows summarized per vintage and concept."""
-    return evaluation_ops.vintage_summary(_plan(spark, data_dir, LIVE).forecast())
+    return evaluation_ops.vintage_summary(_plan(spark, data_dir, *ATTACHMENTS).forecast())
 
 
 def backtest_inflation_errors(spark: SparkSession, data_dir: str) -> DataFrame:
