@@ -1,8 +1,8 @@
 """Benchmark texts inside documents, by q-gram filtering and banded alignment.
 
 Texts are compared as lower-case letters and digits with single spaces. A copy
-of an item with few edits shares most of its eight-character grams with it, on
-nearby diagonals. Shared grams are counted in overlapping diagonal bands; bands
+of an item with few edits shares most of its eight-character grams with it (six
+for items so short that one edit could spoil all longer ones), on nearby diagonals. Shared grams are counted in overlapping diagonal bands; bands
 that reach the count which the edit budget leaves are aligned.
 """
 
@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from forewind.llm.words import chunks
 
 GRAM = 8
+# For items of 13 to 15 characters, which may have one edit: either side of it has six.
+SHORT_GRAM = 6
 # Edits allowed in a copy, as a share of the item's length.
 EDIT_SHARE = 0.08
 # Benchmarks are searched for in blocks of about so many characters.
@@ -41,24 +43,32 @@ def _plain(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
     return low[source], source, np.searchsorted(source, at)
 
 
-def _grams(plain: np.ndarray) -> np.ndarray:
-    """Every eight consecutive bytes as one number."""
-    n = max(0, len(plain) - GRAM + 1)
-    return np.ndarray((n,), np.dtype("<u8"), np.ascontiguousarray(plain).data, 0, (1,)) if n else np.zeros(0, np.uint64)
+def _grams(plain: np.ndarray, size: int) -> np.ndarray:
+    """Every ``size`` consecutive bytes, eight at most, as one number."""
+    n = max(0, len(plain) - size + 1)
+    padded = np.concatenate((plain, np.zeros(8 - size, np.uint8)))
+    windows = np.ndarray((n,), np.dtype("<u8"), padded.data, 0, (1,)) if n else np.zeros(0, np.uint64)
+    return windows & np.uint64((1 << 8 * size) - 1)
+
+
+def gram_size(length: int) -> int:
+    """The gram length at which an item's copies always share a gram with it."""
+    return min(GRAM, max(SHORT_GRAM, length // (int(length * EDIT_SHARE) + 1)))
 
 
 class ItemIndex:
-    """The grams of a block of benchmark items."""
+    """The grams of those of a block of benchmark items that ``size`` suits."""
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int, str]], size: int = GRAM):
+        self.size = size
         self.ids, self.items = [], []
         grams, of, pos = [], [], []
         for item_id, text in items:
             data = np.frombuffer((text or "").encode(), np.uint8)
             plain = _plain(data, np.array([0, len(data)]))[0]
             plain = np.frombuffer(plain.tobytes().strip(), np.uint8)
-            if len(plain) >= GRAM:
-                g = _grams(plain)
+            if len(plain) >= GRAM and (gram_size(len(plain)) == GRAM) == (size == GRAM):
+                g = _grams(plain, size)
                 grams.append(g)
                 of.append(np.full(len(g), len(self.ids)))
                 pos.append(np.arange(len(g)))
@@ -73,16 +83,16 @@ class ItemIndex:
         self.seen[(self.grams * _HASH) >> np.uint64(64 - _HASH_BITS)] = True
         self.length = np.array([len(i) for i in self.items], np.int64)
         self.budget = (self.length * EDIT_SHARE).astype(np.int64)
-        # An edit destroys at most GRAM of the item's grams.
-        self.least = np.maximum(1, self.length - GRAM + 1 - self.budget * GRAM)
+        # An edit destroys at most ``size`` of the item's grams.
+        self.least = np.maximum(1, self.length - size + 1 - self.budget * size)
 
     def bands(self, plain: np.ndarray, begin: np.ndarray) -> np.ndarray:
         """Rows (text, item, first diagonal) of bands with enough shared grams."""
-        g = _grams(plain)
+        g = _grams(plain, self.size)
         at = np.flatnonzero(self.seen[(g * _HASH) >> np.uint64(64 - _HASH_BITS)])
         low, high = np.searchsorted(self.grams, g[at], "left"), np.searchsorted(self.grams, g[at], "right")
         text = np.searchsorted(begin, at, "right") - 1
-        times = np.where(at + GRAM <= begin[text + 1], high - low, 0)
+        times = np.where(at + self.size <= begin[text + 1], high - low, 0)
         if not times.sum():
             return np.zeros((0, 3), np.int64)
         entry = np.repeat(low - np.concatenate(([0], np.cumsum(times)[:-1])), times) + np.arange(times.sum())
@@ -153,11 +163,13 @@ def find_benchmark_copies(documents: DataFrame, benchmark: DataFrame) -> DataFra
 
     def search(block: list[tuple[int, str]]):
         def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            index = ItemIndex(block)
-            length = dict(zip(index.ids, index.length.tolist(), strict=True))
+            indexes = [index for size in (GRAM, SHORT_GRAM) if (index := ItemIndex(block, size)).ids]
             for batch in batches:
                 ids = batch["doc_id"].to_pylist()
-                rows = [(ids[r], i, s, e, n, 1 - n / length[i]) for r, i, s, e, n in find_copies(batch["text"], index)]
+                rows = []
+                for index in indexes:
+                    length = dict(zip(index.ids, index.length.tolist(), strict=True))
+                    rows += [(ids[r], i, s, e, n, 1 - n / length[i]) for r, i, s, e, n in find_copies(batch["text"], index)]
                 columns = zip(*rows, strict=True) if rows else [[]] * 6
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, pa.float64() if k == 5 else pa.int64()) for k, c in enumerate(columns)],

@@ -19,14 +19,29 @@ from pyspark.sql import DataFrame
 ROUNDS = 8
 FIRST_DAY, LAST_DAY = datetime.date(1900, 1, 1).toordinal(), datetime.date(2099, 12, 31).toordinal()
 
-EMAIL = re.compile(r"[\w.%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}")
-NUMBERS = re.compile(r"""(?<![\w.])(?:
+_ADDRESS = r"[\w.%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"
+EMAIL = re.compile(_ADDRESS)
+# Addresses that follow each other directly. They begin where a run of characters
+# does, so a long run is read once and not again from each of its characters.
+EMAILS = re.compile(rf"(?<![\w.%+-])(?:{_ADDRESS})+")
+
+# Characters of an account number (IBAN) by country, from the public registry.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+# Written without spaces or in groups of four; a word that follows is not part of it.
+IBAN = "|".join(rf"(?:{countries.replace(' ', '|')})\d\d(?:[ ]?[A-Z0-9]{{4}}){{{n // 4 - 1}}}"
+                + (rf"[ ]?[A-Z0-9]{{{n % 4}}}" if n % 4 else "") for n, countries in IBAN_LENGTHS.items())
+NUMBERS = re.compile(rf"""(?<![\w.])(?:
     (?P<date>(?:19|20)\d\d([-/.])\d\d\2\d\d|\d\d([-/.])\d\d\3(?:19|20)\d\d)(?!\w|[-/.]\d)
-  | (?P<ssn>\d{3}-\d{2}-\d{4})(?!\w|-\d)
-  | (?P<ip>\d{1,3}(?:\.\d{1,3}){3})(?!\w|\.\d)
-  | (?P<card>\d{13,19}|\d{4}(?:[ ]\d{4}){2}[ ]\d{1,7}|\d{4}(?:-\d{4}){2}-\d{1,7})(?!\w)
-  | (?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ ]?|\d{3}[ .-])\d{3,4}[ .-]\d{4}|\+\d{8,15}|\+\d{1,3}(?:[ .-]\d{2,4}){2,5})(?!\w|-\d)
-  | (?P<iban>[A-Z]{2}\d{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?)(?!\w)
+  | (?P<ssn>\d{{3}}-\d{{2}}-\d{{4}})(?!\w|-\d)
+  | (?P<ip>\d{{1,3}}(?:\.\d{{1,3}}){{3}})(?!\w|\.\d)
+  | (?P<card>\d{{13,19}}|\d{{4}}(?:[ ]\d{{4}}){{2}}[ ]\d{{1,7}}|\d{{4}}(?:-\d{{4}}){{2}}-\d{{1,7}})(?!\w)
+  | (?P<phone>(?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{2,4}}\)[ ]?|\d{{3}}[ .-])\d{{3,4}}[ .-]\d{{4}}|\+\d{{8,15}}|\+\d{{1,3}}(?:[ .-]\d{{2,4}}){{2,5}})(?!\w|-\d)
+  | (?P<iban>{IBAN})(?!\w)
 )""", re.X | re.A)
 
 
@@ -164,7 +179,7 @@ def _phone(text: str, names: Pseudonyms) -> str:
 
 def _iban(text: str, names: Pseudonyms) -> str:
     plain = text.replace(" ", "")
-    if not 15 <= len(plain) <= 34 or _iban_rest(plain) != 1:
+    if _iban_rest(plain) != 1:
         return text
     rest = names.characters(plain[4:], "iban")
     return _refill(text, f"{plain[:2]}{98 - _iban_rest(plain[:2] + '00' + rest):02}{rest}")
@@ -181,7 +196,7 @@ KINDS = {"date": _date, "ssn": _ssn, "ip": _ip, "card": _card, "phone": _phone,
 def pseudonymize_text(text: str, names: Pseudonyms) -> str:
     """``text`` with personal data replaced; its length stays the same."""
     if "@" in text:
-        text = EMAIL.sub(lambda m: _email(m[0], names), text)
+        text = EMAILS.sub(lambda run: EMAIL.sub(lambda m: _email(m[0], names), run[0]), text)
     return NUMBERS.sub(lambda m: KINDS[m.lastgroup](m[0], names), text)
 
 

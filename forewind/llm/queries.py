@@ -7,6 +7,7 @@ a folder) and returns its operator's result.
 from __future__ import annotations
 
 import os
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +27,11 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The configured key, or a fixed one that is fit for trials only."""
-    return spark.conf.get(KEY_SETTING, "not a secret")
+    """The configured key, or a public one that is fit for trials only."""
+    key = spark.conf.get(KEY_SETTING, None)
+    if key is None:
+        warnings.warn(f"{KEY_SETTING} is not set: anyone can reverse these pseudonyms", stacklevel=2)
+    return key or "not a secret"
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,9 @@ NAME_WEIGHTS = {
 }
 LEAST_SCORE = 4.0
 LEAST_LITERAL = 8
+# Longer values, which only names added to themselves can have, keep the shares of
+# their characters and not the exact counts.
+MOST_CHARACTERS = 1 << 40
 
 _TARGET = re.compile(r"""(?<![\w.$-])["']?([A-Za-z_$][\w$]*+(?:[.-][\w$]+)*+)["']?[ \t]*(?::=|=>|=(?!=)|:(?!//))[ \t]*""", re.A)
 _TERM = re.compile(r"""(?:[rbuf]{0,2})(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([^\s"'`,;(){}\[\]<>|+]+))""", re.A)
@@ -41,50 +44,64 @@ _PLUS = re.compile(r"[ \t]*\+[ \t]*")
 _NAME_WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|\d+")
 
 
-class Literal(NamedTuple):
-    start: int
-    end: int
-    value: str
+class Value(NamedTuple):
+    """What a name was given: a literal with its place, or a sum of earlier values.
+    ``counts`` has its characters. Values point to their parts instead of copying
+    them, so a name that is added to itself over and over stays small."""
 
+    counts: Counter
+    parts: tuple[Value, ...] = ()
+    start: int = 0
+    end: int = 0
 
-def _assignments(text: str) -> Iterator[tuple[str, list[Literal]]]:
-    """(target name, the literals its value is made of), names resolved."""
-    known: dict[str, list[Literal]] = {}
+
+def _sum(parts: list[Value]) -> Value:
+    if len(parts) == 1:
+        return parts[0]
+    counts = Counter()
+    for part in parts:
+        counts.update(part.counts)
+    if counts.total() > MOST_CHARACTERS:
+        counts = Counter({c: max(1, n >> 20) for c, n in counts.items()})
+    return Value(counts, tuple(parts))
+
+
+def _assignments(text: str) -> Iterator[tuple[str, Value]]:
+    """(target name, its value), names resolved."""
+    known: dict[str, Value] = {}
     at = 0
     while target := _TARGET.search(text, at):
         at = target.end()
-        parts: list[Literal] = []
+        parts: list[Value] = []
         while term := _TERM.match(text, at):
             at = term.end()
             group = next(g for g in (1, 2, 3) if term[g] is not None)
             if group == 3 and term[3] in known:
-                parts += known[term[3]]
+                parts.append(known[term[3]])
             else:
-                parts.append(Literal(term.start(group), term.end(group), term[group]))
+                parts.append(Value(Counter(term[group]), (), term.start(group), term.end(group)))
             plus = _PLUS.match(text, at)
             if not plus:
                 break
             at = plus.end()
         if parts:
-            # A name given to itself over and over must not grow without end.
-            known[target[1]] = parts[:16]
-            yield target[1], parts
-
-
-def _entropy(value: str) -> float:
-    return -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values())
+            known[target[1]] = _sum(parts)
+            yield target[1], known[target[1]]
 
 
-def score(name: str, value: str) -> float:
+def score(name: str, value: Counter) -> float:
     """How much an assignment looks like a secret: its name's words, and how
-    random and mixed the literal is."""
-    if len(value) < LEAST_LITERAL or " " in value:
+    random and mixed the characters of its value are."""
+    size = value.total()
+    if size < LEAST_LITERAL or " " in value:
         return 0.0
     by_name = sum(NAME_WEIGHTS.get(w.lower(), 0) for w in set(_NAME_WORDS.findall(name)))
     if by_name < 2:
         return 0.0
-    classes = sum(bool(re.search(c, value)) for c in ("[a-z]", "[A-Z]", "[0-9]", r"[^\w]"))
-    return by_name + (_entropy(value) - 3.0) + 0.5 * (classes - 1)
+    characters = "".join(value)
+    classes = sum(bool(re.search(c, characters)) for c in ("[a-z]", "[A-Z]", "[0-9]", r"[^\w]"))
+    entropy = -sum(n / size * math.log2(n / size) for n in value.values())
+    return by_name + (entropy - 3.0) + 0.5 * (classes - 1)
 
 
 def base_spans(text: str) -> list[tuple[int, int, int]]:
@@ -101,8 +118,16 @@ def lexed_spans(text: str) -> list[tuple[int, int, int]]:
     """(start, kind, end) of literals given to sensitive names."""
     if "=" not in text and ":" not in text:
         return []
-    return sorted({(p.start, 3, p.end) for name, parts in _assignments(text)
-                   if score(name, "".join(p.value for p in parts)) >= LEAST_SCORE for p in parts if p.value})
+    waiting = [value for name, value in _assignments(text) if score(name, value.counts) >= LEAST_SCORE]
+    seen, found = {}, set()
+    while waiting:
+        value = waiting.pop()
+        if id(value) not in seen:
+            seen[id(value)] = value
+            waiting += value.parts
+            if value.end > value.start:
+                found.add((value.start, 3, value.end))
+    return sorted(found)
 
 
 def _written(spans: list[tuple[int, int, int]]) -> str:
