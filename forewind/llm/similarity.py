@@ -7,7 +7,8 @@ shingles, so in some group at least two of the three parts are equal, and the
 sets share that signature. Sets larger than a band's base are compared on a
 slice of the shingle domain that keeps the number of signatures the same for
 texts of any length. With 24 groups, the chance that a pair at the threshold
-shares no signature is below 1e-7.
+shares no signature is below 1e-7. Sets of few shingles are signed by each of
+them instead, and lose no pair.
 
 A common passage or template can put very many texts under one signature. There
 texts are compared block against block: first by min-hash sketches, then those
@@ -35,6 +36,8 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 GROUPS, PARTS = 24, 3
 BAND_BASE = GROUPS * PARTS
+# Sets under this size are signed by each of their shingles: similar ones share one.
+TINY = 12
 # A signature shared by more texts than this has its texts compared in blocks, of
 # about so many texts and shingles at most.
 SMALL_GROUP = 16
@@ -52,11 +55,15 @@ def _signatures(shingles: np.ndarray) -> np.ndarray:
     """Signatures of one sorted set in its size band, and in the band below if a
     similar smaller set could lie there."""
     n = len(shingles)
+    # A similar set may be tiny where this one is not.
+    each = [mix(shingles ^ np.uint64(TINY))] if n * SIMILARITY_PERCENT < 100 * TINY else []
+    if n < TINY:
+        return each[0].view(np.int64)
     band = max(0, int(np.log2(n / BAND_BASE))) if n >= BAND_BASE else 0
     bands = [band]
     if band and n * SIMILARITY_PERCENT < 100 * BAND_BASE * 2 ** band:
         bands.append(band - 1)
-    out = []
+    out = each
     for b in bands:
         kept = shingles[:np.searchsorted(shingles, np.uint64((1 << (64 - b)) - 1), "right")]
         part = ((kept >> np.uint64(8)) & np.uint64(0xFFFFFF)).astype(np.int64) % BAND_BASE
@@ -100,8 +107,11 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shared(signed: DataFrame) -> DataFrame:
-    """The rows whose signature has more than one text, with the number of texts and of blocks."""
-    groups = signed.groupBy("signature").agg(F.count("*").alias("size"), F.sum("n_shingles").alias("shingles")).where("size > 1")
+    """The rows whose signature has more than one text, with the number of texts and
+    of blocks. Of signatures that the same texts share, one stands for all."""
+    groups = signed.groupBy("signature").agg(F.count("*").alias("size"), F.sum("n_shingles").alias("shingles"),
+                                             F.bit_xor(F.xxhash64("doc_id")).alias("texts")).where("size > 1")
+    groups = groups.groupBy("size", "shingles", "texts").agg(F.min("signature").alias("signature"))
     blocks = F.ceil(F.greatest(F.col("size") / BLOCK_TEXTS, F.col("shingles") / BLOCK_SHINGLES)).cast("int")
     # A table of its own, so that the join can split a signature that very many texts share.
     groups = stored(groups.select("signature", "size", blocks.alias("blocks")), "groups")

@@ -3,9 +3,10 @@
 import re
 import time
 
+import numpy as np
 import pytest
 
-from forewind.llm import contamination, pii, secrets
+from forewind.llm import contamination, pii, secrets, similarity
 from tests.llm.test_corpus import distance, frame, prose
 
 
@@ -69,3 +70,15 @@ def test_short_benchmark_items_match_brute_force(spark):
     expected = {(d, i) for d, text in enumerate(texts) for i, item in enumerate(items) if len(plain(item)) >= 8
                 and distance(plain(item), plain(text)) <= int(len(plain(item)) * contamination.EDIT_SHARE)}
     assert got == expected and len(got) > 500
+
+
+def test_tiny_similar_sets_always_share_a_signature():
+    rng = np.random.default_rng(5)
+    for n in range(1, 17):
+        for _ in range(300):
+            pool = np.unique(rng.integers(0, 1 << 63, n + 6, dtype=np.uint64))
+            rng.shuffle(pool)
+            extra, lost = rng.integers(0, 6), rng.integers(0, n)
+            a, b = np.sort(pool[:n]), np.sort(np.concatenate((pool[lost:n], pool[n:n + extra])))
+            if 100 * (n - lost) >= 75 * (n + extra) and min(len(a), len(b)) < similarity.TINY:
+                assert len(np.intersect1d(similarity._signatures(a), similarity._signatures(b)))
