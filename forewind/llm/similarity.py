@@ -10,7 +10,9 @@ texts of any length. With 24 groups, the chance that a pair at the threshold
 shares no signature is below 1e-7. Sets of few shingles are signed by each of
 them instead, and lose no pair.
 
-A common passage or template can put very many texts under one signature. There
+A common passage or template can put very many texts under one signature. Each of
+them is first compared with a few leaders of its signatures, which joins most copies
+of one text. Where a signature still has texts that are not joined, all of its
 texts are compared block against block: first by min-hash sketches, then those
 with a possible partner by counting shared shingles exactly. Only links that join
 texts become rows, never the pairs themselves.
@@ -41,6 +43,8 @@ TINY = 12
 # A signature shared by more texts than this has its texts compared in blocks, of
 # about so many texts and shingles at most.
 SMALL_GROUP = 16
+# Texts of a crowded signature that its others are compared with first.
+LEADERS = 3
 BLOCK_TEXTS, BLOCK_SHINGLES = 1024, 1 << 21
 # Shingles that more texts of a block have are counted by matrix products.
 FEW_TEXTS = 32
@@ -106,15 +110,42 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "n_shingles", "print_a", "print_b", "sketch", "signatures"])
 
 
+def _drawn(doc_id: str, k: int) -> Column:
+    """A document with its place in the ``k``-th random order of all documents."""
+    return F.struct(F.xxhash64(doc_id, F.lit(k)).alias("order"), F.col(doc_id).alias("doc_id"))
+
+
+def _led(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of the texts of crowded signatures with a leader from each
+    order: one row per text and order, however many signatures it shares."""
+    first = members.where(F.col("size") > SMALL_GROUP).groupBy("doc_id").agg(
+        *(F.min(f"leader_{k}").alias(f"leader_{k}") for k in range(LEADERS)))
+    leaders = F.explode(F.array(*(f"leader_{k}.doc_id" for k in range(LEADERS)))).alias("leader")
+    return first.select("doc_id", leaders).where("leader <> doc_id").select(
+        F.least("leader", "doc_id").alias("a"), F.greatest("leader", "doc_id").alias("b"))
+
+
+def _not_joined(members: DataFrame, parts: DataFrame) -> DataFrame:
+    """The rows of crowded signatures whose texts are not all in one component."""
+    crowd = members.where(F.col("size") > SMALL_GROUP).select("signature", "doc_id", "size", "blocks")
+    component = F.coalesce("component", "doc_id")
+    apart = crowd.join(parts, F.col("doc_id") == F.col("node"), "left").groupBy("signature").agg(
+        F.min(component).alias("low"), F.max(component).alias("high")).where("low <> high").select("signature")
+    return crowd.join(stored(apart, "apart"), "signature", "left_semi")
+
+
 def _shared(signed: DataFrame) -> DataFrame:
     """The rows whose signature has more than one text, with the number of texts and
     of blocks. Of signatures that the same texts share, one stands for all."""
     groups = signed.groupBy("signature").agg(F.count("*").alias("size"), F.sum("n_shingles").alias("shingles"),
-                                             F.bit_xor(F.xxhash64("doc_id")).alias("texts")).where("size > 1")
-    groups = groups.groupBy("size", "shingles", "texts").agg(F.min("signature").alias("signature"))
+                                             F.bit_xor(F.xxhash64("doc_id")).alias("texts"),
+                                             *(F.min(_drawn("doc_id", k)).alias(f"leader_{k}") for k in range(LEADERS))
+                                             ).where("size > 1")
+    leaders = [f"leader_{k}" for k in range(LEADERS)]
+    groups = groups.groupBy("size", "shingles", "texts", *leaders).agg(F.min("signature").alias("signature"))
     blocks = F.ceil(F.greatest(F.col("size") / BLOCK_TEXTS, F.col("shingles") / BLOCK_SHINGLES)).cast("int")
     # A table of its own, so that the join can split a signature that very many texts share.
-    groups = stored(groups.select("signature", "size", blocks.alias("blocks")), "groups")
+    groups = stored(groups.select("signature", "size", blocks.alias("blocks"), *leaders), "groups")
     return stored(signed.join(groups, "signature"), "members")
 
 
@@ -210,10 +241,10 @@ def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _crowd_links(members: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFrame:
-    """Links (a, b) between the texts of signatures that many share."""
+    """Links (a, b) between the texts of crowded signatures."""
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     # Each block meets every other one; a signature's only block meets itself.
-    crowd = (members.where(F.col("size") > SMALL_GROUP).withColumn("own", own)
+    crowd = (members.withColumn("own", own)
              .withColumn("other", F.explode(F.expr("filter(sequence(0, blocks - 1), x -> x != own or blocks = 1)")))
              .select("signature", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "doc_id")
              .join(sketches.select("doc_id", "n_shingles", "sketch"), "doc_id"))
@@ -243,11 +274,12 @@ def similar_text_components(documents: DataFrame) -> DataFrame:
     members = _shared(alone.select(F.explode("signatures").alias("signature"), "doc_id", "n_shingles"))
     small = members.where(F.col("size") <= SMALL_GROUP).select(
         "signature", F.col("doc_id").alias("a"), F.col("n_shingles").alias("n_a"))
-    involved = small.select(F.col("a").alias("doc_id")).distinct()
-    texts = stored(docs.join(involved, "doc_id", "left_semi"), "texts")
-    links = _verified(small.join(small.toDF("signature", "b", "n_b"), "signature").where("a < b")
-                      .where(_near_sizes("n_a", "n_b")).select("a", "b"), alone, texts)
-    parts = connected_components(links.union(_crowd_links(members, alone, docs)))
+    pairs = (small.join(small.toDF("signature", "b", "n_b"), "signature").where("a < b")
+             .where(_near_sizes("n_a", "n_b")).select("a", "b").union(_led(members)))
+    texts = stored(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "texts")
+    joined = kept(connected_components(_verified(pairs, alone, texts)))
+    apart = _crowd_links(_not_joined(members, joined), alone, docs)
+    parts = connected_components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).union(apart))
 
     return (sketches.join(first, prints, "left")
             .join(parts, F.col("first") == F.col("node"), "left")
