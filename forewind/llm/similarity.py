@@ -118,34 +118,43 @@ def _drawn(doc_id: str, k: int) -> Column:
 def _led(members: DataFrame) -> DataFrame:
     """Pairs (a, b) of the texts of crowded signatures with a leader from each
     order: one row per text and order, however many signatures it shares."""
-    first = members.where(F.col("size") > SMALL_GROUP).groupBy("doc_id").agg(
-        *(F.min(f"leader_{k}").alias(f"leader_{k}") for k in range(LEADERS)))
+    crowd = members.where(F.col("size") > SMALL_GROUP).select("signature", "doc_id")
+    names = [f"leader_{k}" for k in range(LEADERS)]
+    groups = stored(crowd.groupBy("signature").agg(*(F.min(_drawn("doc_id", k)).alias(name) for k, name in enumerate(names))), "leaders")
+    first = crowd.join(groups, "signature").groupBy("doc_id").agg(*(F.min(name).alias(name) for name in names))
     leaders = F.explode(F.array(*(f"leader_{k}.doc_id" for k in range(LEADERS)))).alias("leader")
     return first.select("doc_id", leaders).where("leader <> doc_id").select(
         F.least("leader", "doc_id").alias("a"), F.greatest("leader", "doc_id").alias("b"))
 
 
 def _not_joined(members: DataFrame, parts: DataFrame) -> DataFrame:
-    """The rows of crowded signatures whose texts are not all in one component."""
-    crowd = members.where(F.col("size") > SMALL_GROUP).select("signature", "doc_id", "size", "blocks")
-    component = F.coalesce("component", "doc_id")
-    apart = crowd.join(parts, F.col("doc_id") == F.col("node"), "left").groupBy("signature").agg(
-        F.min(component).alias("low"), F.max(component).alias("high")).where("low <> high").select("signature")
-    return crowd.join(stored(apart, "apart"), "signature", "left_semi")
+    """The rows of crowded signatures whose texts are not all in one component, each
+    with its block. Texts of the signature's largest component are in the last
+    ``main`` blocks and need no comparison with each other; ``rest`` blocks hold the others."""
+    crowd = stored(members.where(F.col("size") > SMALL_GROUP).join(parts, F.col("doc_id") == F.col("node"), "left").select(
+        "signature", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")), "crowd")
+    each = crowd.groupBy("signature", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"))
+    groups = each.groupBy("signature").agg(F.max(F.struct("n", "shingles", "component")).alias("top"), F.sum("n").alias("n"),
+                                           F.sum("shingles").alias("shingles")).where("n > top.n")
+
+    def blocks(n: Column, shingles: Column) -> Column:
+        return F.ceil(F.greatest(n / BLOCK_TEXTS, shingles / BLOCK_SHINGLES)).cast("int")
+    groups = stored(groups.select(
+        "signature", F.col("top.component").alias("largest"), blocks(F.col("top.n"), F.col("top.shingles")).alias("main"),
+        blocks(F.col("n") - F.col("top.n"), F.col("shingles") - F.col("top.shingles")).alias("rest")), "apart")
+    draw = F.xxhash64("doc_id")
+    own = F.when(F.col("component") == F.col("largest"), F.col("rest") + F.pmod(draw, F.col("main"))).otherwise(F.pmod(draw, F.col("rest")))
+    return crowd.join(groups, "signature").select("signature", "doc_id", "main", "rest", own.cast("int").alias("own"))
 
 
 def _shared(signed: DataFrame) -> DataFrame:
-    """The rows whose signature has more than one text, with the number of texts and
-    of blocks. Of signatures that the same texts share, one stands for all."""
+    """The rows whose signature has more than one text, with the number of texts. Of
+    signatures that the same texts share, one stands for all."""
     groups = signed.groupBy("signature").agg(F.count("*").alias("size"), F.sum("n_shingles").alias("shingles"),
-                                             F.bit_xor(F.xxhash64("doc_id")).alias("texts"),
-                                             *(F.min(_drawn("doc_id", k)).alias(f"leader_{k}") for k in range(LEADERS))
-                                             ).where("size > 1")
-    leaders = [f"leader_{k}" for k in range(LEADERS)]
-    groups = groups.groupBy("size", "shingles", "texts", *leaders).agg(F.min("signature").alias("signature"))
-    blocks = F.ceil(F.greatest(F.col("size") / BLOCK_TEXTS, F.col("shingles") / BLOCK_SHINGLES)).cast("int")
+                                             F.bit_xor(F.xxhash64("doc_id")).alias("texts")).where("size > 1")
+    groups = groups.groupBy("size", "shingles", "texts").agg(F.min("signature").alias("signature"))
     # A table of its own, so that the join can split a signature that very many texts share.
-    groups = stored(groups.select("signature", "size", blocks.alias("blocks"), *leaders), "groups")
+    groups = stored(groups.select("signature", "size"), "groups")
     return stored(signed.join(groups, "signature"), "members")
 
 
@@ -242,10 +251,9 @@ def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _crowd_links(members: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFrame:
     """Links (a, b) between the texts of crowded signatures."""
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    # Each block meets every other one; a signature's only block meets itself.
-    crowd = (members.withColumn("own", own)
-             .withColumn("other", F.explode(F.expr("filter(sequence(0, blocks - 1), x -> x != own or blocks = 1)")))
+    # Blocks of the rest meet every other block, so the others meet only those.
+    crowd = (members.withColumn("other", F.explode(F.expr(
+        "filter(sequence(0, if(own < rest, rest + main, rest) - 1), x -> x != own)")))
              .select("signature", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "doc_id")
              .join(sketches.select("doc_id", "n_shingles", "sketch"), "doc_id"))
     keys = ["signature", "i", "j"]
