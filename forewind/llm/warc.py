@@ -2,8 +2,9 @@
 
 Pages are written as WARC records, each its own gzip member, by the tasks that
 read them. The index sorts captures by reversed host and path into compressed
-blocks and keeps one directory row per block, so that looking up a URL takes a
-binary search, one read in the index and one in an archive.
+blocks. Each index file ends with a directory of its blocks, and a small table
+says where each file begins. A lookup searches that table, then the file's
+directory, then one block, each by halving, and reads one range of an archive.
 
 Files get a new name in every task attempt, and only names returned by finished
 tasks are used, so lost executors leave nothing half-written in the index.
@@ -17,31 +18,47 @@ import gzip
 import hashlib
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forewind.llm.store import stored
+from forewind.workspace import partitions_for
 
 ARCHIVE_BYTES = 1 << 30
 BLOCK_CAPTURES = 512
 GZIP_LEVEL = 3
+# Records are fetched by tasks that read about so many bytes of the archives each.
+FETCH_BYTES = 64 << 20
 
+CAPTURE_FIELDS = [("key", pa.string()), ("page_id", pa.int64()), ("archive", pa.string()), ("offset", pa.int64()), ("length", pa.int64())]
 CAPTURE_SCHEMA = "key string, page_id long, archive string, offset long, length long"
 RECORD_SCHEMA = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
 
 
+class IndexFile(NamedTuple):
+    """An index file, by its first capture, and where its directory of blocks lies."""
+
+    first_key: str
+    first_page: int
+    index: str
+    offset: int
+    length: int
+
+
 class Archives(NamedTuple):
-    """Where a corpus was written: the folder, and the directory of index blocks
-    (first_key, last_key, index, offset, length, captures)."""
+    """Where a corpus was written: the folder, its index files in the order of
+    their captures, and the bytes of all archives. Index files hold whole shuffle
+    partitions, so their list stays at some thousand rows."""
 
     folder: str
-    directory: DataFrame
+    files: list[IndexFile]
+    size: int
 
 
 def _open(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
@@ -50,10 +67,11 @@ def _open(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
 
 
 def url_key(url: str | None) -> str:
-    """Reversed host, then path and query: ``com,example)/a?b=1``."""
+    """Reversed host, then path and query: ``com,example)/a?b=1``. Other than
+    ASCII characters are escaped, so that keys sort alike everywhere."""
     rest = (url or "").partition("://")[2]
     host, slash, path = re.match(r"([^/?#]*)(/?)([^#]*)", rest, re.S).groups()
-    return ",".join(reversed(host.lower().split("."))) + ")" + slash + path
+    return quote(",".join(reversed(host.lower().split("."))) + ")" + slash + path, safe=":/?#[]@!$&()*+,;=~")
 
 
 def _record(page_id: int, url: str | None, payload: bytes, response: int | None) -> bytes:
@@ -92,8 +110,6 @@ def _batch(rows: list[tuple], schema: list[tuple[str, pa.DataType]]) -> pa.Recor
 
 
 def _archive_writer(folder: str):
-    fields = [("key", pa.string()), ("page_id", pa.int64()), ("archive", pa.string()), ("offset", pa.int64()), ("length", pa.int64())]
-
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, path = _open(folder)
         out, name, offset = None, "", 0
@@ -110,41 +126,51 @@ def _archive_writer(folder: str):
                 out.write(member)
                 rows.append((url_key(url), page, name, offset, len(member)))
                 offset += len(member)
-            yield _batch(rows, fields)
+            yield _batch(rows, CAPTURE_FIELDS)
         if out is not None:
             out.close()
     return write
 
 
+def _packed(rows: list[tuple]) -> bytes:
+    return gzip.compress("\n".join("\t".join(map(str, row)) for row in rows).encode(), GZIP_LEVEL)
+
+
+def _unpacked(f: pa.NativeFile, offset: int, length: int) -> list[tuple[str, int, str, int, int]]:
+    """The rows of a block of captures or of a file's directory."""
+    lines = gzip.decompress(f.read_at(length, offset)).decode().split("\n")
+    return [(key, int(page), name, int(at), int(n)) for key, page, name, at, n in (line.split("\t") for line in lines)]
+
+
 def _index_writer(folder: str):
-    fields = [("first_key", pa.string()), ("last_key", pa.string()), ("index", pa.string()), ("offset", pa.int64()),
-              ("length", pa.int64()), ("captures", pa.int64())]
+    fields = [("first_key", pa.string()), ("first_page", pa.int64()), ("index", pa.string()), ("offset", pa.int64()), ("length", pa.int64())]
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, path = _open(folder)
-        name, offset, rows, out = f"{uuid.uuid4().hex}.cdx.gz", 0, [], None
-        waiting: list[dict] = []
+        name, offset, out = f"{uuid.uuid4().hex}.cdx.gz", 0, None
+        waiting: list[tuple] = []
+        blocks: list[tuple] = []
 
         def close_block() -> None:
             nonlocal offset, out, waiting
             block, waiting = waiting[:BLOCK_CAPTURES], waiting[BLOCK_CAPTURES:]
-            lines = "\n".join("\t".join([quote(r["key"], safe=":/?#[]@!$&()*+,;=~"), str(r["page_id"]), r["archive"],
-                                         str(r["offset"]), str(r["length"])]) for r in block)
-            member = gzip.compress(lines.encode(), GZIP_LEVEL)
+            member = _packed(block)
             out = out or fs.open_output_stream(f"{path}/{name}", compression=None)
             out.write(member)
-            rows.append((block[0]["key"], block[-1]["key"], name, offset, len(member), len(block)))
+            blocks.append((*block[0][:2], name, offset, len(member)))
             offset += len(member)
 
         for batch in batches:
-            waiting += batch.to_pylist()
+            waiting += zip(*(batch[c].to_pylist() for c, _ in CAPTURE_FIELDS), strict=True)
             while len(waiting) > BLOCK_CAPTURES:
                 close_block()
         if waiting:
             close_block()
         if out is not None:
+            directory = _packed(blocks)
+            out.write(directory)
             out.close()
-        yield _batch(rows, fields)
+            yield _batch([(*blocks[0][:3], offset, len(directory))], fields)
     return write
 
 
@@ -167,30 +193,63 @@ def write_archives(pages: DataFrame, folder: str) -> Archives:
     revisits = stored(prints.join(last, "digest").where("page_id < response")
                       .select("page_id", "digest", "response").distinct(), "revisits")
     captures = stored(pages.join(revisits, ["page_id", "digest"], "left").mapInArrow(_archive_writer(folder), CAPTURE_SCHEMA), "captures")
-    directory = (captures.repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id")
-                 .mapInArrow(_index_writer(folder), "first_key string, last_key string, index string, offset long, "
-                                                    "length long, captures long"))
-    return Archives(folder, stored(directory, "directory"))
+    files = stored(captures.repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id").mapInArrow(
+        _index_writer(folder), "first_key string, first_page long, index string, offset long, length long"), "files")
+    size = captures.agg(F.coalesce(F.sum("length"), F.lit(0)).alias("size")).first()["size"]
+    return Archives(folder, sorted(IndexFile(*row) for row in files.collect()), size)
 
 
-def _captures_in(folder: str, wanted: list[str] | None = None):
-    """Read index blocks; with ``wanted`` (sorted keys), only those that can hold one, and only those captures."""
-    fields = [("key", pa.string()), ("page_id", pa.int64()), ("archive", pa.string()), ("offset", pa.int64()), ("length", pa.int64())]
+def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([pa.array(map(url_key, batch["url"].to_pylist()), pa.string()), batch["page_id"]], ["key", "page_id"])
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fs, path = _open(folder)
-        encoded = None if wanted is None else {quote(k, safe=":/?#[]@!$&()*+,;=~"): k for k in wanted}
+
+def _from(rows: list[tuple], low: tuple) -> int:
+    """The last of the sorted ``rows`` (key, page, ...) that begins before ``low``, else the first:
+    captures from ``low`` on start there."""
+    return max(0, bisect.bisect_left(rows, low) - 1)
+
+
+def _search(archives: Archives) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Captures of sorted (key, page_id); without a page_id, all captures of the key."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fs, path = _open(archives.folder)
+        # Sorted wishes mostly need the file and block that the one before needed.
+        opened, blocks, f = None, [], None
+        read, captures = None, []
+        last = None
         for batch in batches:
-            for block in batch.to_pylist():
-                if wanted is not None:
-                    at = bisect.bisect_left(wanted, block["first_key"])
-                    if at == len(wanted) or wanted[at] > block["last_key"]:
-                        continue
-                with fs.open_input_file(f"{path}/{block['index']}") as f:
-                    lines = gzip.decompress(f.read_at(block["length"], block["offset"])).decode().split("\n")
-                rows = [line.split("\t") for line in lines]
-                yield _batch([(k, int(p), a, int(o), int(n)) for k, p, a, o, n in rows if encoded is None or k in encoded], fields)
-    return read
+            found: list[tuple] = []
+            for key, page in zip(batch["key"].to_pylist(), batch["page_id"].to_pylist(), strict=True):
+                if (key, page) == last:
+                    continue
+                last = key, page
+                low, high = (key, -1 << 63) if page is None else last, (key, 1 << 63) if page is None else last
+                for file in archives.files[_from(archives.files, low):]:
+                    if file[:2] > high:
+                        break
+                    if file.index != opened:
+                        if f is not None:
+                            f.close()
+                        opened, f = file.index, fs.open_input_file(f"{path}/{file.index}")
+                        blocks = _unpacked(f, file.offset, file.length)
+                    for block in blocks[_from(blocks, low):]:
+                        if block[:2] > high:
+                            break
+                        if block[2:4] != read:
+                            read, captures = block[2:4], _unpacked(f, *block[3:])
+                        for capture in captures[bisect.bisect_left(captures, low):]:
+                            if capture[:2] > high:
+                                break
+                            found.append(capture)
+                        if len(found) >= 10_000:
+                            yield _batch(found, CAPTURE_FIELDS)
+                            found = []
+            yield _batch(found, CAPTURE_FIELDS)
+        if f is not None:
+            f.close()
+    return search
 
 
 def _records_in(folder: str, payloads: bool):
@@ -215,23 +274,33 @@ def _records_in(folder: str, payloads: bool):
     return read
 
 
-def read_archives(archives: Archives, payloads: bool = True) -> DataFrame:
-    """Every record through the index, as RECORD_SCHEMA: captures from all index
-    blocks, dealt out by stretches of their archive and read in its order."""
-    captures = archives.directory.mapInArrow(_captures_in(archives.folder), CAPTURE_SCHEMA)
-    stretch = (F.col("offset") / F.lit(16 << 20)).cast("long")
-    return (captures.repartition("archive", stretch).sortWithinPartitions("archive", "offset")
+def look_up(archives: Archives, wanted: DataFrame, payloads: bool = True) -> DataFrame:
+    """The records of ``wanted`` (url and page_id), as RECORD_SCHEMA. A row
+    without a page_id asks for all captures of its URL; repeated rows count once,
+    and those never captured give nothing.
+
+    Wishes are sorted like the index, so each task searches a stretch of it.
+    Records are then read by stretches of the archives, in their order.
+    """
+    keys = wanted.select("url", F.col("page_id").cast("long").alias("page_id")).mapInArrow(_keys, "key string, page_id long")
+    captures = (keys.repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id")
+                .mapInArrow(_search(archives), CAPTURE_SCHEMA))
+    # A set number of tasks: Spark would size them by the captures, not by the records behind them.
+    tasks = partitions_for(archives.size, FETCH_BYTES, wanted.sparkSession.sparkContext.defaultParallelism)
+    stretch = (F.col("offset") / F.lit(4 << 20)).cast("long")
+    return (captures.repartition(tasks, "archive", stretch).sortWithinPartitions("archive", "offset")
             .mapInArrow(_records_in(archives.folder, payloads), RECORD_SCHEMA))
 
 
-def look_up(archives: Archives, urls: Iterable[str]) -> DataFrame:
-    """The records of the given URLs, read by their place in the archives."""
-    wanted = sorted({url_key(u) for u in urls})
-    captures = archives.directory.mapInArrow(_captures_in(archives.folder, wanted), CAPTURE_SCHEMA)
-    return captures.mapInArrow(_records_in(archives.folder, True), RECORD_SCHEMA)
+def look_up_urls(archives: Archives, urls: Iterable[str]) -> DataFrame:
+    """The records of all captures of the given URLs."""
+    spark = SparkSession.active()
+    return look_up(archives, spark.createDataFrame([(u, None) for u in urls], "url string, page_id long"))
 
 
 def archive_round_trip(pages: DataFrame, folder: str) -> DataFrame:
-    """Write ``pages`` to archives in ``folder`` and return what their records
-    say: page_id, payload_bytes, payload_digest, record_type and refers_to."""
-    return read_archives(write_archives(pages, folder), payloads=False).drop("payload")
+    """Write ``pages`` to archives in ``folder``, look each page up again and
+    return what the records say: page_id, payload_bytes, payload_digest,
+    record_type and refers_to."""
+    archives = write_archives(pages, folder)
+    return look_up(archives, pages.where("page_id is not null"), payloads=False).drop("payload")
