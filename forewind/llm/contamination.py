@@ -151,7 +151,10 @@ def find_benchmark_copies(documents: DataFrame, benchmark: DataFrame) -> DataFra
     Case, punctuation and white space don't count. Null texts and items under
     eight characters match nothing; other columns are ignored.
     """
-    docs = documents.select("doc_id", "text")
+    return _copies(documents, _item_blocks(benchmark))
+
+
+def _item_blocks(benchmark: DataFrame) -> list[list[tuple[int, str]]]:
     blocks: list[list[tuple[int, str]]] = [[]]
     size = 0
     for item in benchmark.select("item_id", "text").where("text is not null").distinct().toLocalIterator():
@@ -160,10 +163,19 @@ def find_benchmark_copies(documents: DataFrame, benchmark: DataFrame) -> DataFra
             size = 0
         blocks[-1].append((item.item_id, item.text))
         size += len(item.text)
+    return blocks
+
+
+def _indexes(block: list[tuple[int, str]]) -> list[ItemIndex]:
+    return [index for size in (GRAM, SHORT_GRAM) if (index := ItemIndex(block, size)).ids]
+
+
+def _copies(documents: DataFrame, blocks: list[list[tuple[int, str]]]) -> DataFrame:
+    docs = documents.select("doc_id", "text")
 
     def search(block: list[tuple[int, str]]):
         def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            indexes = [index for size in (GRAM, SHORT_GRAM) if (index := ItemIndex(block, size)).ids]
+            indexes = _indexes(block)
             for batch in batches:
                 ids = batch["doc_id"].to_pylist()
                 rows = []
@@ -184,6 +196,21 @@ def find_benchmark_copies(documents: DataFrame, benchmark: DataFrame) -> DataFra
 
 
 def without_benchmark_copies(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``documents`` without those that hold a copy of a benchmark item."""
-    found = find_benchmark_copies(documents, benchmark).select(F.col("doc_id").alias("found_in")).distinct()
+    """``documents`` without those that hold a copy of a benchmark item.
+
+    A benchmark of one block is searched for where documents are read, and no
+    text is shuffled. For a larger one, documents are found block by block and
+    dropped by their doc_id; those without one stay.
+    """
+    blocks = _item_blocks(benchmark)
+    if len(blocks) == 1:
+        def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            indexes = _indexes(blocks[0])
+            for batch in batches:
+                keep = np.ones(batch.num_rows, bool)
+                for index in indexes:
+                    keep[[row for row, *_ in find_copies(batch["text"], index)]] = False
+                yield batch.filter(pa.array(keep))
+        return documents.mapInArrow(clean, documents.schema)
+    found = _copies(documents, blocks).select(F.col("doc_id").alias("found_in")).distinct()
     return documents.join(found, documents.doc_id == found.found_in, "left_anti")

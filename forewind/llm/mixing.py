@@ -107,7 +107,8 @@ def mix_sources(documents: DataFrame, evenness: float = TARGET_EVENNESS, max_pas
 
 def mixed_documents(documents: DataFrame) -> DataFrame:
     """``documents`` as the mix reads them: a row for each pass, with the columns
-    mix_pass and mix_position added."""
+    mix_pass and mix_position added, or replaced in an earlier mix."""
     plan = mix_sources(documents).select(
         F.col("doc_id").alias("mix_doc"), F.col("pass").alias("mix_pass"), F.col("position").alias("mix_position"))
+    documents = documents.drop("mix_pass", "mix_position")
     return documents.join(plan, documents.doc_id == plan.mix_doc).drop("mix_doc")
