@@ -76,30 +76,45 @@ def _runs(words: np.ndarray, hashes: np.ndarray, first: np.ndarray):
 
 def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids = pc.fill_null(batch["doc_id"], -1).to_numpy()
+        ids = batch["doc_id"].to_numpy()
         for rows, data, at in chunks(batch["text"]):
             _, words, hashes, first = _sentences(data, at)
-            start, length, runs = _runs(words, hashes, first)
+            start, _, runs = _runs(words, hashes, first)
             text = np.searchsorted(first, start, "right") - 1
             yield pa.RecordBatch.from_arrays(
                 [pa.array(runs.view(np.int64)), pa.array(ids[rows][text].astype(np.int64)),
-                 pa.array((start - first[text]).astype(np.int32)), pa.array(length.astype(np.int32))],
-                ["run", "doc_id", "sentence", "length"])
+                 pa.array((start - first[text]).astype(np.int32))],
+                ["run", "doc_id", "sentence"])
+
+
+def _covered(first: np.ndarray, runs: tuple, text: np.ndarray, sentence: np.ndarray, repeated: np.ndarray) -> np.ndarray:
+    """Whether each sentence lies in one of the ``repeated`` runs, given by text
+    and first sentence. Another text under the same id has other runs there."""
+    start, length, hashes = runs
+    cover = np.zeros(first[-1] + 1, np.int64)
+    if len(start) and len(text):
+        at = first[text] + sentence
+        k = np.minimum(np.searchsorted(start, at), len(start) - 1)
+        k = k[(at < first[text + 1]) & (start[k] == at) & (hashes[k].view(np.int64) == repeated)]
+        np.add.at(cover, start[k], 1)
+        np.add.at(cover, start[k] + length[k], -1)
+    return np.cumsum(cover)[:-1] > 0
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counts = np.zeros((2, batch.num_rows), np.int64)
         texts = []
-        repeated = batch["repeated"].to_pylist()
+        row_of = pc.list_parent_indices(batch["repeated"]).to_numpy()
+        run, sentence = (c.to_numpy() for c in pc.list_flatten(batch["repeated"]).flatten())
         for rows, data, at in chunks(batch["text"]):
-            start, _, _, first = _sentences(data, at)
+            start, words, hashes, first = _sentences(data, at)
+            these = slice(*np.searchsorted(row_of, (rows.start, rows.stop)))
+            covered = _covered(first, _runs(words, hashes, first), row_of[these] - rows.start, sentence[these], run[these])
             for k in range(rows.stop - rows.start):
                 row = rows.start + k
                 begin = start[first[k]:first[k + 1]] - at[k]
-                gone = np.zeros(len(begin), bool)
-                for span in repeated[row] or ():
-                    gone[span["sentence"]:span["sentence"] + span["length"]] = True
+                gone = covered[first[k]:first[k + 1]]
                 counts[:, row] = len(begin), gone.sum()
                 if gone.any():
                     text = data[at[k]:at[k + 1]].tobytes()
@@ -121,17 +136,19 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
 
     White space and the case of A-Z don't matter in comparing. Copies of a whole
     text lose all of its runs, and keep what is too short to be one. Null texts
-    stay null; texts of a single sentence stay, and so do rows without a doc_id.
-    Other columns are ignored.
+    stay null; texts of a single sentence stay. Rows without a doc_id stay whole
+    and are no earlier place for others. Different texts under one doc_id each
+    lose only runs that they have themselves; equal rows stay alike. Other
+    columns are ignored.
     """
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    spans = docs.mapInArrow(_spans, "run long, doc_id long, sentence int, length int")
+    spans = docs.where("doc_id is not null").mapInArrow(_spans, "run long, doc_id long, sentence int")
     spans = stored(spans, "spans")
     first = (spans.groupBy("run").agg(F.min(F.struct("doc_id", "sentence")).alias("first"), F.count("*").alias("places"))
              .where("places > 1").select("run", "first"))
     # A table of its own, so that the join can split a run that very many texts have.
     first = stored(first, "firsts")
     later = (spans.join(first, "run").where(F.struct("doc_id", "sentence") != F.col("first"))
-             .groupBy("doc_id").agg(F.collect_list(F.struct("sentence", "length")).alias("repeated")))
+             .groupBy("doc_id").agg(F.collect_list(F.struct("run", "sentence")).alias("repeated")))
     return docs.join(later, "doc_id", "left").mapInArrow(
         _without, "doc_id long, text string, n_sentences long, n_removed long")
