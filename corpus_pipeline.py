@@ -19,8 +19,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     one from their text, above 2**62, so that every stage can tell them apart."""
     own = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
     docs = docs.withColumn("doc_id", F.coalesce(F.col("doc_id").cast("long"), own))
-    kept = quality.judge_quality(docs, table(spark, data_dir, "labels")).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    return quality.good_texts(docs, table(spark, data_dir, "labels"))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
