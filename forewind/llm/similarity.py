@@ -10,9 +10,10 @@ texts of any length. With 24 groups, the chance that a pair at the threshold
 shares no signature is below 1e-7. Sets of few shingles are signed by each of
 them instead, and lose no pair.
 
-A common passage or template can put very many texts under one signature. Each of
-them is first compared with a few leaders of its signatures, which joins most copies
-of one text. Where a signature still has texts that are not joined, all of its
+A common passage or template can put very many texts under one signature. Texts with
+too many shingles that no other such text has are similar to none of them and leave
+first. Each of the others is compared with a few leaders of its signatures, which joins
+most copies of one text. Where a signature still has texts that are not joined, all of its
 texts are compared block against block: first by min-hash sketches, then those
 with a possible partner by counting shared shingles exactly. Only links that join
 texts become rows, never the pairs themselves.
@@ -31,6 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forewind.llm.components import connected_components
+from forewind.llm.narrow import listed, perhaps_listed
 from forewind.llm.store import kept, stored
 from forewind.llm.words import mix, shingle_sets
 
@@ -43,6 +45,9 @@ TINY = 12
 # A signature shared by more texts than this has its texts compared in blocks, of
 # about so many texts and shingles at most.
 SMALL_GROUP = 16
+# Of larger sets, a slice of one to two times so many shingles shows how many other texts
+# have. Of a similar text's slice it is 75 % on average, and under 55 % once in 1e8 times.
+SLICE, SLICE_PERCENT = 256, 55
 # Texts of a crowded signature that its others are compared with first.
 LEADERS = 3
 BLOCK_TEXTS, BLOCK_SHINGLES = 1024, 1 << 21
@@ -115,10 +120,37 @@ def _drawn(doc_id: str, k: int) -> Column:
     return F.struct(F.xxhash64(doc_id, F.lit(k)).alias("order"), F.col(doc_id).alias("doc_id"))
 
 
-def _led(members: DataFrame) -> DataFrame:
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def low(shingles: np.ndarray, size: float) -> np.ndarray:
+        """The slice of the shingle domain that sets of this size are looked at on."""
+        halvings = max(0, int(np.log2(size / SLICE)))
+        return shingles[:np.searchsorted(shingles, np.uint64((1 << (64 - halvings)) - 1), "right")]
+
+    for batch in batches:
+        slices, asked, least = [], [], []
+        for _, s in shingle_sets(batch["text"], SHINGLE_WORDS):
+            n = max(1, len(s))
+            # A similar text may be larger and have a smaller slice.
+            both = len(low(s, n * 100 / SIMILARITY_PERCENT))
+            slices.append(low(s, n).view(np.int64))
+            asked.append(both)
+            least.append(-(-both * (SIMILARITY_PERCENT if both == len(s) else SLICE_PERCENT) // 100))
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], _lists(slices), pa.array(asked, pa.int32()), pa.array(least, pa.int32())],
+                                         ["doc_id", "slice", "asked", "least"])
+
+
+def _with_common_shingles(texts: DataFrame) -> DataFrame:
+    """The doc_id of texts that share enough shingles with others to be similar to one."""
+    shingles = texts.mapInArrow(_slices, "doc_id long, slice array<long>, asked int, least int").select(
+        "doc_id", "asked", "least", F.posexplode("slice").alias("place", "shingle"))
+    common = shingles.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    return (shingles.where("place < asked").join(common, "shingle", "left_semi")
+            .groupBy("doc_id", "least").agg(F.count("*").alias("n")).where("n >= least").select("doc_id"))
+
+
+def _led(crowd: DataFrame) -> DataFrame:
     """Pairs (a, b) of the texts of crowded signatures with a leader from each
     order: one row per text and order, however many signatures it shares."""
-    crowd = members.where(F.col("size") > SMALL_GROUP).select("signature", "doc_id")
     names = [f"leader_{k}" for k in range(LEADERS)]
     groups = stored(crowd.groupBy("signature").agg(*(F.min(_drawn("doc_id", k)).alias(name) for k, name in enumerate(names))), "leaders")
     first = crowd.join(groups, "signature").groupBy("doc_id").agg(*(F.min(name).alias(name) for name in names))
@@ -127,12 +159,12 @@ def _led(members: DataFrame) -> DataFrame:
         F.least("leader", "doc_id").alias("a"), F.greatest("leader", "doc_id").alias("b"))
 
 
-def _not_joined(members: DataFrame, parts: DataFrame) -> DataFrame:
+def _not_joined(crowd: DataFrame, parts: DataFrame) -> DataFrame:
     """The rows of crowded signatures whose texts are not all in one component, each
     with its block. Texts of the signature's largest component are in the last
     ``main`` blocks and need no comparison with each other; ``rest`` blocks hold the others."""
-    crowd = stored(members.where(F.col("size") > SMALL_GROUP).join(parts, F.col("doc_id") == F.col("node"), "left").select(
-        "signature", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")), "crowd")
+    crowd = stored(crowd.join(parts, F.col("doc_id") == F.col("node"), "left").select(
+        "signature", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")), "components")
     each = crowd.groupBy("signature", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"))
     groups = each.groupBy("signature").agg(F.max(F.struct("n", "shingles", "component")).alias("top"), F.sum("n").alias("n"),
                                            F.sum("shingles").alias("shingles")).where("n > top.n")
@@ -181,15 +213,18 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep))
 
 
-def _verified(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
+def _verified(pairs: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) whose whole texts reach the similarity."""
     side = sketches.select("doc_id", "n_shingles", "sketch")
-    near = (pairs.distinct()
-            .join(side.toDF("a", "n_a", "sketch_a"), "a").join(side.toDF("b", "n_b", "sketch_b"), "b")
-            .where(_near_sizes("n_a", "n_b"))
-            .where(sum(_equal_bytes(F.col("sketch_a")[k], F.col("sketch_b")[k]) for k in range(8)) >= LEAST_EQUAL)
-            .select("a", "b"))
-    full = near.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+    near = kept(pairs.distinct()
+                .join(side.toDF("a", "n_a", "sketch_a"), "a").join(side.toDF("b", "n_b", "sketch_b"), "b")
+                .where(_near_sizes("n_a", "n_b"))
+                .where(sum(_equal_bytes(F.col("sketch_a")[k], F.col("sketch_b")[k]) for k in range(8)) >= LEAST_EQUAL)
+                .select("a", "b"))
+
+    def texts(side: str) -> DataFrame:
+        return perhaps_listed(docs, near.select(F.col(side).alias("doc_id"))).toDF(side, f"text_{side}")
+    full = near.join(texts("a"), "a").join(texts("b"), "b")
     return kept(full.mapInArrow(_counted, "a long, b long"))
 
 
@@ -258,7 +293,7 @@ def _crowd_links(members: DataFrame, sketches: DataFrame, docs: DataFrame) -> Da
              .join(sketches.select("doc_id", "n_shingles", "sketch"), "doc_id"))
     keys = ["signature", "i", "j"]
     near = stored(crowd.groupBy(*keys).applyInArrow(_with_partner, "signature long, i int, j int, doc_id long"), "near")
-    sets = docs.join(near.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(_shingles, "doc_id long, shingles array<long>")
+    sets = listed(docs, near).mapInArrow(_shingles, "doc_id long, shingles array<long>")
     return near.join(sets, "doc_id").groupBy(*keys).applyInArrow(_joined, "a long, b long")
 
 
@@ -282,11 +317,13 @@ def similar_text_components(documents: DataFrame) -> DataFrame:
     members = _shared(alone.select(F.explode("signatures").alias("signature"), "doc_id", "n_shingles"))
     small = members.where(F.col("size") <= SMALL_GROUP).select(
         "signature", F.col("doc_id").alias("a"), F.col("n_shingles").alias("n_a"))
+    crowd = members.where(F.col("size") > SMALL_GROUP).select("signature", "doc_id", "n_shingles")
+    similar = _with_common_shingles(listed(docs, kept(crowd.select("doc_id").distinct())))
+    crowd = stored(crowd.join(similar, "doc_id", "left_semi"), "crowd")
     pairs = (small.join(small.toDF("signature", "b", "n_b"), "signature").where("a < b")
-             .where(_near_sizes("n_a", "n_b")).select("a", "b").union(_led(members)))
-    texts = stored(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "texts")
-    joined = kept(connected_components(_verified(pairs, alone, texts)))
-    apart = _crowd_links(_not_joined(members, joined), alone, docs)
+             .where(_near_sizes("n_a", "n_b")).select("a", "b").union(_led(crowd)))
+    joined = kept(connected_components(_verified(pairs, alone, docs)))
+    apart = _crowd_links(_not_joined(crowd, joined), alone, docs)
     parts = connected_components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).union(apart))
 
     return (sketches.join(first, prints, "left")
