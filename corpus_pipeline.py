@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forewind.llm import contamination, mixing, pii, quality, similarity
+from forewind.llm.narrow import listed, not_listed
 from forewind.llm.queries import pseudonym_key, table
 from forewind.llm.store import stored
 
@@ -25,10 +26,11 @@ def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates, and one row of
     those that share a doc_id."""
-    first = stored(similarity.similar_text_components(docs).where("doc_id = component_id")
-                   .groupBy("doc_id").agg(F.count("*").alias("rows")), "first")
-    once = docs.join(first.where("rows = 1"), "doc_id", "left_semi")
-    return once.union(docs.join(first.where("rows > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    groups = similarity.similar_text_components(docs).groupBy("doc_id").agg(
+        F.count("*").alias("rows"), F.max(F.col("doc_id") != F.col("component_id")).alias("later"))
+    groups = stored(groups.where("later or rows > 1"), "groups")
+    repeated = listed(docs, groups.where("not later")).dropDuplicates(["doc_id"])
+    return not_listed(docs, groups).union(repeated)
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
