@@ -1,42 +1,27 @@
-"""Joins of whole texts with lists of ids that shuffle few texts.
-
-The ids set bits in a table of fixed size, which every task gets. Texts whose bit
-is not set are not on the list and stay where they are read; only the others meet
-the list itself. With more ids than bits the table stops helping, and the join
-shuffles all texts as it would without it.
-"""
+"""Joins of whole texts with lists of ids that shuffle few texts (see
+``forewind.operators.narrow``)."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# 64 bits each: the table has 16 million bits and at most so many rows.
-WORDS = 1 << 18
-_WORD, _BITS = "narrow_word", "narrow_bits"
 
+from forewind.operators import narrow
 
-def _looked_up(rows: DataFrame, ids: DataFrame, found: bool) -> DataFrame:
-    key = F.xxhash64("doc_id")
-    word, bit = F.pmod(key, F.lit(WORDS)), F.shiftrightunsigned(key, 58)
-    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit.cast("int"))
-    table = ids.select(word.alias(_WORD), mask.alias(_BITS)).groupBy(_WORD).agg(F.bit_or(_BITS).alias(_BITS))
-    hit = F.coalesce(F.col(_BITS).bitwiseAND(mask), F.lit(0)) != 0
-    joined = rows.join(F.broadcast(table), word == F.col(_WORD), "inner" if found else "left")
-    return joined.where(hit if found else ~hit).drop(_WORD, _BITS)
+ID = ["doc_id"]
+WORDS = narrow.WORDS
 
 
 def perhaps_listed(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows whose doc_id is in ``ids``, and some others."""
-    return _looked_up(rows, ids, True)
+    return narrow.looked_up(rows, ids, ID, True, WORDS)
 
 
 def listed(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows whose doc_id is in ``ids``; a null is in no list."""
-    return perhaps_listed(rows, ids).join(ids.select("doc_id"), "doc_id", "left_semi").select(rows.columns)
+    return perhaps_listed(rows, ids).join(ids.select(ID), ID, "left_semi").select(rows.columns)
 
 
 def not_listed(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows whose doc_id is not in ``ids``, those with a null among them."""
-    rest = perhaps_listed(rows, ids).join(ids.select("doc_id"), "doc_id", "left_anti").select(rows.columns)
-    return _looked_up(rows, ids, False).union(rest)
+    rest = perhaps_listed(rows, ids).join(ids.select(ID), ID, "left_anti").select(rows.columns)
+    return narrow.looked_up(rows, ids, ID, False, WORDS).union(rest)
