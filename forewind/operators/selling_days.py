@@ -76,9 +76,9 @@ def trailing_history(history: DataFrame, locations: DataFrame,
     twelve rows.
 
     The top twelve per location are taken with a ranking window that Spark
-    limits before the shuffle, and rows are counted with a partial aggregate,
-    so a key with a very large history (such as adjustment lines) sends only
-    twelve rows and one count per task across the network."""
+    limits before the shuffle, so a key with a very large history (such as
+    adjustment lines) sends only twelve rows per task across the network. A
+    location has at least twelve rows if one ranks twelfth."""
     n = cfg.history_months
     w = Window.partitionBy("loc_num").orderBy(
         F.col("month").desc(), F.col("days").desc_nulls_last(),
@@ -86,11 +86,9 @@ def trailing_history(history: DataFrame, locations: DataFrame,
     latest = (history.select("loc_num", "month", "days", "inflation_factor_ending")
               .withColumn("_rank", F.row_number().over(w))
               .filter(F.col("_rank") <= n))
-    counts = (history.groupBy("loc_num").agg(F.count(F.lit(1)).alias("_rows"))
-              .filter(F.col("_rows") >= n))
+    latest = latest.withColumn("_rows", F.count(F.lit(1)).over(Window.partitionBy("loc_num"))).filter(F.col("_rows") == n)
     keys = locations.select("loc_num").distinct()
-    kept = latest.join(counts, "loc_num", "left_semi").join(keys, "loc_num", "left_semi")
-    return (kept.groupBy("loc_num", F.month("month").alias("month_num"))
+    return (latest.join(keys, "loc_num", "left_semi").groupBy("loc_num", F.month("month").alias("month_num"))
             .agg(F.min_by("days", "_rank").alias("days")))
 
 

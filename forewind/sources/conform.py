@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from forewind.config import DEFAULT, ForecastConfig
 from forewind.functions.dates import date_lit, pad_key, parse_date_text
-from forewind.schemas import CONFORMED, DATE_COLUMNS, REQUIRED_DATES
+from forewind.schemas import ADJUSTMENTS, CONFORMED, DATE_COLUMNS, REQUIRED_DATES
 
 
 def normalize_location_key(df: DataFrame, column: str = "loc_num", width: int = 5) -> DataFrame:
@@ -52,7 +52,18 @@ def conform_table(df: DataFrame, name: str, cfg: ForecastConfig = DEFAULT) -> Da
         out = out.dropna(subset=list(required))
     schema = CONFORMED[name]
     out = out.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-    return out.dropDuplicates()
+    return history_without_repeats(out) if name == "sales_monthly" else out.dropDuplicates()
+
+
+def history_without_repeats(history: DataFrame) -> DataFrame:
+    """History rows, exact repeats once, with each location's rows together.
+
+    Few rows repeat, so comparing them before the shuffle would only fill memory.
+    Rows are dealt by location first, which lets later steps reduce a location's
+    rows where they are read; adjustment lines, a large share of all rows, are
+    dealt by month as well."""
+    spread = F.when(F.col("loc_num").isNull() | (F.col("loc_num") == ADJUSTMENTS), F.col("month"))
+    return history.withColumn("_spread", spread).repartition("loc_num", "_spread").dropDuplicates().drop("_spread")
 
 
 def conform_inputs(raw: Mapping[str, DataFrame], cfg: ForecastConfig = DEFAULT) -> dict:
