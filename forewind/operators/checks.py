@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forewind.config import DEFAULT, ForecastConfig
+from forewind.operators.narrow import looked_up
 
 SAMPLE_ROWS = 20
 
@@ -78,13 +79,25 @@ def _conflicts(df: DataFrame, table: str, key_date: str) -> DataFrame:
             .select(F.lit(table).alias("table_name"), "loc_num", "key_date", "n_rows"))
 
 
+def _perhaps_repeated(history: DataFrame, keys: DataFrame) -> DataFrame:
+    """The history of the locations in ``keys`` that have two rows in one month, and
+    some others. A location's months are the bits of a few numbers, one for every
+    five years, so that it sends a few rows and not all its months."""
+    at = F.year("month") * 12 + F.month("month")
+    month = F.call_function("shiftleft", F.lit(1).cast("long"), at % 60)
+    crowded = (history.groupBy("loc_num", F.floor(at / 60).alias("years"))
+               .agg(F.count(F.lit(1)).alias("n"), F.bit_count(F.bit_or(month)).alias("n_months"))
+               .where("n > n_months").join(keys, "loc_num", "left_semi"))
+    return looked_up(history, crowded, ["loc_num"], True)
+
+
 def check_unique_keys(locations: DataFrame, history: DataFrame, cannibalization: DataFrame,
                       reinvestment: DataFrame) -> DataFrame:
     """Keys with two or more conformed rows, which would multiply forecast rows.
-    History counts only for locations being forecast; the count runs first, so
-    only the few conflicting keys meet the location list."""
+    History counts only for locations being forecast, and only those with two rows
+    in a month are counted by month."""
     keys = locations.select("loc_num").distinct()
-    hist = _conflicts(history, "sales_monthly", "month").join(keys, "loc_num", "left_semi")
+    hist = _conflicts(_perhaps_repeated(history, keys), "sales_monthly", "month").join(keys, "loc_num", "left_semi")
     return (_conflicts(locations, "locations", "date_forecast")
             .unionByName(hist)
             .unionByName(_conflicts(cannibalization, "cannibalization", "month"))
