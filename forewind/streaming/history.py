@@ -20,18 +20,16 @@ from pyspark.sql import types as T
 
 from forewind.config import DEFAULT, ForecastConfig
 from forewind.functions.dates import parse_date_text
-from forewind.schemas import CONFORMED, RAW, struct
+from forewind.schemas import ADJUSTMENTS, CONFORMED, RAW, struct
 from forewind.sources.conform import conform_table
 from forewind.streaming.source import read_table
-from forewind.workspace import shared_dir
+from forewind.workspace import keep_partitions_open, shared_dir
 
 COLUMNS = CONFORMED["sales_monthly"].fieldNames()
 HISTORY = T.StructType(CONFORMED["sales_monthly"].fields + struct(("year", T.IntegerType()), ("batch", T.LongType())).fields)
 COUNTS = ("n_rows", "n_locations", "total_days", "n_levels")
 FIGURES = struct(("month", T.DateType()), *((name, T.LongType()) for name in COUNTS), ("level_sum", T.DoubleType()),
                  ("batch", T.LongType()))
-# Lines under this key are adjustments and belong to no location.
-ADJUSTMENTS = "00000"
 
 
 def figures_of(rows: DataFrame) -> DataFrame:
@@ -62,10 +60,13 @@ def load_batch(batch: DataFrame, number: int, out_dir: str, cfg: ForecastConfig
     spark = batch.sparkSession
     batch.where(parse_date_text("month").isNull()).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={number}")
     arrived = conform_table(batch, "sales_monthly", cfg).withColumn("year", F.year("month"))
-    years = [row.year for row in arrived.select("year").distinct().collect()]
+    # Repeats need not be compared to know the years.
+    years = [row.year for row in batch.select(F.year(parse_date_text("month")).alias("year")).distinct().collect() if row.year is not None]
     before = read_table(spark, f"{out_dir}/history", HISTORY).where(F.col("year").isin(years) & (F.col("batch") < number))
-    same = [arrived[c].eqNullSafe(before[c]) for c in COLUMNS]
-    (arrived.join(before, same, "left_anti").withColumn("batch", F.lit(number).cast("long"))
+    if not before.isEmpty():
+        arrived = arrived.join(before, [arrived[c].eqNullSafe(before[c]) for c in COLUMNS], "left_anti")
+    keep_partitions_open(spark)
+    (arrived.withColumn("batch", F.lit(number).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year", "batch").parquet(f"{out_dir}/history"))
     loaded = read_table(spark, f"{out_dir}/history", HISTORY).where(F.col("year").isin(years) & (F.col("batch") == number))
     added = figures_of(with_new_locations(loaded, before))
