@@ -22,14 +22,13 @@ from forewind.llm.words import BYTE_VALUES, SPACED, chunks, find_words, hash_run
 WINDOW_WORDS = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
-# Labelled rows that fit the forest and its threshold, chosen by a hash of their id.
-LABELLED_ROWS = 20_000
-TREES, TREE_ROWS = 128, 256
+TREES, DEPTH = 128, 8
 # Rejecting a good text weighs as much as keeping this many bad ones.
 GOOD_WEIGHT = 5.0
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper",
           "n_distinct_words"]
+N_FEATURES = 4
 STATISTICS_SCHEMA = "doc_id long, " + ", ".join(f"{c} long" for c in COUNTS)
 
 SYMBOL = np.zeros(256, bool)
@@ -122,62 +121,83 @@ class Forest:
     split: np.ndarray
     path: np.ndarray
 
-    def path_lengths(self, x: np.ndarray) -> np.ndarray:
-        total = np.zeros(len(x))
+    def nodes(self, x: np.ndarray) -> Iterator[np.ndarray]:
+        """For each tree, the node where each row of ``x`` ends."""
         rows = np.arange(len(x))
-        for feature, split, path in zip(self.feature, self.split, self.path, strict=True):
+        for feature, split in zip(self.feature, self.split, strict=True):
             node = np.zeros(len(x), np.int64)
             while True:
                 f = feature[node]
                 if (f < 0).all():
                     break
                 node = np.where(f < 0, node, 2 * node + 1 + (x[rows, f] >= split[node]))
-            total += path[node]
-        return total / len(self.feature)
+            yield node
+
+    def path_lengths(self, x: np.ndarray) -> np.ndarray:
+        """Mean path length of each row, to three decimals."""
+        total = sum((path[node] for path, node in zip(self.path, self.nodes(x), strict=True)), np.zeros(len(x)))
+        return np.round(total / len(self.feature), 3)
 
 
-def grow_forest(x: np.ndarray, margin: np.ndarray, trees: int = TREES, tree_rows: int = TREE_ROWS,
-                seed: int = 11) -> Forest:
-    """An isolation forest over the rows of ``x``. Splits reach ``margin`` beyond
-    the values seen, so that values outside them soon stand alone."""
+def _node_ranges(rows: DataFrame, forest: Forest, level: int) -> list:
+    """How many ``rows`` reach each node of a level, and their least and largest features."""
+    def ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = _features_of(batch)
+            found = []
+            for tree, node in enumerate(forest.nodes(x) if len(x) else ()):
+                order = np.argsort(node, kind="stable")
+                order = order[np.searchsorted(node[order], 2 ** level - 1):]
+                if len(order):
+                    ids, at, n = np.unique(node[order], return_index=True, return_counts=True)
+                    low, high = (f.reduceat(x[order], at, axis=0) for f in (np.minimum, np.maximum))
+                    found.append(np.column_stack([np.full(len(ids), tree), ids, n, low, high]))
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(found).T], names)
+
+    ends = [f"{end}{k}" for end in ("low", "high") for k in range(N_FEATURES)]
+    names = ["tree", "node", "n", *ends]
+    found = rows.mapInArrow(ranges, ", ".join(f"{name} double" for name in names)).groupBy("tree", "node").agg(
+        F.sum("n").alias("n"), *((F.min if end.startswith("low") else F.max)(end).alias(end) for end in ends))
+    return sorted(tuple(row) for row in found.collect())
+
+
+def grow_forest(rows: DataFrame, margin: np.ndarray, trees: int = TREES, depth: int = DEPTH, seed: int = 11) -> Forest:
+    """An isolation forest over all ``rows``, which have the columns of COUNTS.
+
+    All trees grow by one level at a time: tasks find the range of the rows in each
+    node, and only these ranges, at most 256 a tree, are gathered to draw the splits.
+    Splits reach ``margin`` beyond the values seen, so that values outside them soon
+    stand alone."""
     rng = np.random.default_rng(seed)
-    depth = int(np.ceil(np.log2(tree_rows)))
     nodes = 2 ** (depth + 1) - 1
-    feature, split, path = np.full((trees, nodes), -1), np.zeros((trees, nodes)), np.zeros((trees, nodes))
-    for t in range(trees):
-        todo = [(0, 0, x[rng.choice(len(x), min(tree_rows, len(x)), replace=False)])]
-        while todo:
-            node, level, rows = todo.pop()
-            low, high = rows.min(0), rows.max(0)
+    forest = Forest(np.full((trees, nodes), -1), np.zeros((trees, nodes)), np.zeros((trees, nodes)))
+    for level in range(depth + 1):
+        for tree, node, n, *ends in _node_ranges(rows, forest, level):
+            t, k = int(tree), int(node)
+            low, high = np.array(ends[:N_FEATURES]), np.array(ends[N_FEATURES:])
             open_to = np.flatnonzero(high - low + margin > 0)
-            if level == depth or len(rows) == 1 or not len(open_to):
-                path[t, node] = level + _mean_path(len(rows))
+            if level == depth or n == 1 or not len(open_to):
+                forest.path[t, k] = level + _mean_path(n)
                 continue
             f = rng.choice(open_to)
-            at = rng.uniform(low[f] - margin[f], high[f] + margin[f])
-            feature[t, node], split[t, node] = f, at
-            right = rows[:, f] >= at
-            for child, part in ((2 * node + 1, rows[~right]), (2 * node + 2, rows[right])):
-                if len(part):
-                    todo.append((child, level + 1, part))
-                else:
-                    path[t, child] = level + 1
-    return Forest(feature, split, path)
-
-
-def calibrated_threshold(paths: np.ndarray, good: np.ndarray, good_weight: float = GOOD_WEIGHT) -> float:
-    """The path length below which rejecting costs least on labelled rows."""
-    if not good.any() or good.all():
+            forest.feature[t, k], forest.split[t, k] = f, rng.uniform(low[f] - margin[f], high[f] + margin[f])
+            # Holds for a child that no row reaches.
+            forest.path[t, 2 * k + 1:2 * k + 3] = level + 1
+    return forest
+
+
+def calibrated_threshold(paths: np.ndarray, good: np.ndarray, bad: np.ndarray, good_weight: float = GOOD_WEIGHT) -> float:
+    """The path length below which rejecting costs least, from the numbers of good
+    and bad rows at each of the ascending ``paths``."""
+    if not good.any() or not bad.any():
         return 0.0
-    order = np.argsort(paths, kind="stable")
-    cost = np.cumsum(np.where(good[order], good_weight, -1.0))
-    ends = np.append(paths[order][1:] > paths[order][:-1], True)
-    cost[~ends] = np.inf
+    cost = np.cumsum(good_weight * good - bad)
     best = int(np.argmin(cost))
     if cost[best] >= 0:
         return 0.0
-    above = paths[order][best + 1] if best + 1 < len(order) else paths[order][best] + 1
-    return float((paths[order][best] + above) / 2)
+    above = paths[best + 1] if best + 1 < len(paths) else paths[best] + 1
+    return float((paths[best] + above) / 2)
 
 
 def _base_failed(n_words, n_repeat_words):
@@ -185,33 +205,53 @@ def _base_failed(n_words, n_repeat_words):
     return (n_words < MIN_WORDS) | (100 * n_repeat_words > MAX_REPEAT_PERCENT * n_words)
 
 
-def _fitted(counts: DataFrame, labels: DataFrame, labelled_rows: int) -> tuple[Forest | None, float]:
-    """A forest grown on good texts and the path length below which it rejects."""
+def _features_of(batch: pa.RecordBatch) -> np.ndarray:
+    return features(np.stack([batch[c].to_numpy() for c in COUNTS]))
+
+
+def _fitted(counts: DataFrame, labels: DataFrame) -> tuple[Forest | None, float]:
+    """A forest grown on all good texts and the path length below which it rejects,
+    set by all labelled ones."""
     marks = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    sample = (counts.where(~_base_failed(F.col("n_words"), F.col("n_repeat_words"))).join(marks, "doc_id")
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled_rows).select("quality", *COUNTS).toPandas())
-    good = sample["quality"].to_numpy() == 1
-    x = features(sample[COUNTS].to_numpy().T) if len(sample) else np.zeros((0, 4))
-    forest = grow_forest(x[good], x.std(0)) if good.any() else None
-    return forest, calibrated_threshold(forest.path_lengths(x), good) if forest else 0.0
+    labelled = stored(counts.where(~_base_failed(F.col("n_words"), F.col("n_repeat_words"))).join(marks, "doc_id")
+                      .select((F.col("quality") == 1).alias("good"), *COUNTS), "labelled")
+    if labelled.where("good").isEmpty():
+        return None, 0.0
+
+    def values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in _features_of(batch).T], names)
+
+    names = [f"f{k}" for k in range(N_FEATURES)]
+    spread = labelled.mapInArrow(values, ", ".join(f"{name} double" for name in names)).agg(*map(F.stddev_pop, names)).first()
+    forest = grow_forest(labelled.where("good").select(*COUNTS), np.array(spread, float))
+
+    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(forest.path_lengths(_features_of(batch))), batch["good"]], ["path", "good"])
+
+    # Path lengths have three decimals, so there are few different ones.
+    paths = labelled.mapInArrow(measured, "path double, good boolean").groupBy("path").agg(
+        F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")).toPandas().sort_values("path")
+    return forest, calibrated_threshold(*(paths[c].to_numpy() for c in ("path", "good", "bad")))
 
 
-def judge_quality(documents: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS) -> DataFrame:
+def judge_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per document: doc_id, its counts, base_failed (under 20 words, or
     over 30 % of them in repeated eight-word windows), path_length and kept.
 
-    ``labels`` has doc_id and quality (1 good, 0 bad); at most ``labelled_rows``
-    of them, chosen by a hash of the id, fit the forest. Without good and bad
+    ``labels`` has doc_id and quality (1 good, 0 bad); all of them fit the forest
+    and its threshold. Without good and bad
     labelled rows the fixed rules decide alone. Null texts count as empty and
     fail. Other columns are ignored.
     """
     counts = stored(rule_statistics(documents), "statistics")
-    forest, threshold = _fitted(counts, labels, labelled_rows)
+    forest, threshold = _fitted(counts, labels)
     counts = counts.withColumn("base_failed", _base_failed(F.col("n_words"), F.col("n_repeat_words")))
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = features(np.stack([batch[c].to_numpy() for c in COUNTS]))
+            values = _features_of(batch)
             paths = forest.path_lengths(values) if forest else np.zeros(len(values))
             failed = batch["base_failed"].to_numpy(zero_copy_only=False)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(paths), pa.array(~failed & (paths >= threshold))],
@@ -220,13 +260,13 @@ def judge_quality(documents: DataFrame, labels: DataFrame, labelled_rows: int =
     return counts.mapInArrow(judged, f"{STATISTICS_SCHEMA}, base_failed boolean, path_length double, kept boolean")
 
 
-def good_texts(documents: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS) -> DataFrame:
+def good_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``documents`` that ``judge_quality`` keeps, with all columns.
 
     Each row is judged where it is read, by its own text, so that no text is
     shuffled; the statistics are counted once more for that.
     """
-    forest, threshold = _fitted(rule_statistics(documents), labels, labelled_rows)
+    forest, threshold = _fitted(rule_statistics(documents), labels)
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
