@@ -36,10 +36,15 @@ def parse_date_text(c) -> Column:
     including impossible dates such as 2018-10-32, becomes NULL.
 
     Once the shape is checked, Spark's own date cast does the parsing and
-    rejects impossible dates; it is much cheaper than a pattern formatter."""
+    rejects impossible dates; it is much cheaper than a pattern formatter. Most
+    dates are written yyyy-MM-dd, which their hyphens and last digit tell from all
+    other text that the cast accepts, so that only the rest is matched with patterns."""
     s = col(c).cast("string")
+    usual = ((F.length(s) == 10) & (F.substring(s, 5, 1) == "-") & (F.substring(s, 8, 1) == "-")
+             & F.substring(s, -1, 1).between("0", "9"))
     compact = F.concat_ws("-", F.substring(s, 1, 4), F.substring(s, 5, 2), F.substring(s, 7, 2))
-    return (F.when(s.rlike(DELIMITED_DATE), F.translate(s, "/", "-").try_cast("date"))
+    return (F.when(usual, s.try_cast("date"))
+            .when(s.rlike(DELIMITED_DATE), F.translate(s, "/", "-").try_cast("date"))
             .when(s.rlike(COMPACT_DATE), compact.try_cast("date")))
 
 

@@ -50,6 +50,7 @@ def test_pad_key_never_shortens(spark):
     ("2024-2-3", D(2024, 2, 3)), ("2024-02-30", None), ("2018-10-32", None), ("null", None),
     ("NULL", None), ("", None), (None, None), (" 2024-05-20", None), ("2024-05-20T00:00", None),
     ("24-05-20", None), ("2024.05.20", None), ("202405201", None), ("2023-02-29", None),
+    ("2024-05-2 ", None), ("2024-05-2T", None), (" 024-05-20", None), ("2024-5-20T", None),
 ])
 def test_parse_date_text(spark, text, expected):
     assert one(spark, parse_date_text("s"), "s string", [(text,)]) == [expected]
