@@ -32,7 +32,7 @@ from forewind.sources import readers
 from forewind.streaming import history as history_stream
 from forewind.streaming import restatements as stream_ops
 from forewind.streaming.source import stream_source
-from forewind.workspace import table_dir
+from forewind.workspace import size_shuffles, staged, table_dir
 
 LIVE = DEFAULT
 BACKTEST = DEFAULT.backtest()
@@ -100,12 +100,14 @@ def filter_reported_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_analog_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cal_ops.latest_analog_rows(cal_ops.filter_reported_months(_history(spark, data_dir), LIVE))
+    size_shuffles(spark, [f"{data_dir}/sales_monthly.parquet"])
+    # History is read twice, for its latest months and for their rows, so repeats are dropped before.
+    reported = filter_reported_months(spark, data_dir).select("loc_num", "month", "days")
+    return cal_ops.latest_analog_rows(staged(reported, "reported_days"))
 
 
 def median_analog_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    reported = cal_ops.filter_reported_months(_history(spark, data_dir), LIVE)
-    return cal_ops.median_analog_days(cal_ops.latest_analog_rows(reported))
+    return cal_ops.median_analog_days(latest_analog_rows(spark, data_dir))
 
 
 def relabel_leap_donors(spark: SparkSession, data_dir: str) -> DataFrame:
