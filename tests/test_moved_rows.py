@@ -30,3 +30,11 @@ def shuffle_keys(df):
 def test_typical_days_read_history_without_repeats(spark, small_dir):
     files = queries.median_analog_days(spark, small_dir).inputFiles()
     assert files and not [name for name in files if "sales_monthly" in name]
+
+
+def test_forecast_rows_are_compared_where_they_are_made(spark, small_dir):
+    inputs = ForecastInputs.read(spark, small_dir)
+    before = ForecastPlan(inputs)
+    after = ForecastPlan(inputs.replace(sales_monthly=inputs.sales_monthly.where("month < '2026-06-01'")), bounds=before.bounds)
+    keys = shuffle_keys(forecast_changes(before, after))
+    assert keys and not [k for k in keys if {"loc_num", "month"} <= set(k)]
