@@ -38,3 +38,13 @@ def test_forecast_rows_are_compared_where_they_are_made(spark, small_dir):
     after = ForecastPlan(inputs.replace(sales_monthly=inputs.sales_monthly.where("month < '2026-06-01'")), bounds=before.bounds)
     keys = shuffle_keys(forecast_changes(before, after))
     assert keys and not [k for k in keys if {"loc_num", "month"} <= set(k)]
+
+
+def test_vintages_are_compared_with_one_shuffle(spark, no_broadcasts):
+    days = [dt.date(2025, m, 20) for m in (1, 2)]
+    locations = spark.createDataFrame([("1", d) for d in days], "loc_num string, date_forecast date")
+    rows = spark.createDataFrame([("1", d, dt.date(2025, 6, 1), k, 1.0) for k, d in enumerate(days)],
+                                 "loc_num string, date_forecast date, month date, days int, inflation_factor double")
+    changes = vintage_changes(rows, locations)
+    assert not [k for k in shuffle_keys(changes) if "month" in k]
+    assert [(r.change, r.days_before, r.days_after) for r in changes.collect()] == [("kept", 0, 1)]
