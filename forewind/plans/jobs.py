@@ -30,7 +30,7 @@ from forewind.plans.forecast import (INPUT_TABLES, ForecastInputs, ForecastPlan,
 from forewind.schemas import FORECAST_COLUMNS, FORECAST_OUTPUT
 from forewind.sources.conform import conform_report, conform_table
 from forewind.sources.readers import read_raw_inputs
-from forewind.workspace import keep_partitions_open, materialize, size_shuffles, staged
+from forewind.workspace import COMPRESSION, keep_partitions_open, materialize, size_shuffles, staged
 
 CONFORM_TABLES = ("locations", "sales_monthly", "projects", "cannibalization",
                   "reinvestment_factors", "sales_restatements")
@@ -42,7 +42,7 @@ VINTAGES_AT_ONCE = 4
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace the table at ``path`` and return it as written. With
     ``partition_by``, only the partitions present in ``df`` are replaced."""
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("compression", COMPRESSION)
     if partition_by:
         keep_partitions_open(df.sparkSession)
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
