@@ -48,3 +48,17 @@ def test_vintages_are_compared_with_one_shuffle(spark, no_broadcasts):
     changes = vintage_changes(rows, locations)
     assert not [k for k in shuffle_keys(changes) if "month" in k]
     assert [(r.change, r.days_before, r.days_after) for r in changes.collect()] == [("kept", 0, 1)]
+
+
+def test_known_history_is_not_written_for_every_vintage(spark, small_dir, scratch, monkeypatch):
+    written, stage = [], jobs.staged
+
+    def counted(df, name):
+        out = stage(df, name)
+        written.append(out.count())
+        return out
+    monkeypatch.setattr(jobs, "staged", counted)
+    out = tempfile.mkdtemp(prefix="known-", dir=scratch)
+    jobs.backtest_as_known_job(spark, small_dir, out + "/work", out + "/out", DEFAULT)
+    history = jobs.read_conformed(spark, out + "/work", "sales_monthly").count()
+    assert history < sum(written) < 5 * history
