@@ -54,6 +54,7 @@ def _conformed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def _plan(spark: SparkSession, data_dir: str, *attach: str, cfg=LIVE) -> ForecastPlan:
     """A plan that attaches only the named inputs and reads no other tables."""
     names = ("locations", "sales_monthly", *filter(None, map(ATTACHMENTS.get, attach)))
+    size_shuffles(spark, [f"{data_dir}/{name}.parquet" for name in names])
     return ForecastPlan(ForecastInputs.read(spark, data_dir, LIVE, names, stage_history=True), cfg, attach=attach)
 
 
