@@ -2,9 +2,8 @@
 
 A corpus has far fewer different words than words. So texts are split into words
 (letters with the space before them, numbers, signs, white space), the different
-words of each block of texts are sent out together with the places where they
-stand, each is encoded where equal words of all blocks meet, and its ids return to
-the block, which puts them in order again.
+words of each block of texts are sent out, each is encoded where equal words of all
+blocks meet, and its ids return to the block, which puts them in the order of its texts.
 
 Ids are kept as little-endian unsigned 32-bit integers, the layout of token files.
 """
@@ -16,6 +15,7 @@ import re
 import unicodedata
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -34,9 +34,10 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 BLOCK_CHARS = 1 << 23
 BLOCK_TEXTS = 1 << 17
 # Each block's words are dealt to so many parts.
-PARTS = 256
+PARTS = 64
 EXPLODED = pa.schema([("part", pa.int32()), ("block", pa.int64()), *((name, pa.binary()) for name in (
-    "words", "places", "counts", "texts"))])
+    "words", "sizes", "texts", "parts", "sequence"))])
+ENCODED = ["part", "block", "ids", "sizes", "texts", "parts", "sequence"]
 # Words whose ids a task remembers; it starts afresh beyond them.
 KNOWN_WORDS = 1 << 18
 
@@ -70,7 +71,7 @@ def packed(**columns) -> bytes:
     """Columns of equal length as one compressed byte string."""
     batch = pa.RecordBatch.from_pydict(columns)
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=3))) as writer:
         writer.write_batch(batch)
     return sink.getvalue().to_pybytes()
 
@@ -79,14 +80,16 @@ def unpacked(data: bytes) -> pa.RecordBatch:
     return pa.ipc.open_stream(data).read_next_batch()
 
 
-def split_bytes(numbers: np.ndarray) -> dict[str, np.ndarray]:
-    """Small numbers as one column for each of their four bytes: the higher ones
+def packed_numbers(numbers) -> bytes:
+    """Numbers under 2**32 as one column for each of their four bytes: the higher ones
     are mostly zero and take no room once packed."""
-    return dict(zip("abcd", np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T)))
+    return packed(**dict(zip("abcd", np.ascontiguousarray(np.asarray(numbers, "<u4").view(np.uint8).reshape(-1, 4).T))))
 
 
-def joined_bytes(parts: list[pa.RecordBatch]) -> np.ndarray:
-    return np.concatenate([np.stack([column.to_numpy() for column in part.columns], axis=1) for part in parts]).view("<u4").ravel()
+def unpacked_numbers(data: bytes | None) -> np.ndarray:
+    if not data:
+        return np.zeros(0, "<u4")
+    return np.stack([column.to_numpy() for column in unpacked(data).columns], axis=1).view("<u4").ravel()
 
 
 def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list]]:
@@ -106,42 +109,36 @@ def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list]
 
 
 def explode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each block's different words with the places where they stand, dealt by a
-    checksum of the word: equal words of all blocks get the same ``part``. One row
-    per block also tells its texts and how many words each holds.
+    """Each block's different words, dealt by a checksum of the word: equal words of
+    all blocks get the same ``part``. One row per block also tells its texts, how many
+    words each holds and which, by numbers that are smallest for the most frequent.
 
     A text with letters that the libraries may class differently counts as one
     word, which the encoder splits by itself."""
     split, newer = regex.compile(SPLIT).findall, newer_letters()
-    task = TaskContext.get().partitionId() << 32
+    task = TaskContext.get().partitionId()
     for number, (ids, texts) in enumerate(text_blocks(batches)):
         words = Numbers()
         found = []
         for text in texts:
             pieces = [text] if not text.isascii() and newer.search(text) else split(text)
             found.append(np.fromiter(map(words.__getitem__, pieces), np.int32, len(pieces)))
-        # Words in the order of their parts, and the places of each in a row.
-        part = np.fromiter((crc32(w.encode()) % PARTS for w in words), np.int64, len(words))
-        order = np.argsort(part, kind="stable")
+        sequence = np.concatenate(found)
+        often = np.argsort(-np.bincount(sequence, minlength=len(words)), kind="stable")
         rank = np.empty(len(words), np.int32)
-        rank[order] = np.arange(len(words), dtype=np.int32)
-        word = rank[np.concatenate(found)] if len(words) else np.zeros(0, np.int32)
-        places = np.argsort(word, kind="stable")
-        counts = np.bincount(word, minlength=len(words))
-        begin = np.concatenate(([0], np.cumsum(counts)))
-        steps = np.diff(places, prepend=0)
-        steps[begin[:-1]] = places[begin[:-1]]
-        spelled = pa.array(list(words), pa.string()).take(pa.array(order))
+        rank[often] = np.arange(len(words), dtype=np.int32)
+        part = np.fromiter((crc32(w.encode()) % PARTS for w in words), np.uint8, len(words))[often]
+        order = np.argsort(part, kind="stable")
         edges = np.searchsorted(part[order], np.arange(PARTS + 1))
+        spelled = list(words)
         rows = []
         for k in np.flatnonzero(np.diff(edges)):
-            a, b = edges[k], edges[k + 1]
-            rows.append({"part": int(k), "block": task + number, "words": packed(word=spelled[a:b]), "texts": None,
-                         "places": packed(**split_bytes(steps[begin[a]:begin[b]])),
-                         "counts": packed(n=counts[a:b].astype(np.int32))})
-        rows = rows or [{"part": number % PARTS, "block": task + number, "words": None, "places": None, "counts": None}]
-        rows[0]["texts"] = packed(key=ids, n=[len(f) for f in found])
-        yield pa.RecordBatch.from_pylist(rows, EXPLODED)
+            own = [spelled[w] for w in often[order[edges[k]:edges[k + 1]]]]
+            rows.append({"part": int(k), "words": packed(spelled=["".join(own)]), "sizes": packed_numbers([len(w) for w in own])})
+        rows = rows or [{"part": (task + number) % PARTS}]
+        rows[(task + number) % len(rows)] |= {"texts": packed(key=ids, n=[len(f) for f in found]), "parts": packed(part=part),
+                                              "sequence": packed_numbers(rank[sequence])}
+        yield pa.RecordBatch.from_pylist([row | {"block": (task << 32) + number} for row in rows], EXPLODED)
 
 
 def encode_words(ranks: dict[bytes, int]):
@@ -150,45 +147,42 @@ def encode_words(ranks: dict[bytes, int]):
         encoder = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         known = {}
         for batch in batches:
-            coded = []
-            for words in batch.column("words").to_pylist():
+            coded, sizes = [], []
+            for words, lengths in zip(batch.column("words").to_pylist(), batch.column("sizes").to_pylist()):
                 if len(known) > KNOWN_WORDS:
                     known = {}
                 found = []
-                for word in unpacked(words)["word"].to_pylist() if words else ():
+                spelled, at = unpacked(words)["spelled"][0].as_py() if words else "", 0
+                for length in unpacked_numbers(lengths).tolist():
+                    word = spelled[at:at + length]
+                    at += length
                     ids = known.get(word)
                     if ids is None:
                         ids = known[word] = encoder.encode_ordinary(word)
                     found.append(ids)
-                coded.append(packed(ids=pa.array(found, pa.list_(pa.int32()))))
-            yield pa.RecordBatch.from_arrays([batch.column("block"), pa.array(coded, pa.binary()), *map(batch.column, (
-                "places", "counts", "texts"))], names=["block", "ids", "places", "counts", "texts"])
+                coded.append(packed_numbers(list(chain.from_iterable(found))))
+                sizes.append(packed_numbers([len(ids) for ids in found]))
+            yield pa.RecordBatch.from_arrays([*map(batch.column, ("part", "block")), pa.array(coded, pa.binary()), pa.array(
+                sizes, pa.binary()), *map(batch.column, ("texts", "parts", "sequence"))], names=ENCODED)
     return run
 
 
 def texts_of_block(schema: pa.Schema):
     """Put the ids of a block's words in the order of its texts."""
     def run(block: pa.Table) -> pa.Table:
-        def gathered(name, column):
-            parts = [unpacked(data)[column] for data in block[name].to_pylist() if data]
-            return pa.concat_arrays(parts) if parts else pa.array([], pa.int32())
-
-        texts = next(unpacked(data) for data in block["texts"].to_pylist() if data)
-        tokens = np.zeros(0, "<u4")
-        stop = np.zeros(1, np.int64)
-        counts = gathered("counts", "n").to_numpy()
-        if len(counts):
-            steps = np.cumsum(joined_bytes([unpacked(data) for data in block["places"].to_pylist() if data]), dtype=np.int64)
-            ids = gathered("ids", "ids")
-            # Steps start afresh with each word.
-            begin = np.cumsum(counts) - counts
-            before = np.where(begin > 0, steps[begin - 1], 0)
-            word = np.empty(len(steps), np.int32)
-            word[steps - np.repeat(before, counts)] = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
-            offsets = ids.offsets.to_numpy()
-            length = np.diff(offsets)[word]
-            stop = np.concatenate(([0], np.cumsum(length, dtype=np.int64)))
-            tokens = ids.values.to_numpy()[np.repeat(offsets[:-1][word] - stop[:-1], length) + np.arange(stop[-1])].astype("<u4")
+        block = block.sort_by("part")
+        texts, parts, sequence = (next(filter(None, block[name].to_pylist())) for name in ("texts", "parts", "sequence"))
+        ids, sizes = (np.concatenate([unpacked_numbers(data) for data in block[name].to_pylist()]) for name in ("ids", "sizes"))
+        # Words came in the order of their parts, and of their numbers in each part.
+        order = np.argsort(unpacked(parts)["part"].to_numpy(), kind="stable")
+        place = np.empty(len(order), np.int32)
+        place[order] = np.arange(len(order), dtype=np.int32)
+        word = place[unpacked_numbers(sequence)]
+        texts = unpacked(texts)
+        begin = np.cumsum(sizes, dtype=np.int64) - sizes
+        length = sizes[word]
+        stop = np.concatenate(([0], np.cumsum(length, dtype=np.int64)))
+        tokens = ids[np.repeat(begin[word] - stop[:-1], length) + np.arange(stop[-1])]
         ends = stop[np.concatenate(([0], np.cumsum(texts["n"].to_numpy())))] * 4
         column = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(tokens)])
         return pa.Table.from_arrays([texts["key"].cast(schema.field(0).type), column.cast(pa.binary())], schema=schema)
@@ -203,9 +197,9 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", k
     partitions that very frequent words make large, and encodes them once in each.
     """
     words = docs.select(F.col(key), F.col(text).cast("string")).mapInArrow(
-        explode_words, "part int, block long, words binary, places binary, counts binary, texts binary")
+        explode_words, "part int, block long, words binary, sizes binary, texts binary, parts binary, sequence binary")
     encoded = words.hint("rebalance", "part").mapInArrow(
-        encode_words(ranks), "block long, ids binary, places binary, counts binary, texts binary")
+        encode_words(ranks), "part int, block long, ids binary, sizes binary, texts binary, parts binary, sequence binary")
     result = T.StructType([T.StructField(key, docs.schema[key].dataType), T.StructField("ids", T.BinaryType())])
     return encoded.groupBy("block").applyInArrow(texts_of_block(to_arrow_schema(result)), result)
 

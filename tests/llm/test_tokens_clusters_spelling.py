@@ -36,6 +36,16 @@ def test_tokens_equal_encoding_each_text_alone(spark, ranks):
     assert tokens.decode_tokens(tokens.encode_texts(docs.limit(0), ranks), ranks).collect() == []
 
 
+def test_words_take_less_room_than_their_texts(spark):
+    # Texts of words that are made up for the test.
+    rng = np.random.default_rng(3)
+    texts = [" ".join(f"w{n}" for n in rng.zipf(1.3, 400) % 5000) for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    columns = [field.name for field in tokens.EXPLODED if field.type == "binary"]
+    rows = docs.mapInArrow(tokens.explode_words, "part int, block long, " + ", ".join(f"{c} binary" for c in columns)).collect()
+    assert sum(len(row[c] or b"") for row in rows for c in columns) < 0.8 * sum(map(len, texts))
+
+
 def test_ranks_are_read_from_text(tmp_path):
     path = tmp_path / "ranks"
     path.write_bytes(b"".join(base64.b64encode(t) + b" %d\n" % k for k, t in enumerate([b"a", b"\xff", b"a\n"])))
