@@ -52,11 +52,11 @@ def latest_analog_rows(history: DataFrame) -> DataFrame:
 def median_analog_days(rows: DataFrame) -> DataFrame:
     """Exact median of ``days`` per layout, NULLs ignored, truncated to an integer.
 
-    ``median`` keeps a count per distinct value, so its buffer stays as small
-    as the number of distinct day counts and it aggregates partially before
-    the shuffle."""
-    return (rows.groupBy(*KEY, "year_ref")
-            .agg(F.median("days").cast("int").alias("days_max"))
+    Rows are counted by ``days`` first, a few dozen values per layout, so the
+    median is taken over these counts and not row by row."""
+    return (rows.groupBy(*KEY, "year_ref", "days").agg(F.count(F.lit(1)).alias("n_rows"))
+            .groupBy(*KEY, "year_ref")
+            .agg(F.percentile("days", 0.5, F.col("n_rows")).cast("int").alias("days_max"))
             .select(*CALENDAR_COLUMNS))
 
 

@@ -32,6 +32,10 @@ def test_typical_days_read_history_without_repeats(spark, small_dir):
     assert files and not [name for name in files if "sales_monthly" in name]
 
 
+def test_typical_days_are_taken_over_counts_of_days(spark, small_dir):
+    assert [keys for keys in shuffle_keys(queries.median_analog_days(spark, small_dir)) if "days" in keys]
+
+
 def test_forecast_rows_are_compared_where_they_are_made(spark, small_dir):
     inputs = ForecastInputs.read(spark, small_dir)
     before = ForecastPlan(inputs)
