@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.errors import PySparkException
 
+from forewind.workspace import size_scans
+
 FORMATS = {".csv": "csv", ".parquet": "parquet", ".json": "json", ".orc": "orc"}
 
 
@@ -80,4 +82,5 @@ def load_table(spark: SparkSession, folder: str, name: str,
 def read_raw_inputs(spark: SparkSession, folder: str, names, fmt: str = "parquet") -> dict:
     """Read the named raw inputs ``folder/<name>.<fmt>`` under their declared schemas."""
     from forewind.schemas import RAW
+    size_scans(spark)
     return {n: load_table(spark, folder, f"{n}.{fmt}", RAW[n]) for n in names}

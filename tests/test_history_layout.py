@@ -10,6 +10,8 @@ from forewind.operators.narrow import looked_up
 from forewind.operators.young_locations import pairs_of
 from forewind.plans.jobs import write_table
 from forewind.sources.conform import conform_table
+from forewind.sources.readers import read_raw_inputs
+from forewind.workspace import BYTES_PER_SCAN
 
 
 @pytest.fixture
@@ -46,6 +48,18 @@ def test_partitioned_tables_are_written_without_a_sort(spark, tmp_path):
     assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 0
 
 
+def test_tasks_read_no_more_than_fits_their_memory(spark, small_dir):
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    try:
+        for setting, in_force in (("128m", str(BYTES_PER_SCAN)), ("1m", "1m")):
+            spark.conf.set(key, setting)
+            read_raw_inputs(spark, small_dir, ("sales_monthly",))
+            assert spark.conf.get(key) == in_force
+    finally:
+        spark.conf.set(key, before)
+
+
 def test_repeated_months_are_found_among_many(spark):
     months = [dt.date(2012 + k // 12, k % 12 + 1, 1) for k in range(130)]
     history = spark.createDataFrame(
