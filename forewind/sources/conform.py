@@ -61,9 +61,11 @@ def history_without_repeats(history: DataFrame) -> DataFrame:
     Few rows repeat, so comparing them before the shuffle would only fill memory.
     Rows are dealt by location first, which lets later steps reduce a location's
     rows where they are read; adjustment lines, a large share of all rows, are
-    dealt by month as well."""
+    dealt by month as well. Columns that differ from row to row lie side by side
+    on the way, which compresses better."""
     spread = F.when(F.col("loc_num").isNull() | (F.col("loc_num") == ADJUSTMENTS), F.col("month"))
-    return history.withColumn("_spread", spread).repartition("loc_num", "_spread").dropDuplicates().drop("_spread")
+    rows = history.select("open_date", spread.alias("_spread"), "month", "days", "inflation_factor_ending", "loc_num")
+    return rows.repartition("loc_num", "_spread").dropDuplicates().select(*history.columns)
 
 
 def conform_inputs(raw: Mapping[str, DataFrame], cfg: ForecastConfig = DEFAULT) -> dict:
