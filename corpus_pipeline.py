@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from forewind.llm import contamination, mixing, pii, quality, similarity
 from forewind.llm.narrow import listed, not_listed
 from forewind.llm.queries import pseudonym_key, table
-from forewind.llm.store import stored
+from forewind.llm.store import limit_batches, stored
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject. Those without a doc_id get
-    one from their text, above 2**62, so that every stage can tell them apart."""
+    one from their text, above 2**62, so that every stage can tell them apart. From
+    here on, texts go to Python in small batches."""
+    limit_batches(spark)
     own = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
     docs = docs.withColumn("doc_id", F.coalesce(F.col("doc_id").cast("long"), own))
     return quality.good_texts(docs, table(spark, data_dir, "labels"))

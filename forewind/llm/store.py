@@ -8,6 +8,16 @@ from pyspark.sql import DataFrame
 
 from forewind.workspace import shared_dir
 
+# Whole texts that Python gets at once; with Spark's 10,000, each worker keeps memory for all of them.
+TEXTS_PER_BATCH = 1000
+
+
+def limit_batches(spark) -> None:
+    """Hand texts to Python in batches of at most ``TEXTS_PER_BATCH``. Never raises the setting."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= TEXTS_PER_BATCH:
+        spark.conf.set(key, str(TEXTS_PER_BATCH))
+
 
 def new_folder(spark, name: str) -> str:
     """A fresh folder name under the shared checkpoint folder."""
